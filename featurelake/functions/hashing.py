@@ -150,21 +150,28 @@ def hashed_pairs_sql(tokens_sql: str, n: int, offset: int = 0, weight_sql: str |
     return f"transform(coalesce({tokens_sql}, array()), x -> {body})"
 
 
-def scatter_add(pairs: pa.Array, width: int) -> pa.Array:
-    """Dense ``list<float>`` of ``width`` slots from a ``list<struct<b, w>>`` Arrow column.
-
-    Sums run in double precision and are rounded to float once at the end.
-    """
-    if isinstance(pairs, pa.ChunkedArray):
-        pairs = pairs.combine_chunks()
-    n_rows = len(pairs)
-    flat = pc.list_flatten(pairs)
-    slots = flat.field("b").to_numpy(zero_copy_only=False).astype(np.int64)
-    weights = flat.field("w").to_numpy(zero_copy_only=False).astype(np.float64)
-    rows = pc.list_parent_indices(pairs).to_numpy(zero_copy_only=False).astype(np.int64)
-    dense = np.bincount(rows * width + slots, weights=weights, minlength=n_rows * width)
-    offsets = np.arange(0, n_rows * width + 1, width, dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(dense.astype(np.float32)))
+def _scatter_function():
+    """The scatter-add kernel, built as a closure so executors need only NumPy and PyArrow."""
+    def scatter_add(pairs, width):
+        if isinstance(pairs, pa.ChunkedArray):
+            pairs = pairs.combine_chunks()
+        n_rows = len(pairs)
+        flat = pc.list_flatten(pairs)
+        slots = flat.field("b").to_numpy(zero_copy_only=False).astype(np.int64)
+        weights = flat.field("w").to_numpy(zero_copy_only=False).astype(np.float64)
+        rows = pc.list_parent_indices(pairs).to_numpy(zero_copy_only=False).astype(np.int64)
+        dense = np.bincount(rows * width + slots, weights=weights, minlength=n_rows * width)
+        offsets = np.arange(0, n_rows * width + 1, width, dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(dense.astype(np.float32)))
+
+    return scatter_add
+
+
+scatter_add = _scatter_function()
+scatter_add.__doc__ = """Dense ``list<float>`` of ``width`` slots from a ``list<struct<b, w>>`` Arrow column.
+
+Sums run in double precision and are rounded to float once at the end.
+"""
 
 
 def densify(df: DataFrame, columns: dict[str, tuple[str, int]]) -> DataFrame:
@@ -176,6 +183,8 @@ def densify(df: DataFrame, columns: dict[str, tuple[str, int]]) -> DataFrame:
     callers should select only the columns they still need before this step.
     Other columns pass through unchanged.
     """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
     fields = []
     for f in df.schema.fields:
         if f.name in columns:
@@ -183,21 +192,16 @@ def densify(df: DataFrame, columns: dict[str, tuple[str, int]]) -> DataFrame:
         else:
             fields.append(f)
     schema = T.StructType(fields)
+    arrow_schema = to_arrow_schema(schema)
+    kernel = _scatter_function()
+    spec = dict(columns)
 
     def run(batches):
         for batch in batches:
             arrays = []
             for name in batch.schema.names:
                 col = batch.column(name)
-                if name in columns:
-                    arrays.append(scatter_add(col, columns[name][1]))
-                else:
-                    arrays.append(col)
-            yield pa.RecordBatch.from_arrays(arrays, schema=_arrow_schema(schema))
+                arrays.append(kernel(col, spec[name][1]) if name in spec else col)
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
-
-
-def _arrow_schema(schema: T.StructType) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-    return to_arrow_schema(schema)

@@ -126,14 +126,15 @@ def time_folds(df: DataFrame, order_col: str = "appeared", key: str = "sha256",
     # A NULL order value sorts before every string; tag it so buckets stay monotone.
     bucket = F.concat(F.when(F.col(order_col).isNull(), F.lit("0")).otherwise(F.lit("1")), bucket)
     ranked = exact_rank(df, [], order, bucket)
-    n = df.agg(F.count(F.lit(1)).alias("_n"))
-    folds = F.expr(
-        f"filter(transform(sequence(0, {k - 1}), i -> named_struct('fold', i, 'role', "
-        f"case when rank0 >= _n - ({k} - i) * (_n div {k + 1}) "
-        f"and rank0 < _n - ({k} - i) * (_n div {k + 1}) + (_n div {k + 1}) then 'test' "
-        f"when rank0 < _n - ({k} - i) * (_n div {k + 1}) then 'train' end)), x -> x.role is not null)")
-    return (ranked.crossJoin(F.broadcast(n))
-            .select(key, F.explode(folds).alias("f"))
+    n = ranked.count()
+    t = n // (k + 1)
+    starts = [n - (k - i) * t for i in range(k)]
+    folds = F.filter(F.array(*(
+        F.struct(F.lit(i).alias("fold"),
+                 F.when((F.col("rank0") >= s) & (F.col("rank0") < s + t), F.lit("test"))
+                 .when(F.col("rank0") < s, F.lit("train")).alias("role"))
+        for i, s in enumerate(starts))), lambda x: x["role"].isNotNull())
+    return (ranked.select(key, F.explode(folds).alias("f"))
             .select(key, F.col("f.fold").cast("int").alias("fold"), F.col("f.role").alias("role")))
 
 
@@ -147,8 +148,9 @@ def fill_missing(col: str, value: float = 0.0) -> Column:
 def balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
     """Add ``weight = n / (classes * n_class)`` so each class carries the same total weight."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    totals = counts.agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    info = counts.crossJoin(totals)
+    every = Window.partitionBy()
+    info = (counts.withColumn("_n", F.sum("_nc").over(every))
+            .withColumn("_k", F.count(F.lit(1)).over(every)))
     return (df.join(F.broadcast(info), label)
             .withColumn("weight", F.col("_n") / (F.col("_k") * F.col("_nc")))
             .drop("_nc", "_n", "_k"))
