@@ -70,7 +70,8 @@ def exact_rank(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
 
     ``bucket`` must be monotone in ``order`` (an order-preserving prefix).  Rows
     are ranked within ``(partition, bucket)``; per-bucket counts, which are few,
-    are cumulated into offsets and broadcast back.  No task ever holds a whole
+    are cumulated into offsets and joined back (a broadcast once adaptive
+    execution has measured them).  No task ever holds a whole
     partition, however large or skewed.
     """
     part = list(partition)
@@ -81,7 +82,7 @@ def exact_rank(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w_cum), F.lit(0)))
     w_in = Window.partitionBy(*part, "_bucket").orderBy(*order)
     ranked = with_bucket.withColumn("_r", F.row_number().over(w_in) - 1)
-    return (ranked.join(F.broadcast(offsets.drop("_n")), [*part, "_bucket"])
+    return (ranked.join(offsets.drop("_n"), [*part, "_bucket"])
             .withColumn("rank0", (F.col("_offset") + F.col("_r")).cast("long"))
             .drop("_bucket", "_offset", "_r"))
 
@@ -109,7 +110,7 @@ def stratified_split(df: DataFrame, ratio: float = 0.8, seed: int = 42, key: str
     ranked = exact_rank(with_h, [label], [F.col("_h"), F.col(key)], hash_bucket(F.col("_h")))
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_class_n"))
     cut = F.floor(F.col("_class_n") * F.lit(ratio))
-    return (ranked.join(F.broadcast(sizes), label)
+    return (ranked.join(sizes, label)
             .withColumn("split", F.when(F.col("rank0") < cut, "train").otherwise("test"))
             .drop("_h", "rank0", "_class_n"))
 
@@ -151,6 +152,6 @@ def balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
     every = Window.partitionBy()
     info = (counts.withColumn("_n", F.sum("_nc").over(every))
             .withColumn("_k", F.count(F.lit(1)).over(every)))
-    return (df.join(F.broadcast(info), label)
+    return (df.join(info, label)
             .withColumn("weight", F.col("_n") / (F.col("_k") * F.col("_nc")))
             .drop("_nc", "_n", "_k"))

@@ -103,7 +103,8 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str, ratio: float = 0.8, seed: int = 42) -> DataFrame:
     """Exact 80/20 train/test split of labelled records within each class."""
-    return tables.stratified_split(labelled(spark, data_dir).select("sha256", "label"), ratio, seed)
+    split = tables.stratified_split(labelled(spark, data_dir).select("sha256", "label"), ratio, seed)
+    return split.select("sha256", "label", "split")
 
 
 def time_folds(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -114,7 +115,8 @@ def time_folds(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balancing weight of every labelled record."""
-    return tables.balanced_weights(labelled(spark, data_dir).select("sha256", "label"))
+    weighted = tables.balanced_weights(labelled(spark, data_dir).select("sha256", "label"))
+    return weighted.select("sha256", "label", "weight")
 
 
 def group_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
