@@ -130,24 +130,42 @@ def murmur3(col: Column | str) -> Column:
     return F.expr(murmur3_sql(f"`{name}`"))
 
 
-def hashed_pairs_sql(tokens_sql: str, n: int, offset: int = 0, weight_sql: str | None = None,
-                     token_field: str | None = None) -> str:
-    """SQL for ``array<struct<b:int, w:double>>``: one (slot, signed weight) per token.
-
-    ``tokens_sql`` is an array expression.  For plain tokens each element is the
-    token; for pairs give ``token_field`` and ``weight_sql`` as expressions over the
-    lambda variable ``x``.  Slots are ``offset + bucket`` so several hashed blocks
-    can share one densify step.
+def tokens_sql(tokens: str, n: int, offset: int = 0, weight_sql: str | None = None,
+               token_field: str | None = None) -> str:
+    """SQL for ``array<struct<t:string, w:double, n:int, o:int>>``: the tokens of one hashed block.
+
+    ``tokens`` is an array expression.  For plain tokens each element is the
+    token (weight 1); for pairs give ``token_field`` and ``weight_sql`` as
+    expressions over the lambda variable ``x``.  ``n`` is the block's bucket count
+    and ``o`` its first slot, so tokens of many blocks can share one hash pass.
+    NULL tokens are dropped.
     """
     tok = f"x.{token_field}" if token_field else "x"
     weight = f"coalesce(cast({weight_sql} as double), 0D)" if weight_sql else "1D"
+    built = (f"transform(coalesce({tokens}, array()), x -> named_struct("
+             f"'t', {tok}, 'w', {weight}, 'n', {n}, 'o', {offset}))")
+    return f"filter({built}, x -> x.t is not null)"
+
+
+def shift_tokens_sql(tokens: str, by: int) -> str:
+    """Move a token array's slots by ``by`` (to place a block inside a wider slot range)."""
+    if by == 0:
+        return tokens
+    return f"transform({tokens}, x -> named_struct('t', x.t, 'w', x.w, 'n', x.n, 'o', x.o + {by}))"
 
-    def struct_of(h):
-        return (f"named_struct('b', cast({offset} + (abs({h}) % {n}) as int), "
-                f"'w', if({h} >= 0, {weight}, -{weight}))")
 
-    body = _bind(murmur3_sql(tok), struct_of)
-    return f"transform(coalesce({tokens_sql}, array()), x -> {body})"
+def hash_slots_sql(tokens: str) -> str:
+    """SQL for ``array<struct<b:int, w:double>>``: each token's slot ``o + |h| mod n`` and signed weight."""
+    def slot(h):
+        return f"named_struct('b', cast(x.o + (abs({h}) % x.n) as int), 'w', if({h} >= 0, x.w, -x.w))"
+
+    return f"transform({tokens}, x -> {_bind(murmur3_sql('x.t'), slot)})"
+
+
+def hashed_pairs_sql(tokens: str, n: int, offset: int = 0, weight_sql: str | None = None,
+                     token_field: str | None = None) -> str:
+    """Slots and signed weights of one hashed block (see :func:`tokens_sql`)."""
+    return hash_slots_sql(tokens_sql(tokens, n, offset, weight_sql, token_field))
 
 
 def _scatter_function():

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelake import layout
-from featurelake.functions.hashing import densify, hashed_pairs_sql
+from featurelake.functions.hashing import densify, hash_slots_sql, shift_tokens_sql, tokens_sql
 
 FLOAT_ARRAY = "array<float>"
 
@@ -48,12 +48,8 @@ def general_vector(col: str = "general") -> Column:
     return _floats(*(f"{col}.{f}" for f in layout.GENERAL_FIELDS))
 
 
-def _non_null(array_sql: str) -> str:
-    return f"filter(coalesce({array_sql}, array()), t -> t is not null)"
-
-
-def header_pairs(col: str = "header") -> Column:
-    """(slot, weight) pairs of the five 10-bucket header hashes, slots 0-49."""
+def header_tokens(col: str = "header") -> str:
+    """Tokens of the five 10-bucket header hashes, slots 0-49."""
     blocks = [
         f"array({col}.coff.machine)",
         f"{col}.coff.characteristics",
@@ -61,8 +57,7 @@ def header_pairs(col: str = "header") -> Column:
         f"{col}.optional.dll_characteristics",
         f"array({col}.optional.magic)",
     ]
-    return F.expr("concat(" + ", ".join(
-        hashed_pairs_sql(_non_null(b), 10, offset=10 * i) for i, b in enumerate(blocks)) + ")")
+    return "concat(" + ", ".join(tokens_sql(b, 10, offset=10 * i) for i, b in enumerate(blocks)) + ")"
 
 
 def header_head(col: str = "header") -> Column:
@@ -87,38 +82,36 @@ def section_counts_columns(col: str = "section") -> dict[str, Column]:
     }
 
 
-def section_pairs(col: str = "section") -> Column:
-    """Pairs of five 50-bucket hashes: name/size, name/entropy, name/vsize, entry, entry props."""
+def section_tokens(col: str = "section") -> str:
+    """Tokens of five 50-bucket hashes: name/size, name/entropy, name/vsize, entry, entry props."""
     s = f"coalesce({col}.sections, array())"
     entry_props = (f"flatten(transform(filter({s}, x -> x.name = {col}.entry), "
                    f"x -> coalesce(x.props, array())))")
     parts = [
-        hashed_pairs_sql(s, 50, 0, weight_sql="x.size", token_field="name"),
-        hashed_pairs_sql(s, 50, 50, weight_sql="x.entropy", token_field="name"),
-        hashed_pairs_sql(s, 50, 100, weight_sql="x.vsize", token_field="name"),
-        hashed_pairs_sql(_non_null(f"array({col}.entry)"), 50, 150),
-        hashed_pairs_sql(_non_null(entry_props), 50, 200),
+        tokens_sql(s, 50, 0, weight_sql="x.size", token_field="name"),
+        tokens_sql(s, 50, 50, weight_sql="x.entropy", token_field="name"),
+        tokens_sql(s, 50, 100, weight_sql="x.vsize", token_field="name"),
+        tokens_sql(f"array({col}.entry)", 50, 150),
+        tokens_sql(entry_props, 50, 200),
     ]
-    # A section without a name carries no token.
-    return F.expr(f"filter(concat({', '.join(parts)}), p -> p.b is not null)")
+    return f"concat({', '.join(parts)})"
 
 
 def section_head(col: str = "section") -> Column:
     return F.array(*(c.cast("float") for c in section_counts_columns(col).values()))
 
 
-def imports_pairs(col: str = "imports") -> Column:
-    """Pairs of distinct lower-cased libraries (slots 0-255) and ``lower(library):function``."""
+def imports_tokens(col: str = "imports") -> str:
+    """Tokens of distinct lower-cased libraries (slots 0-255) and ``lower(library):function``."""
     m = f"coalesce({col}, map())"
     libraries = f"array_distinct(transform(map_keys({m}), k -> lower(k)))"
     functions = (f"flatten(transform(map_entries({m}), e -> "
                  f"transform(coalesce(e.value, array()), f -> concat(lower(e.key), ':', f))))")
-    return F.expr(f"concat({hashed_pairs_sql(_non_null(libraries), 256, 0)}, "
-                  f"{hashed_pairs_sql(_non_null(functions), 1024, 256)})")
+    return f"concat({tokens_sql(libraries, 256, 0)}, {tokens_sql(functions, 1024, 256)})"
 
 
-def exports_pairs(col: str = "exports") -> Column:
-    return F.expr(hashed_pairs_sql(_non_null(col), 128, 0))
+def exports_tokens(col: str = "exports") -> str:
+    return tokens_sql(col, 128, 0)
 
 
 def directories_vector(col: str = "datadirectories") -> Column:
@@ -135,7 +128,7 @@ class FeatureGroup:
     """A named feature group of ``width`` float values computed from one record column.
 
     A plain group gives ``vector``, a column expression over the record column.
-    A hashed group gives ``pairs`` (its hashed (slot, weight) pairs over
+    A hashed group gives ``tokens`` (SQL for its hashed tokens over
     ``hashed_width`` slots) plus optional ``head`` and ``tail`` arrays placed before
     and after the hashed block.  New groups can be added with :func:`custom_group`.
     """
@@ -143,7 +136,7 @@ class FeatureGroup:
     width: int
     vector: Callable[[str], Column] | None = None
     source: str | None = None
-    pairs: Callable[[str], Column] | None = None
+    tokens: Callable[[str], str] | None = None
     hashed_width: int = 0
     head: Callable[[str], Column] | None = None
     tail: Callable[[str], Column] | None = None
@@ -158,11 +151,11 @@ GROUPS: dict[str, FeatureGroup] = {
     "byteentropy": FeatureGroup("byteentropy", 256, normalize_counts),
     "strings": FeatureGroup("strings", 104, strings_vector),
     "general": FeatureGroup("general", 10, general_vector),
-    "header": FeatureGroup("header", 62, pairs=header_pairs, hashed_width=50,
+    "header": FeatureGroup("header", 62, tokens=header_tokens, hashed_width=50,
                            head=header_head, tail=header_tail),
-    "section": FeatureGroup("section", 255, pairs=section_pairs, hashed_width=250, head=section_head),
-    "imports": FeatureGroup("imports", 1280, pairs=imports_pairs, hashed_width=1280),
-    "exports": FeatureGroup("exports", 128, pairs=exports_pairs, hashed_width=128),
+    "section": FeatureGroup("section", 255, tokens=section_tokens, hashed_width=250, head=section_head),
+    "imports": FeatureGroup("imports", 1280, tokens=imports_tokens, hashed_width=1280),
+    "exports": FeatureGroup("exports", 128, tokens=exports_tokens, hashed_width=128),
     "datadirectories": FeatureGroup("datadirectories", 30, directories_vector),
 }
 
@@ -185,32 +178,39 @@ def group_columns(df: DataFrame, chosen: Sequence[FeatureGroup], keep: Sequence[
                   prefix: str = "_g_") -> DataFrame:
     """Project ``keep`` plus one ``array<float>`` column ``<prefix><group>`` per chosen group.
 
-    Plain groups and the head/tail parts of hashed groups are JVM expressions;
-    hashed blocks go through one vectorised :func:`densify` step, after which the
-    parts are concatenated.  Only ``keep`` and the group inputs reach that step.
+    Plain groups and the head/tail parts of hashed groups are JVM expressions.
+    The tokens of all hashed groups go into one array, each block placed at its
+    own slots, are hashed by one expression, and are summed by one vectorised
+    :func:`densify` step; the dense block is then sliced back into groups.
     """
     cols: list[Column] = [F.col(c) for c in keep]
-    dense: dict[str, tuple[str, int]] = {}
+    token_parts: list[str] = []
+    base = 0
+    spans: dict[str, tuple[int, int]] = {}
     for g in chosen:
-        if g.pairs is None:
+        if g.tokens is None:
             cols.append(g.vector(g.column).alias(prefix + g.name))
             continue
         if g.head:
             cols.append(g.head(g.column).alias(f"_head_{g.name}"))
         if g.tail:
             cols.append(g.tail(g.column).alias(f"_tail_{g.name}"))
-        cols.append(g.pairs(g.column).alias(f"_pairs_{g.name}"))
-        dense[f"_pairs_{g.name}"] = (f"_dense_{g.name}", g.hashed_width)
-    out = df.select(*cols)
-    if not dense:
-        return out
-    out = densify(out, dense)
+        token_parts.append(shift_tokens_sql(g.tokens(g.column), base))
+        spans[g.name] = (base, g.hashed_width)
+        base += g.hashed_width
+    if not token_parts:
+        return df.select(*cols)
+    tokens = token_parts[0] if len(token_parts) == 1 else f"concat({', '.join(token_parts)})"
+    cols.append(F.expr(hash_slots_sql(tokens)).alias("_pairs"))
+    out = densify(df.select(*cols), {"_pairs": ("_dense", base)})
     assembled: list[Column] = []
     for g in chosen:
-        if g.pairs is None:
+        if g.tokens is None:
             assembled.append(F.col(prefix + g.name))
             continue
-        parts = ([F.col(f"_head_{g.name}")] if g.head else []) + [F.col(f"_dense_{g.name}")] \
+        start, width = spans[g.name]
+        block = F.slice("_dense", start + 1, width) if len(spans) > 1 else F.col("_dense")
+        parts = ([F.col(f"_head_{g.name}")] if g.head else []) + [block] \
             + ([F.col(f"_tail_{g.name}")] if g.tail else [])
         assembled.append((F.concat(*parts) if len(parts) > 1 else parts[0]).alias(prefix + g.name))
     return out.select(*(F.col(c) for c in keep), *assembled)
