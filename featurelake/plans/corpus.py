@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake import layout
-from featurelake.operators import cleaning, profiling, tables
+from featurelake.operators import cleaning, pca, profiling, tables
 from featurelake.plans.vectors import record_vectors, records
 from featurelake.session import new_work_dir
 from featurelake.sources import stores
@@ -269,3 +269,25 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     vecs = record_vectors(spark, data_dir)
     train = vecs.where(F.col("subset") == "train")
     return cleaning.standardize(train, vecs).select("sha256", "subset", "features")
+
+
+def pca_sample(spark: SparkSession, data_dir: str, n: int = 50000, seed: int = 42) -> DataFrame:
+    """The profiling sample's vectors, missing values filled and columns standardised over the sample."""
+    sample = sample_records(spark, data_dir, n, seed).select("sha256")
+    vecs = (record_vectors(spark, data_dir).join(sample, "sha256", "left_semi")
+            .select("sha256", "label", "features").cache())
+    return pca.prepare(vecs).cache()
+
+
+def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projection of the sample on its leading principal components."""
+    prepared = pca_sample(spark, data_dir)
+    return pca.project(prepared, pca.fit(prepared), ["sha256", "label"])
+
+
+def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explained and cumulative variance per component; the 80/90/95 % levels are written as a table."""
+    fitted = pca.fit(pca_sample(spark, data_dir))
+    store = stores.table_store(new_work_dir(spark, "pca_explained_variance"))
+    store.write("levels", pca.levels(fitted, spark))
+    return pca.explained(fitted, spark)
