@@ -191,13 +191,37 @@ def selector_from_plan(plan: DataFrame, version: int = 2, input_col: str = "feat
                            width=layout.total_width(version), asVector=as_vector)
 
 
-def standardize(train: DataFrame, others: DataFrame | None = None, col: str = "features",
-                out: str = "features") -> DataFrame:
-    """``(x - mean) / std`` per column, fitted on ``train``; ``x - mean`` where std is 0; NULL stays NULL.
+class Standardizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """``(x - mean) / std`` per column with fitted means and deviations; NULL stays NULL.
 
-    Means and population deviations are per-column values, so they are collected
-    (one value per column) and applied as literal arrays.
+    Columns with zero deviation carry a scale of 1, so they are only centred.
+    With ``asVector`` the output is an ML vector with NULL read as 0.
     """
+
+    means = Param(Params._dummy(), "means", "column means", typeConverter=TypeConverters.toListFloat)
+    stds = Param(Params._dummy(), "stds", "column scales", typeConverter=TypeConverters.toListFloat)
+    asVector = Param(Params._dummy(), "asVector", "emit an ML vector", typeConverter=TypeConverters.toBoolean)
+
+    @keyword_only
+    def __init__(self, inputCol="features", outputCol="features", means=None, stds=None, asVector=False):
+        super().__init__()
+        self._setDefault(means=[], stds=[], asVector=False)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        means = self.getOrDefault(self.means)
+        stds = self.getOrDefault(self.stds)
+        scaled = F.zip_with(
+            F.zip_with(F.col(self.getInputCol()), F.lit(means), lambda x, m: x.cast("double") - m),
+            F.lit(stds), lambda d, sd: d / sd)
+        if self.getOrDefault(self.asVector):
+            scaled = array_to_vector(F.transform(scaled, lambda x: F.coalesce(x, F.lit(0.0))))
+        return df.withColumn(self.getOutputCol(), scaled)
+
+
+def fit_standardizer(train: DataFrame, col: str = "features", out: str | None = None,
+                     as_vector: bool = False) -> Standardizer:
+    """Fit per-column means and population deviations on ``train`` (one value per column to the driver)."""
     stats = profiling.column_stats(train, col).select("global_idx", "mean", "var_pop").collect()
     width = max((int(r["global_idx"]) for r in stats), default=-1) + 1
     means = [0.0] * width
@@ -207,8 +231,10 @@ def standardize(train: DataFrame, others: DataFrame | None = None, col: str = "f
         means[i] = float(r["mean"]) if r["mean"] is not None else 0.0
         sd = float(r["var_pop"]) ** 0.5 if r["var_pop"] is not None else 0.0
         stds[i] = sd if sd > 0 else 1.0
-    target = train if others is None else others
-    scaled = F.zip_with(
-        F.zip_with(F.col(col), F.lit(means), lambda x, m: x.cast("double") - m),
-        F.lit(stds), lambda d, s: d / s)
-    return target.withColumn(out, scaled)
+    return Standardizer(inputCol=col, outputCol=out or col, means=means, stds=stds, asVector=as_vector)
+
+
+def standardize(train: DataFrame, others: DataFrame | None = None, col: str = "features",
+                out: str = "features") -> DataFrame:
+    """Standardise ``others`` (or ``train``) with statistics fitted on ``train``."""
+    return fit_standardizer(train, col, out).transform(train if others is None else others)

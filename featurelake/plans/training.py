@@ -9,7 +9,7 @@ written next to it.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +45,12 @@ def _finish(spark: SparkSession, job: str, selector, model, train: DataFrame, te
             plan: DataFrame, history: list[dict], columns: list[str], importance: bool = True) -> DataFrame:
     out_dir = new_work_dir(spark, job)
     store = stores.table_store(out_dir)
-    pipeline = training.save_pipeline([selector, model], f"{out_dir}/model")
+    stages = list(selector.stages) if isinstance(selector, PipelineModel) else [selector]
+    pipeline = training.save_pipeline([*stages, model], f"{out_dir}/model")
     reloaded = PipelineModel.load(f"{out_dir}/model")
-    a = training.scored(pipeline.stages[1], selector.transform(test.drop("x"))).select("probability")
-    b = training.scored(reloaded.stages[1], reloaded.stages[0].transform(test.drop("x"))).select("probability")
+    raw = test.drop("x")
+    a = training.scored(pipeline, raw).select("probability")
+    b = training.scored(reloaded, raw).select("probability")
     if a.exceptAll(b).count() or b.exceptAll(a).count():
         raise RuntimeError("reloaded model predicts differently")
     hist = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in history],
@@ -100,20 +102,19 @@ def train_forest_progressive(spark: SparkSession, data_dir: str, first: int = 10
 
 def train_mlp_progressive(spark: SparkSession, data_dir: str, hidden: tuple[int, ...] = (1024, 512, 256),
                           max_epochs: int = 100, iterations_per_epoch: int = 1, patience: int = 10) -> DataFrame:
-    """A network trained epoch by epoch from the previous weights on standardised features."""
+    """A network trained epoch by epoch from the previous weights on standardised features.
+
+    The saved pipeline is cleaning, the scaler fitted on the training split, and the network.
+    """
     train, test, selector, plan = training_data(spark, data_dir)
-    clean_train = cleaning.FeatureSelector(inputCol="features", outputCol="c",
-                                           indices=selector.getOrDefault(selector.indices),
-                                           binarize=selector.getOrDefault(selector.binarize)).transform(train)
-    clean_test = cleaning.FeatureSelector(inputCol="features", outputCol="c",
-                                          indices=selector.getOrDefault(selector.indices),
-                                          binarize=selector.getOrDefault(selector.binarize)).transform(test)
-    filled = "transform(c, v -> coalesce(v, 0D))"
-    s_train = cleaning.standardize(clean_train.withColumn("c", F.expr(filled)), None, "c", "c")
-    s_test = cleaning.standardize(clean_train.withColumn("c", F.expr(filled)),
-                                  clean_test.withColumn("c", F.expr(filled)), "c", "c")
-    s_train = s_train.withColumn("x", array_to_vector("c")).cache()
-    s_test = s_test.withColumn("x", array_to_vector("c")).cache()
+    clean = cleaning.FeatureSelector(inputCol="features", outputCol="c",
+                                     indices=selector.getOrDefault(selector.indices),
+                                     binarize=selector.getOrDefault(selector.binarize),
+                                     width=selector.getOrDefault(selector.width))
+    scaler = cleaning.fit_standardizer(clean.transform(train), "c", "x", as_vector=True)
+    prep = PipelineModel(stages=[clean, scaler])
+    s_train = prep.transform(train.drop("x")).cache()
+    s_test = prep.transform(test.drop("x")).cache()
     width = len(selector.getOrDefault(selector.indices))
 
     def fit(epoch, previous):
@@ -122,7 +123,7 @@ def train_mlp_progressive(spark: SparkSession, data_dir: str, hidden: tuple[int,
 
     best, history, _ = training.train_progressive(fit, s_train, s_test, max_epochs, patience=patience)
     cols = [c for c in HISTORY_COLUMNS if c != "n_trees"]
-    return _finish(spark, "train_mlp_progressive", selector, best, s_train, s_test, plan, history, cols,
+    return _finish(spark, "train_mlp_progressive", prep, best, s_train, s_test, plan, history, cols,
                    importance=False)
 
 
