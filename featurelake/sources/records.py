@@ -36,7 +36,8 @@ def parse_lines(lines: DataFrame, record_schema: T.StructType = schema.RAW_RECOR
     with_corrupt = T.StructType(record_schema.fields + [T.StructField(CORRUPT, T.StringType())])
     parsed = lines.withColumn("record", F.from_json("line", with_corrupt, PARSE_OPTIONS))
     blank = F.trim(F.col("line"), F.lit(" \t\r\n\f\u000b")) == ""
-    whole = F.expr("try_parse_json(line)")
+    # Wrapped in brackets, one JSON value with nothing after it is an array of one element.
+    whole = F.when(F.expr("json_array_length(concat('[', line, ']'))") == 1, F.expr("try_parse_json(line)"))
     is_object = F.coalesce(_json_type().startswith("OBJECT"), F.lit(False))
     string_ok = F.lit(True)
     for f in STRING_FIELDS:
