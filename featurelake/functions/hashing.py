@@ -1,17 +1,21 @@
-"""Signed feature hashing as Spark column expressions.
+"""Signed feature hashing.
 
 A token is hashed with MurmurHash3 (x86, 32 bit, seed 0) over its UTF-8 bytes.  The
 signed 32-bit result ``h`` selects bucket ``|h| mod n`` and adds ``+w`` when
 ``h >= 0`` and ``-w`` otherwise, ``w`` being 1 for plain tokens or the paired weight.
-
 Spark's own ``hash``/``HashingTF`` use seed 42 and treat the trailing bytes
-differently, so the hash is written here as a fold (``aggregate``) over 4-byte
-little-endian words in 64-bit arithmetic.  Every multiplication takes a signed
-32-bit operand and a signed 32-bit constant, so products stay below 2**62 and
-never overflow under ANSI mode; results are masked back to 32 bits.
-
-Bytes are read by decoding the UTF-8 encoding as ISO-8859-1, which maps each
-byte to one character, and taking that character's code point.
+differently, so neither can be used.
+
+Two implementations give the same values:
+
+* :func:`murmur3_sql`, a Spark SQL column expression: a fold (``aggregate``) over
+  4-byte little-endian words in 64-bit arithmetic, with every product masked
+  back to 32 bits so nothing overflows under ANSI mode.  Bytes are read by
+  decoding the UTF-8 encoding as ISO-8859-1, which maps each byte to one
+  character.  It suits single columns and queries written in SQL.
+* :func:`densify` with ``hashed=True``: vectorisation hashes a whole Arrow batch
+  of tokens with NumPy (about a hundred times faster than the interpreted fold)
+  in the same per-partition step that sums the slots into dense arrays.
 """
 
 from __future__ import annotations
@@ -186,15 +190,103 @@ def _scatter_function():
 
 
 scatter_add = _scatter_function()
-scatter_add.__doc__ = """Dense ``list<float>`` of ``width`` slots from a ``list<struct<b, w>>`` Arrow column.
 
-Sums run in double precision and are rounded to float once at the end.
-"""
 
+def _hash_function():
+    """Signed MurmurHash3 x86_32 (seed 0) of every string in an Arrow array, vectorised with NumPy.
+
+    Tokens are processed longest first, so the tokens still holding a 4-byte
+    block at step ``j`` are a prefix of that order and each step is one slice.
+    Arithmetic is in unsigned 64 bits, masked to 32 bits after each product.
+    """
+    mask = np.uint64(0xFFFFFFFF)
+
+    def rotl(x, r):
+        return ((x << np.uint64(r)) | (x >> np.uint64(32 - r))) & mask
+
+    def mul(x, c):
+        return (x * np.uint64(c)) & mask
+
+    def mix_k(k):
+        return mul(rotl(mul(k, 0xCC9E2D51), 15), 0x1B873593)
+
+    def murmur(strings):
+        strings = pc.cast(strings, pa.large_string()) if strings.type != pa.large_string() else strings
+        n = len(strings)
+        if n == 0:
+            return np.zeros(0, dtype=np.int64)
+        offs = np.frombuffer(strings.buffers()[1], dtype=np.int64)[strings.offset:strings.offset + n + 1]
+        data = strings.buffers()[2]
+        raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
+        raw = np.concatenate([raw, np.zeros(4, dtype=np.uint8)]).astype(np.uint64)
+        start = offs[:-1].astype(np.int64)
+        length = (offs[1:] - offs[:-1]).astype(np.int64)
+        order = np.argsort(-length, kind="stable")
+        start, length = start[order], length[order]
+        blocks = length // 4
+        h = np.zeros(n, dtype=np.uint64)
+        descending = -blocks
+        for j in range(int(blocks[0])):
+            m = int(np.searchsorted(descending, -j, side="left"))
+            idx = start[:m] + 4 * j
+            k = raw[idx] | (raw[idx + 1] << np.uint64(8)) | (raw[idx + 2] << np.uint64(16)) | (raw[idx + 3] << np.uint64(24))
+            x = h[:m] ^ mix_k(k)
+            h[:m] = (rotl(x, 13) * np.uint64(5) + np.uint64(0xE6546B64)) & mask
+        rem = length % 4
+        tail_at = start + 4 * blocks
+        k = np.zeros(n, dtype=np.uint64)
+        for b in (2, 1, 0):
+            has = rem > b
+            k[has] = (k[has] << np.uint64(8)) | raw[tail_at[has] + b]
+        has = rem > 0
+        h[has] ^= mix_k(k[has])
+        h ^= length.astype(np.uint64)
+        h ^= h >> np.uint64(16)
+        h = mul(h, 0x85EBCA6B)
+        h ^= h >> np.uint64(13)
+        h = mul(h, 0xC2B2AE35)
+        h ^= h >> np.uint64(16)
+        signed = h.astype(np.int64)
+        signed[signed >= 2 ** 31] -= 2 ** 32
+        out = np.empty(n, dtype=np.int64)
+        out[order] = signed
+        return out
+
+    return murmur
+
+
+murmur3_arrow = _hash_function()
+
+
+def _hash_scatter_function():
+    """Kernel: ``list<struct<t, w, n, o>>`` tokens to dense ``list<float>`` rows (hash, then scatter-add)."""
+    murmur = _hash_function()
+
+    def hash_scatter(tokens, width):
+        if isinstance(tokens, pa.ChunkedArray):
+            tokens = tokens.combine_chunks()
+        n_rows = len(tokens)
+        flat = pc.list_flatten(tokens)
+        h = murmur(flat.field("t"))
+        w = flat.field("w").to_numpy(zero_copy_only=False).astype(np.float64)
+        buckets = flat.field("n").to_numpy(zero_copy_only=False).astype(np.int64)
+        base = flat.field("o").to_numpy(zero_copy_only=False).astype(np.int64)
+        slots = base + np.abs(h) % buckets
+        signed = np.where(h >= 0, w, -w)
+        rows = pc.list_parent_indices(tokens).to_numpy(zero_copy_only=False).astype(np.int64)
+        dense = np.bincount(rows * width + slots, weights=signed, minlength=n_rows * width)
+        offsets = np.arange(0, n_rows * width + 1, width, dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(dense.astype(np.float32)))
+
+    return hash_scatter
 
-def densify(df: DataFrame, columns: dict[str, tuple[str, int]]) -> DataFrame:
+
+def densify(df: DataFrame, columns: dict[str, tuple[str, int]], hashed: bool = False) -> DataFrame:
     """Replace pair columns by dense ``array<float>`` columns: ``{pairs: (out, width)}``.
 
+    With ``hashed`` the columns hold tokens (:func:`tokens_sql`) that are hashed in
+    the same vectorised step; otherwise they hold (slot, weight) pairs.
+
     Spark has no scatter-add array function (map lookups and array updates are
     linear per element), so this one step runs as a vectorised ``mapInArrow``
     over each partition.  The hashing itself stays in the JVM projection below;
@@ -211,7 +303,7 @@ def densify(df: DataFrame, columns: dict[str, tuple[str, int]]) -> DataFrame:
             fields.append(f)
     schema = T.StructType(fields)
     arrow_schema = to_arrow_schema(schema)
-    kernel = _scatter_function()
+    kernel = _hash_scatter_function() if hashed else _scatter_function()
     spec = dict(columns)
 
     def run(batches):

@@ -1,9 +1,9 @@
 """Vectorisation: raw records to fixed-width float32 feature groups.
 
-Every group is a column expression over one record, so vectorising is a single
-projection with no shuffle.  Hashed groups turn their tokens into
-(slot, signed weight) pairs inside the JVM and sum them with one vectorised
-scatter-add per group (see :mod:`featurelake.functions.hashing`).
+Every group is computed from one record, so vectorising is a map with no
+shuffle.  Plain groups are column expressions; hashed groups collect their
+tokens in the JVM and hash and sum them in one vectorised Arrow step (see
+:mod:`featurelake.functions.hashing`).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelake import layout
-from featurelake.functions.hashing import densify, hash_slots_sql, shift_tokens_sql, tokens_sql
+from featurelake.functions.hashing import densify, shift_tokens_sql, tokens_sql
 
 FLOAT_ARRAY = "array<float>"
 
@@ -32,7 +32,8 @@ def _floats(*exprs: str) -> Column:
 def normalize_counts(col: str) -> Column:
     """Counts divided by their total, as float; an all-zero (or empty) array gives NULL elements."""
     total = f"aggregate({col}, cast(0 as bigint), (acc, x) -> acc + coalesce(x, 0))"
-    return F.expr(f"transform({col}, x -> cast(try_divide(x, {total}) as float))")
+    # The total is computed once per row and bound to ``s``, not once per element.
+    return F.expr(f"transform(array({total}), s -> transform({col}, x -> cast(try_divide(x, s) as float)))[0]")
 
 
 def strings_vector(col: str = "strings") -> Column:
@@ -180,8 +181,8 @@ def group_columns(df: DataFrame, chosen: Sequence[FeatureGroup], keep: Sequence[
 
     Plain groups and the head/tail parts of hashed groups are JVM expressions.
     The tokens of all hashed groups go into one array, each block placed at its
-    own slots, are hashed by one expression, and are summed by one vectorised
-    :func:`densify` step; the dense block is then sliced back into groups.
+    own slots; one vectorised :func:`densify` step hashes them and sums them
+    into a dense block, which is then sliced back into groups.
     """
     cols: list[Column] = [F.col(c) for c in keep]
     token_parts: list[str] = []
@@ -201,8 +202,8 @@ def group_columns(df: DataFrame, chosen: Sequence[FeatureGroup], keep: Sequence[
     if not token_parts:
         return df.select(*cols)
     tokens = token_parts[0] if len(token_parts) == 1 else f"concat({', '.join(token_parts)})"
-    cols.append(F.expr(hash_slots_sql(tokens)).alias("_pairs"))
-    out = densify(df.select(*cols), {"_pairs": ("_dense", base)})
+    cols.append(F.expr(tokens).alias("_tokens"))
+    out = densify(df.select(*cols), {"_tokens": ("_dense", base)}, hashed=True)
     assembled: list[Column] = []
     for g in chosen:
         if g.tokens is None:
