@@ -5,10 +5,9 @@ decoded as ISO-8859-1, which maps every byte to exactly one character, so string
 functions and regular expressions see the raw bytes.
 
 Bytes are exploded per 1,024-byte block (the entropy step) and then per byte;
-no exploded row carries the whole file.  One aggregation keyed by
-``(sample_id, block, byte)`` feeds both the byte histogram and the sliding
-entropy windows, and partial aggregation keeps its shuffle to at most 256 rows
-per block.
+no exploded row carries the whole file.  A file is exploded inside one task, so
+partial aggregation leaves at most 256 rows per file for the byte histogram
+and 16 per block for the entropy windows before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -41,33 +40,34 @@ def content_digest(samples: DataFrame, key: str = "sample_id") -> DataFrame:
                           F.octet_length("content").cast("long").alias("size"))
 
 
-def _explode_bytes(df: DataFrame, key: str, text: Column, kind: int) -> DataFrame:
-    """Rows ``(key, kind, block, byte)``: one per character of ``text``, by 1,024-char block."""
+def _explode_bytes(df: DataFrame, key: str, text: Column) -> DataFrame:
+    """Rows ``(key, block, byte)``: one per character of ``text``, exploded by 1,024-char block."""
     blocks = (df.select(key, text.alias("_t"))
               .where(F.length("_t") > 0)
               .select(key, F.posexplode(F.expr(
                   f"transform(sequence(0, (length(_t) - 1) div {BLOCK}), "
                   f"i -> substr(_t, i * {BLOCK} + 1, {BLOCK}))")).alias("block", "_chunk")))
     chars = blocks.select(key, "block", F.explode(F.split("_chunk", "")).alias("_c"))
-    return chars.select(key, F.lit(kind).alias("kind"), "block",
-                        F.ascii("_c").cast("int").alias("byte"))
+    return chars.select(key, "block", F.ascii("_c").cast("int").alias("byte"))
 
 
-def byte_cells(samples: DataFrame, key: str = "sample_id") -> DataFrame:
-    """Counts ``(key, kind, block, byte, n)``: kind 0 is every byte, kind 1 bytes inside strings."""
-    content = _explode_bytes(samples, key, latin1(), 0)
-    strings = _explode_bytes(samples, key, F.array_join(printable_strings(), ""), 1)
-    return (content.unionByName(strings)
-            .groupBy(key, "kind", "block", "byte").agg(F.count(F.lit(1)).alias("n")))
+def byte_rows(samples: DataFrame, key: str = "sample_id") -> DataFrame:
+    """``(key, block, byte)`` for every byte of every file."""
+    return _explode_bytes(samples, key, latin1())
+
+
+def string_byte_rows(samples: DataFrame, key: str = "sample_id") -> DataFrame:
+    """``(key, block, byte)`` for every byte inside a printable string."""
+    return _explode_bytes(samples, key, F.array_join(printable_strings(), ""))
 
 
 def _dense(map_col: str, width: int) -> Column:
     return F.expr(f"transform(sequence(0, {width - 1}), i -> coalesce(element_at({map_col}, i), 0L))")
 
 
-def _densify_counts(cells: DataFrame, key: str, slot: str, width: int, out: str) -> DataFrame:
-    sums = cells.groupBy(key, slot).agg(F.sum("n").alias("n"))
-    return (sums.groupBy(key)
+def _densify_counts(counts: DataFrame, key: str, slot: str, width: int, out: str) -> DataFrame:
+    """Collect ``(key, slot, n)`` counts (at most ``width`` per key) into a dense array per key."""
+    return (counts.groupBy(key)
             .agg(F.map_from_entries(F.collect_list(F.struct(F.col(slot).cast("int"), "n"))).alias("_m"))
             .select(key, _dense("_m", width).alias(out)))
 
@@ -79,25 +79,32 @@ def _with_all_samples(samples: DataFrame, key: str, dense: DataFrame, out: str,
             .select(key, F.coalesce(F.col(out), zeros).alias(out)))
 
 
-def byte_histogram(samples: DataFrame, key: str = "sample_id", cells: DataFrame | None = None) -> DataFrame:
+def _count(rows: DataFrame, *keys) -> DataFrame:
+    # A file is exploded inside one task, so map-side combining leaves at most
+    # one row per file and key before the shuffle.
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def byte_histogram(samples: DataFrame, key: str = "sample_id", rows: DataFrame | None = None) -> DataFrame:
     """Count of each byte value 0-255; empty content gives 256 zeros."""
-    cells = cells if cells is not None else byte_cells(samples, key)
-    dense = _densify_counts(cells.where(F.col("kind") == 0), key, "byte", 256, "histogram")
+    rows = rows if rows is not None else byte_rows(samples, key)
+    dense = _densify_counts(_count(rows, key, "byte"), key, "byte", 256, "histogram")
     return _with_all_samples(samples, key, dense, "histogram", 256)
 
 
 def byte_entropy_histogram(samples: DataFrame, key: str = "sample_id",
-                           cells: DataFrame | None = None) -> DataFrame:
+                           rows: DataFrame | None = None) -> DataFrame:
     """Joint histogram of window entropy bin (rows) and high nibble (columns), flattened.
 
     Windows of 2,048 bytes start every 1,024 bytes and must fit entirely; a file
     shorter than a window is one block.  ``p = c / 2048`` always, so a short block
-    has a lower entropy than its own byte distribution.
+    has a lower entropy than its own byte distribution.  Nibbles are counted per
+    1,024-byte block (at most 16 rows per block), and each window adds up its two blocks.
     """
-    cells = cells if cells is not None else byte_cells(samples, key)
+    rows = rows if rows is not None else byte_rows(samples, key)
     sizes = samples.select(key, F.octet_length("content").alias("_len"))
-    nib = (cells.where(F.col("kind") == 0)
-           .groupBy(key, "block", F.shiftright("byte", 4).alias("nibble")).agg(F.sum("n").alias("c")))
+    nib = (rows.groupBy(key, "block", F.shiftright("byte", 4).alias("nibble"))
+           .agg(F.count(F.lit(1)).alias("c")))
     n_windows = F.when(F.col("_len") < WINDOW, F.lit(1)) \
         .otherwise(F.floor((F.col("_len") - WINDOW) / BLOCK) + 1)
     # Block b is the first half of window b and the second half of window b - 1;
@@ -113,7 +120,8 @@ def byte_entropy_histogram(samples: DataFrame, key: str = "sample_id",
     binned = entropy.select(key, "window",
                             F.least(F.lit(15), F.floor(F.col("_h") * 4)).cast("int").alias("bin"))
     cells_out = (per_window.join(binned, [key, "window"])
-                 .select(key, (F.col("bin") * 16 + F.col("nibble")).alias("cell"), F.col("c").alias("n")))
+                 .groupBy(key, (F.col("bin") * 16 + F.col("nibble")).alias("cell"))
+                 .agg(F.sum("c").alias("n")))
     dense = _densify_counts(cells_out, key, "cell", 256, "byteentropy")
     return _with_all_samples(samples, key, dense, "byteentropy", 256)
 
@@ -123,11 +131,10 @@ def printable_strings(col: str = "content") -> Column:
     return F.regexp_extract_all(latin1(col), F.lit(f"{PRINTABLE}{{{MIN_STRING},}}"), F.lit(0))
 
 
-def string_stats(samples: DataFrame, key: str = "sample_id", cells: DataFrame | None = None) -> DataFrame:
+def string_stats(samples: DataFrame, key: str = "sample_id") -> DataFrame:
     """Count, mean length, total length, 96-bin character histogram and entropy of the strings."""
-    cells = cells if cells is not None else byte_cells(samples, key)
-    dist = _densify_counts(cells.where(F.col("kind") == 1)
-                           .withColumn("slot", F.col("byte") - 0x20), key, "slot", 96, "printabledist")
+    counts = _count(string_byte_rows(samples, key).withColumn("slot", F.col("byte") - 0x20), key, "slot")
+    dist = _densify_counts(counts, key, "slot", 96, "printabledist")
     base = samples.select(key, printable_strings().alias("_s")).select(
         key, F.size("_s").cast("long").alias("numstrings"),
         F.expr("aggregate(_s, 0L, (a, x) -> a + length(x))").alias("printables"))

@@ -81,10 +81,9 @@ def build_records(samples: DataFrame, sections: DataFrame, entries: DataFrame,
     """
     files = samples.select(key, "content", "label")
     digest = content.content_digest(files)
-    cells = content.byte_cells(files.select(key, "content")).cache()
-    hist = content.byte_histogram(files, key, cells)
-    ent = content.byte_entropy_histogram(files, key, cells)
-    strs = content.string_stats(files, key, cells)
+    hist = content.byte_histogram(files, key)
+    ent = content.byte_entropy_histogram(files, key)
+    strs = content.string_stats(files, key)
     marks = content.marker_counts(files, key)
     sec = nesting.nest_sections(sections, entries, key)
     imp = nesting.nest_imports(imports, key)

@@ -147,10 +147,9 @@ BYTE_GROUPS = list(layout.BYTE_GROUPS)
 
 def byte_records(files: DataFrame, key: str = "sample_id") -> DataFrame:
     """``key`` plus raw histogram, byte-entropy and strings groups computed from whole files."""
-    cells = content.byte_cells(files.select(key, "content")).cache()
-    hist = content.byte_histogram(files, key, cells)
-    ent = content.byte_entropy_histogram(files, key, cells)
-    strs = content.string_stats(files, key, cells).join(content.marker_counts(files, key), key)
+    hist = content.byte_histogram(files, key)
+    ent = content.byte_entropy_histogram(files, key)
+    strs = content.string_stats(files, key).join(content.marker_counts(files, key), key)
     strings = F.struct(
         "numstrings", "avlength", F.col("printabledist").cast("array<double>").alias("printabledist"),
         "printables", "entropy", "paths", "urls", "registry", F.col("mz").alias("MZ"))
