@@ -120,13 +120,114 @@ def cells(vectors: DataFrame, col: str = "features", keep: Sequence[str] = ()) -
                            .alias("value"))
 
 
+_MOMENTS = [("global_idx", T.IntegerType()), ("n", T.LongType()), ("sum", T.DoubleType()),
+            ("mean", T.DoubleType()), ("m2", T.DoubleType()), ("min", T.DoubleType()),
+            ("max", T.DoubleType())]
+
+
+def _partition_moments(batches, col_pos: int = 0):
+    """One partition's per-column count, sum, mean, squared deviations, min and max.
+
+    Values are read as float64; NULL and NaN are missing.  Batches are merged with
+    the pairwise update of Chan et al., so each column's squared deviations are
+    taken about its own mean and large, nearly constant columns keep their
+    precision.  Rows may differ in length: a cell's column is its list position.
+    """
+    n = total = mean = m2 = lo = hi = None
+    for batch in batches:
+        arr = batch.column(col_pos)
+        if isinstance(arr, pa.ChunkedArray):
+            arr = arr.combine_chunks()
+        if len(arr) == 0:
+            continue
+        flat = arr.flatten()
+        x = flat.to_numpy(zero_copy_only=False).astype(np.float64)
+        if flat.null_count:
+            x[~np.asarray(flat.is_valid())] = np.nan
+        offs = np.asarray(arr.offsets)[:len(arr) + 1].astype(np.int64)
+        offs = offs - offs[0]
+        lengths = np.diff(offs)
+        width = int(lengths.max()) if len(lengths) else 0
+        if width == 0:
+            continue
+        ok = ~np.isnan(x)
+        if (lengths == width).all():
+            grid = x.reshape(len(arr), width)
+            have = ok.reshape(len(arr), width)
+            bn = have.sum(axis=0)
+            bs = np.where(have, grid, 0.0).sum(axis=0)
+            bmean = np.divide(bs, bn, out=np.zeros(width), where=bn > 0)
+            bm2 = np.where(have, (grid - bmean) ** 2, 0.0).sum(axis=0)
+            with np.errstate(all="ignore"):
+                blo = np.where(bn > 0, np.nanmin(np.where(have, grid, np.inf), axis=0), np.nan)
+                bhi = np.where(bn > 0, np.nanmax(np.where(have, grid, -np.inf), axis=0), np.nan)
+        else:
+            pos = np.arange(len(x)) - np.repeat(offs[:-1], lengths)
+            p, v = pos[ok], x[ok]
+            bn = np.bincount(p, minlength=width)
+            bs = np.bincount(p, weights=v, minlength=width)
+            bmean = np.divide(bs, bn, out=np.zeros(width), where=bn > 0)
+            bm2 = np.bincount(p, weights=(v - bmean[p]) ** 2, minlength=width)
+            blo = np.full(width, np.inf)
+            bhi = np.full(width, -np.inf)
+            np.minimum.at(blo, p, v)
+            np.maximum.at(bhi, p, v)
+            blo[bn == 0] = np.nan
+            bhi[bn == 0] = np.nan
+        if n is None:
+            n, total, mean, m2, lo, hi = bn.astype(np.int64), bs, bmean, bm2, blo, bhi
+            continue
+        if width > len(n):
+            grow = width - len(n)
+            n = np.concatenate([n, np.zeros(grow, np.int64)])
+            total, mean, m2 = (np.concatenate([a, np.zeros(grow)]) for a in (total, mean, m2))
+            lo, hi = (np.concatenate([a, np.full(grow, np.nan)]) for a in (lo, hi))
+        k = slice(0, width)
+        nn = n[k] + bn
+        delta = bmean - mean[k]
+        with np.errstate(all="ignore"):
+            share = np.divide(bn, nn, out=np.zeros(width), where=nn > 0)
+            m2[k] = m2[k] + bm2 + delta * delta * n[k] * share
+            mean[k] = mean[k] + delta * share
+            lo[k] = np.fmin(lo[k], blo)
+            hi[k] = np.fmax(hi[k], bhi)
+        n[k] = nn
+        total[k] = total[k] + bs
+    if n is None:
+        return
+    none = n == 0
+    yield pa.RecordBatch.from_arrays([
+        pa.array(np.arange(len(n), dtype=np.int32)), pa.array(n),
+        pa.array(total, mask=none), pa.array(mean, mask=none), pa.array(m2, mask=none),
+        pa.array(lo, mask=none), pa.array(hi, mask=none)],
+        names=[name for name, _ in _MOMENTS])
+
+
 def column_stats(vectors: DataFrame, col: str = "features") -> DataFrame:
-    """Per column: non-null count, min, max, mean, sum, sample and population variance."""
-    c = cells(vectors, col)
-    return c.groupBy("global_idx").agg(
-        F.count("value").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
-        F.avg("value").alias("mean"), F.sum("value").alias("sum"),
-        F.var_samp("value").alias("var_samp"), F.var_pop("value").alias("var_pop"))
+    """Per column: non-null count, min, max, mean, sum, sample and population variance.
+
+    NaN counts as missing.  Each partition sums its rows in NumPy and emits one row
+    per column (no exploded cells); the partial rows are shuffled on the column
+    index and merged exactly: ``m2 = sum(m2_p + n_p * (mean_p - mean)^2)``.
+    """
+    schema = T.StructType([T.StructField(name, t, name in ("sum", "mean", "m2", "min", "max"))
+                           for name, t in _MOMENTS])
+    partial = vectors.select(F.col(col)).mapInArrow(_partition_moments, schema)
+    by_col = Window.partitionBy("global_idx")
+    n_all = F.sum("n").over(by_col)
+    mean_all = F.sum("sum").over(by_col) / n_all
+    parts = partial.withColumn("_dev", F.when(F.col("n") > 0, F.col("m2") + F.col("n")
+                                               * F.pow(F.col("mean") - mean_all, 2)))
+    merged = parts.groupBy("global_idx").agg(
+        F.sum("n").alias("n"), F.min("min").alias("min"), F.max("max").alias("max"),
+        F.sum("sum").alias("sum"), F.sum("_dev").alias("_m2"))
+    n = F.col("n")
+    return merged.select(
+        "global_idx", n, "min", "max",
+        F.when(n > 0, F.col("sum") / n).alias("mean"),
+        F.when(n > 0, F.col("sum")).alias("sum"),
+        F.when(n > 1, F.col("_m2") / (n - 1)).alias("var_samp"),
+        F.when(n > 0, F.col("_m2") / n).alias("var_pop"))
 
 
 def with_catalog(df: DataFrame, spark: SparkSession, version: int = 2) -> DataFrame:

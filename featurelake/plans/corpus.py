@@ -161,8 +161,14 @@ def top_groups(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     mean = bands.select("grp", F.lit("mean_var").alias("measure"), F.col("mean_var").alias("value"))
     allm = dims.unionByName(sparse).unionByName(low).unionByName(mean)
     w = Window.partitionBy("measure").orderBy(F.desc("value"), F.asc("grp"))
-    return (allm.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-            .select("measure", "rank", "grp", "value"))
+    top = (allm.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+           .select("measure", "rank", "grp", "value"))
+    try:
+        # At most k rows for each of the four measures.
+        rows = top.collect()
+    finally:
+        vecs.unpersist()
+    return spark.createDataFrame(rows, top.schema)
 
 
 def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +252,15 @@ def correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header, section and directory columns dropped for correlation above 0.95."""
     vecs = labelled_vectors(spark, data_dir).cache()
     stats = cleaning.labelled_stats(vecs, spark).cache()
-    return cleaning.correlated_features(vecs, stats)
+    try:
+        # At most one row per feature column, so the result is small and bounded.
+        dropped = cleaning.correlated_features(vecs, stats)
+        rows = dropped.collect()
+        schema = dropped.schema
+    finally:
+        stats.unpersist()
+        vecs.unpersist()
+    return spark.createDataFrame(rows, schema)
 
 
 def clean_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,6 +275,7 @@ def clean_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = selector.transform(vecs)
     stores.write_cleaned_groups(cleaned, plan, out_dir)
     store.write("metadata_cleaned", vecs.select("label", "sha256"))
+    vecs.unpersist()
     return plan
 
 

@@ -27,8 +27,10 @@ def parse_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     store = stores.table_store(new_work_dir(spark, "parse_record_lines"))
     store.write("rejects", sources.rejects(parsed))
     store.write("shard_counts", sources.shard_counts(parsed))
-    return parsed.select("shard", "line_no", "status",
-                         F.when(F.col("status") == "ok", F.col("record.sha256")).alias("sha256"))
+    store.write("line_status", parsed.select(
+        "shard", "line_no", "status", F.when(F.col("status") == "ok", F.col("record.sha256")).alias("sha256")))
+    parsed.unpersist()
+    return store.read(spark, "line_status")
 
 
 def _vector_rows(records: DataFrame) -> DataFrame:
@@ -51,8 +53,10 @@ def featurize_record_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write("rejects", sources.rejects(parsed))
     store.write("shard_counts", sources.shard_counts(parsed))
     recs = sources.accepted_records(parsed)
-    rows = _vector_rows(recs).select("sha256", "label", "appeared", "avclass", "subset", "valid",
-                                     "features").cache()
+    store.write("vectors", _vector_rows(recs).select("sha256", "label", "appeared", "avclass", "subset",
+                                                    "valid", "features"))
+    parsed.unpersist()
+    rows = store.read(spark, "vectors")
     stores.write_groups(rows, out_dir, fmt="parquet")
     store.write("metadata", rows.select("sha256", "label", "appeared", "avclass", "subset"))
     return rows
@@ -134,6 +138,7 @@ def featurize_binaries(spark: SparkSession, data_dir: str) -> DataFrame:
     vec = vectors.vectorize(recs, keep=("sample_id", "sha256", "label"))
     out = vec.select("sample_id", "sha256", "label", "features")
     out.write.mode("errorifexists").parquet(f"{out_dir}/features")
+    recs.unpersist()
     return spark.read.parquet(f"{out_dir}/features")
 
 
