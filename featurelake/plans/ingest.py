@@ -23,8 +23,21 @@ def record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every shard line (ok, blank, malformed); writes rejects and per-shard counts."""
-    parsed = sources.parse_lines(record_lines(spark, data_dir)).cache()
-    store = stores.table_store(new_work_dir(spark, "parse_record_lines"))
+    return _line_status(spark, record_lines(spark, data_dir), "parse_record_lines")
+
+
+def parse_record_files(spark: SparkSession, shards_root: str, glob: str | None = "*.jsonl") -> DataFrame:
+    """Like :func:`parse_record_lines`, reading the shard files under ``shards_root`` from storage.
+
+    Lines keep their exact 1-based number within each file (see
+    :func:`featurelake.sources.records.read_record_lines`).
+    """
+    return _line_status(spark, sources.read_record_lines(spark, shards_root, glob), "parse_record_files")
+
+
+def _line_status(spark: SparkSession, lines: DataFrame, job: str) -> DataFrame:
+    parsed = sources.parse_lines(lines).cache()
+    store = stores.table_store(new_work_dir(spark, job))
     store.write("rejects", sources.rejects(parsed))
     store.write("shard_counts", sources.shard_counts(parsed))
     store.write("line_status", parsed.select(

@@ -7,11 +7,12 @@ shard, line number and reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurelake import schema
+from featurelake.session import ensure_checkpoint_dir
 
 CORRUPT = "_corrupt"
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -88,6 +89,47 @@ def accepted_records(parsed: DataFrame, test_prefix: str = "raw/test/") -> DataF
     return first.select(*(F.col(f"_first.r.{f}").alias(f) for f in fields), subset.alias("subset"))
 
 
+# Above this many file splits the split table is joined by shuffle instead of broadcast.
+BROADCAST_SPLITS = 100_000
+
+
+def read_record_lines(spark: SparkSession, root: str, glob: str | None = "*.jsonl") -> DataFrame:
+    """Every line of the JSON-lines shards under ``root`` as ``(shard, line_no, line)``.
+
+    ``shard`` is the file path below ``root`` and ``line_no`` the 1-based line
+    within that file, exact even when a large file is read in several splits.
+    Each line gets an increasing row id in the scan itself.  The lines of one split
+    are consecutive rows of one task, so a line's number is its distance from the
+    first row of its split plus the lines of the file's earlier splits.  Those
+    offsets come from a table with one row per split, which is broadcast when
+    it is small enough and joined by shuffle otherwise.  Fails when no file matches.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    text = reader.text(root)
+    rows = text.select(F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_split"),
+                       F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    splits = rows.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    ensure_checkpoint_dir(spark)
+    splits = splits.select("_file", "_split", "_first", "_before").checkpoint()
+    if splits.count() <= BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    numbered = rows.join(splits, ["_file", "_split"])
+    prefix = root.split("://", 1)[-1].split(":", 1)[-1].rstrip("/")
+    shard = F.regexp_replace(F.url_decode("_file"), "^.*?" + _regex_literal(prefix) + "/", "")
+    return numbered.select(
+        shard.alias("shard"),
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"), "line")
+
+
+def _regex_literal(text: str) -> str:
+    return "".join("\\" + c if not (c.isalnum() or c in "/_-") else c for c in text)
+
+
 def read_binaries(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Whole files under ``path`` as ``(path, sample_id, content)``; ``glob`` filters file names."""
     reader = spark.read.format("binaryFile")
