@@ -87,9 +87,10 @@ def correlated_features(vectors: DataFrame, stats: DataFrame,
             continue
         idx = [int(r["global_idx"]) for r in rows]
         shift = [float(r["mean"]) for r in rows]
-        sub = labelled.select(F.array(*(F.get(F.col("features"), i) for i in idx)).alias("x"))
+        picked = ", ".join(f"get(features, {i})" for i in idx)
+        sub = labelled.selectExpr(f"array({picked}) as x")
         pairs = profiling.pearson(profiling.pairwise_moments(sub, "x", len(idx), shift))
-        lookup = F.array(*(F.lit(i) for i in idx))
+        lookup = F.lit(idx).cast("array<int>")
         hits = (pairs.where(F.abs(F.col("r")) > threshold)
                 .select(F.get(lookup, F.col("i")).alias("partner_idx"),
                         F.get(lookup, F.col("j")).alias("global_idx")))

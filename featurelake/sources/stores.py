@@ -69,9 +69,10 @@ def write_groups(features: DataFrame, out_dir: str, suffix: str = "", key: str =
     """Write one table per group with columns ``key, <group>_0 .. <group>_<width-1>``."""
     paths = {}
     for g in layout.groups(version):
-        cols = [F.get(F.col(col), g.offset + i).alias(f"{g.name}_{i}") for i in range(g.width)]
+        # Wide projections are built as SQL text: one call instead of one per column.
+        cols = [f"get(`{col}`, {g.offset + i}) as `{g.name}_{i}`" for i in range(g.width)]
         path = f"{out_dir.rstrip('/')}/{g.name}{suffix}"
-        writer = features.select(key, *cols).write.mode("errorifexists")
+        writer = features.selectExpr(f"`{key}`", *cols).write.mode("errorifexists")
         (writer.option("header", True).csv(path) if fmt == "csv" else writer.parquet(path))
         paths[g.name] = path
     return paths
@@ -87,8 +88,9 @@ def read_groups(spark: SparkSession, out_dir: str, suffix: str = "", key: str =
     out = None
     for g in layout.groups(version):
         schema = f"{key} string, " + ", ".join(f"{g.name}_{i} float" for i in range(g.width))
+        elements = ", ".join(f"`{g.name}_{i}`" for i in range(g.width))
         part = (spark.read.schema(schema).option("header", True).csv(f"{out_dir.rstrip('/')}/{g.name}{suffix}")
-                .select(key, F.array(*(F.col(f"{g.name}_{i}") for i in range(g.width))).alias(g.name)))
+                .selectExpr(f"`{key}`", f"array({elements}) as `{g.name}`"))
         out = part if out is None else out.join(part, key)
     out = out.select(key, F.concat(*(F.col(g.name) for g in layout.groups(version))).alias("features"))
     return out.orderBy(key).limit(limit) if limit is not None else out
@@ -101,9 +103,9 @@ def write_cleaned_groups(cleaned: DataFrame, plan: DataFrame, out_dir: str, key:
     paths = {}
     for g in layout.groups():
         mine = [r for r in rows if r["group"] == g.name]
-        cols = [F.get(F.col(col), int(r["position"])).alias(f"{g.name}_{r['local_idx']}") for r in mine]
+        cols = [f"get(`{col}`, {int(r['position'])}) as `{g.name}_{r['local_idx']}`" for r in mine]
         path = f"{out_dir.rstrip('/')}/{g.name}_cleaned"
-        cleaned.select(key, *cols).write.mode("errorifexists").parquet(path)
+        cleaned.selectExpr(f"`{key}`", *cols).write.mode("errorifexists").parquet(path)
         paths[g.name] = path
     return paths
 
