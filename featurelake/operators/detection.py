@@ -11,10 +11,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurelake.session import ensure_checkpoint_dir
+
 COOLDOWN_SECONDS = 600
 
 # Path prefix of the Windows directory; no separator, so c:\windows.old also matches.
@@ -114,10 +116,162 @@ def cooldown_kernel(seconds: int = COOLDOWN_SECONDS):
     return emit
 
 
+# Keys with more rows than this take the parallel cooldown instead of a one-task scan.
+HOT_KEY_ROWS = 2_000_000
+
+
 def alert_cooldown(candidates: DataFrame, seconds: int = COOLDOWN_SECONDS,
-                   key_cols: Sequence[str] = ("host", "exe_key")) -> DataFrame:
+                   key_cols: Sequence[str] = ("host", "exe_key"),
+                   hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Rows that pass a per-key cooldown: emitted if more than ``seconds`` after the last emitted row.
 
+    Most keys are scanned in order in one task each (:func:`scan_cooldown`).
+    Keys holding more than ``hot_key_rows`` rows are found with one partial
+    aggregation and go through :func:`parallel_cooldown`, which spreads a key
+    over many tasks.  The list of hot keys holds at most ``rows / hot_key_rows``
+    entries, so it is broadcast.  Output has the input's columns.
+    """
+    keys = list(key_cols)
+    counts = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot_keys = counts.where(F.col("_n") > hot_key_rows).select(*keys)
+    found = hot_keys.collect()
+    if not found:
+        return scan_cooldown(candidates, seconds, keys)
+    hot = candidates.sparkSession.createDataFrame(found, hot_keys.schema)
+    same_key = None
+    for k in keys:
+        cond = candidates[k].eqNullSafe(hot[k])
+        same_key = cond if same_key is None else same_key & cond
+    hot_list = F.broadcast(hot)
+    normal = candidates.join(hot_list, same_key, "left_anti")
+    heavy = candidates.join(hot_list, same_key, "left_semi")
+    return scan_cooldown(normal, seconds, keys).unionByName(parallel_cooldown(heavy, seconds, keys))
+
+
+def _next_candidate(rows: DataFrame, gap_us: int) -> DataFrame:
+    """``(event_id, next_id)``: each row's first later row of its key more than ``gap_us`` after it.
+
+    Every row enters twice, as itself and as a probe at ``ts + gap``; ordered by
+    ``(key, time, kind, event_id)`` a probe's answer is the next row of its key
+    that is not a probe.  The union is range-partitioned on that order, so one
+    key may span many tasks.  Each task fills its probes backwards; probes of a
+    task's last key that find nothing locally are answered from a table with one
+    row per task (its first key, that key's first row, its last key).
+    """
+    rows_in = rows.select("_k", F.col("_us").alias("_t"), F.lit(0).alias("_kind"), "event_id")
+    probes = rows.select("_k", (F.col("_us") + gap_us).alias("_t"), F.lit(1).alias("_kind"), "event_id")
+    order = ["_k", "_t", "_kind", "event_id"]
+    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid = (rows_in.unionByName(probes).repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+            .withColumn("_p", F.spark_partition_id()))
+    out = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("next_id", T.LongType()),
+                        T.StructField("_p", T.IntegerType()), T.StructField("_k", T.StringType()),
+                        T.StructField("_open", T.BooleanType()), T.StructField("_first_key", T.StringType()),
+                        T.StructField("_first_row", T.LongType()), T.StructField("_last_key", T.StringType())])
+
+    def fill(batches):
+        # Probes of the current key still waiting for a later row of that key.
+        waiting = pd.DataFrame({"event_id": pd.Series(dtype="int64"), "_k": pd.Series(dtype=object)})
+        p = first_key = first_row = last_key = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if p is None:
+                p, first_key = int(pdf["_p"].iloc[0]), pdf["_k"].iloc[0]
+            codes = pd.factorize(pdf["_k"])[0]
+            data_id = pdf["event_id"].where(pdf["_kind"] == 0)
+            if first_row is None:
+                own = data_id[(pdf["_k"] == first_key).to_numpy()].dropna()
+                first_row = int(own.iloc[0]) if len(own) else None
+            if len(waiting):
+                head_rows = data_id[codes == 0].dropna()
+                if pdf["_k"].iloc[0] != waiting["_k"].iloc[0]:
+                    yield _probe_rows(waiting, None, p, False)
+                    waiting = waiting.iloc[0:0]
+                elif len(head_rows):
+                    yield _probe_rows(waiting, int(head_rows.iloc[0]), p, False)
+                    waiting = waiting.iloc[0:0]
+                elif codes[-1] != 0:
+                    yield _probe_rows(waiting, None, p, False)
+                    waiting = waiting.iloc[0:0]
+            ahead = data_id.groupby(codes).bfill()
+            probe = (pdf["_kind"] == 1).to_numpy()
+            open_ = probe & ahead.isna().to_numpy() & (codes == codes[-1])
+            done = probe & ~open_
+            yield pd.DataFrame({"event_id": pdf["event_id"][done].astype("int64"),
+                                "next_id": ahead[done].astype("Int64"), "_p": p, "_k": pdf["_k"][done],
+                                "_open": False, "_first_key": None,
+                                "_first_row": pd.array([None] * int(done.sum()), dtype="Int64"),
+                                "_last_key": None})
+            waiting = pd.concat([waiting, pdf.loc[open_, ["event_id", "_k"]]], ignore_index=True)
+            last_key = pdf["_k"].iloc[-1]
+        if p is None:
+            return
+        if len(waiting):
+            yield _probe_rows(waiting, None, p, True)
+        yield pd.DataFrame({"event_id": pd.array([None], dtype="Int64"), "next_id": pd.array([None], dtype="Int64"),
+                            "_p": [p], "_k": [None], "_open": [False], "_first_key": [first_key],
+                            "_first_row": pd.array([first_row], dtype="Int64"), "_last_key": [last_key]})
+
+    filled = laid.mapInPandas(fill, out).checkpoint()
+    probes_out = filled.where(F.col("event_id").isNotNull())
+    parts = filled.where(F.col("event_id").isNull()).select("_p", "_first_key", "_first_row", "_last_key")
+    # One row per non-empty task, so these windows see at most the partition count.
+    run = Window.partitionBy("_first_key").orderBy("_p").rowsBetween(0, Window.unboundedFollowing)
+    ahead = parts.withColumn("_ahead", F.first("_first_row", ignorenulls=True).over(run))
+    following = Window.orderBy("_p")
+    carry = (ahead.withColumn("_next_key", F.lead("_first_key").over(following))
+             .withColumn("_next_ahead", F.lead("_ahead").over(following))
+             .select("_p", F.col("_last_key").alias("_k"),
+                     F.when(F.col("_next_key") == F.col("_last_key"), F.col("_next_ahead")).alias("_ahead")))
+    resolved = probes_out.join(F.broadcast(carry), ["_p", "_k"], "left")
+    next_id = F.when(F.col("_open"), F.col("_ahead")).otherwise(F.col("next_id"))
+    return resolved.select("event_id", next_id.alias("next_id"))
+
+
+def _probe_rows(waiting: pd.DataFrame, answer: int | None, p: int, still_open: bool) -> pd.DataFrame:
+    n = len(waiting)
+    return pd.DataFrame({"event_id": waiting["event_id"].astype("int64").to_numpy(),
+                         "next_id": pd.array([answer] * n, dtype="Int64"), "_p": p,
+                         "_k": waiting["_k"].to_numpy(), "_open": still_open, "_first_key": None,
+                         "_first_row": pd.array([None] * n, dtype="Int64"), "_last_key": None})
+
+
+def parallel_cooldown(candidates: DataFrame, seconds: int = COOLDOWN_SECONDS,
+                      key_cols: Sequence[str] = ("host", "exe_key")) -> DataFrame:
+    """The cooldown without holding a key in one task, for keys too large to scan in order.
+
+    The emitted rows of a key are its first row, that row's next candidate (the
+    first row more than ``seconds`` later), the candidate's next candidate, and
+    so on.  Next candidates come from :func:`_next_candidate`; the chain is then
+    followed by pointer doubling: after round ``r`` every row knows its candidate
+    ``2**r`` steps ahead, and the emitted set doubles its reach.  It takes
+    ``log2`` of the longest chain rounds of joins on ``event_id``; each round is
+    checkpointed.  ``event_id`` must be unique.  Output has the input's columns.
+    """
+    keys = list(key_cols)
+    ensure_checkpoint_dir(candidates.sparkSession)
+    rows = candidates.select(F.to_json(F.struct(*keys)).alias("_k"),
+                             F.unix_micros(F.col("ts")).alias("_us"), "event_id")
+    jump = _next_candidate(rows, seconds * 1_000_000).where(F.col("next_id").isNotNull()).checkpoint()
+    first = rows.groupBy("_k").agg(F.min_by("event_id", F.struct("_us", "event_id")).alias("event_id"))
+    emitted = first.select("event_id").checkpoint()
+    reach = emitted
+    while True:
+        step = reach.join(jump, "event_id").select(F.col("next_id").alias("event_id")).checkpoint()
+        if step.isEmpty():
+            break
+        emitted = emitted.unionByName(step).checkpoint()
+        reach = emitted
+        jump = (jump.alias("a").join(jump.alias("b"), F.col("a.next_id") == F.col("b.event_id"))
+                .select(F.col("a.event_id"), F.col("b.next_id")).checkpoint())
+    return candidates.join(emitted, "event_id", "left_semi").select(*candidates.columns)
+
+
+def scan_cooldown(candidates: DataFrame, seconds: int = COOLDOWN_SECONDS,
+                  key_cols: Sequence[str] = ("host", "exe_key")) -> DataFrame:
+    """The cooldown as one ordered scan per key.
+
     Each decision depends on the previous emitted row, so a key's rows are
     processed in order.  Rows are hash-partitioned by key and sorted within
     partitions; a vectorised scan then walks each partition as a stream of Arrow
