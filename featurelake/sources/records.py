@@ -120,7 +120,9 @@ def read_record_lines(spark: SparkSession, root: str, glob: str | None = "*.json
         splits = F.broadcast(splits)
     numbered = rows.join(splits, ["_file", "_split"])
     prefix = root.split("://", 1)[-1].split(":", 1)[-1].rstrip("/")
-    shard = F.regexp_replace(F.url_decode("_file"), "^.*?" + _regex_literal(prefix) + "/", "")
+    # File paths arrive URI-encoded, where a literal "+" stays "+" but would decode to a space.
+    decoded = F.url_decode(F.regexp_replace("_file", r"\+", "%2B"))
+    shard = F.regexp_replace(decoded, "^.*?" + _regex_literal(prefix) + "/", "")
     return numbered.select(
         shard.alias("shard"),
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"), "line")

@@ -17,6 +17,7 @@ def _write_shards(root: str) -> dict[tuple[str, int], str]:
         "raw/train/b.jsonl": ['{"sha256": "b1"}', "", '{"sha256": "b2"}'],
         "raw/test/c.jsonl": ['{"sha256": "c1", "label": 1}'],
         "raw/test/empty.jsonl": [],
+        "raw/test/odd name+1.jsonl": ['{"sha256": "d1"}', ""],
     }
     for name, lines in shards.items():
         path = os.path.join(root, name)
@@ -55,5 +56,5 @@ def test_parsed_file_lines_classify(spark):
     assert status[("raw/train/a.jsonl", 403)] == "malformed"
     assert status[("raw/train/b.jsonl", 3)] == "ok"
     accepted = sources.accepted_records(parsed)
-    assert accepted.count() == 403
+    assert accepted.count() == 404
     assert accepted.where("sha256 = 'c1'").first()["subset"] == "test"
