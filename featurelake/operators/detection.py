@@ -132,6 +132,10 @@ def alert_cooldown(candidates: DataFrame, seconds: int = COOLDOWN_SECONDS,
     entries, so it is broadcast.  Output has the input's columns.
     """
     keys = list(key_cols)
+    # Written once to the shared checkpoint folder: the key count and the cooldown
+    # both read it instead of recomputing the rules and joins that made it.
+    ensure_checkpoint_dir(candidates.sparkSession)
+    candidates = candidates.checkpoint()
     counts = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     hot_keys = counts.where(F.col("_n") > hot_key_rows).select(*keys)
     found = hot_keys.collect()
