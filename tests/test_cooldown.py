@@ -28,7 +28,7 @@ def _greedy(rows, gap=600.0):
     return out
 
 
-def test_contract_example_parallel(spark):
+def test_worked_example_parallel(spark):
     times = [0, 300, 600, 601, 1201, 1202]
     rows = [(i, "h", "c:\\a.exe", _ts(t)) for i, t in enumerate(times)]
     rows += [(100, "h", "c:\\b.exe", _ts(5)), (101, "other", "c:\\a.exe", _ts(10))]
