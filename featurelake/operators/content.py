@@ -4,16 +4,19 @@ Input is a table of samples ``(sample_id, content binary, ...)``.  Content is
 decoded as ISO-8859-1, which maps every byte to exactly one character, so string
 functions and regular expressions see the raw bytes.
 
-Bytes are exploded per 1,024-byte block (the entropy step) and then per byte;
-no exploded row carries the whole file.  A file is exploded inside one task, so
-partial aggregation leaves at most 256 rows per file for the byte histogram
-and 16 per block for the entropy windows before anything is shuffled.
+The byte and entropy histograms are per-file NumPy counts in Arrow batches,
+with no shuffle.  Strings are counted by exploding printable runs per 1,024-byte
+block and then per byte; no exploded row carries the whole file, and partial
+aggregation leaves at most 96 rows per file before anything is shuffled.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK = 1024          # entropy step; also the unit bytes are exploded in
 WINDOW = 2048         # entropy window
@@ -51,11 +54,6 @@ def _explode_bytes(df: DataFrame, key: str, text: Column) -> DataFrame:
     return chars.select(key, "block", F.ascii("_c").cast("int").alias("byte"))
 
 
-def byte_rows(samples: DataFrame, key: str = "sample_id") -> DataFrame:
-    """``(key, block, byte)`` for every byte of every file."""
-    return _explode_bytes(samples, key, latin1())
-
-
 def string_byte_rows(samples: DataFrame, key: str = "sample_id") -> DataFrame:
     """``(key, block, byte)`` for every byte inside a printable string."""
     return _explode_bytes(samples, key, F.array_join(printable_strings(), ""))
@@ -72,58 +70,85 @@ def _densify_counts(counts: DataFrame, key: str, slot: str, width: int, out: str
             .select(key, _dense("_m", width).alias(out)))
 
 
-def _with_all_samples(samples: DataFrame, key: str, dense: DataFrame, out: str, width: int) -> DataFrame:
-    """Left-join back so files without any cell (empty content) get zeros."""
-    zeros = F.array_repeat(F.lit(0).cast("long"), width)
-    return (samples.select(key).join(dense, key, "left")
-            .select(key, F.coalesce(F.col(out), zeros).alias(out)))
-
-
 def _count(rows: DataFrame, *keys) -> DataFrame:
     # A file is exploded inside one task, so map-side combining leaves at most
     # one row per file and key before the shuffle.
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
-def byte_histogram(samples: DataFrame, key: str = "sample_id", rows: DataFrame | None = None) -> DataFrame:
-    """Count of each byte value 0-255; empty content gives 256 zeros."""
-    rows = rows if rows is not None else byte_rows(samples, key)
-    dense = _densify_counts(_count(rows, key, "byte"), key, "byte", 256, "histogram")
-    return _with_all_samples(samples, key, dense, "histogram", 256)
+def _histogram_kernel(kind: str):
+    """Per-file NumPy kernel over ``(key, content)`` Arrow batches: one 256-count array per file.
+
+    ``kind`` is ``bytes`` (count of each byte value) or ``entropy`` (joint
+    histogram of window entropy bin and high nibble).  A file is one row, so the
+    Python loop runs once per file; all work on its bytes is vectorised.
+    """
+    def byte_counts(raw: np.ndarray) -> np.ndarray:
+        return np.bincount(raw, minlength=256)
+
+    def entropy_counts(raw: np.ndarray) -> np.ndarray:
+        cells = np.zeros(256, dtype=np.int64)
+        n = len(raw)
+        if n == 0:
+            return cells
+        nibble = (raw >> 4).astype(np.int64)
+        if n < WINDOW:
+            windows = np.bincount(nibble, minlength=16).reshape(1, 16)
+        else:
+            n_windows = (n - WINDOW) // BLOCK + 1
+            used = (n_windows + 1) * BLOCK
+            blocks = np.bincount(np.arange(used) // BLOCK * 16 + nibble[:used],
+                                 minlength=(n_windows + 1) * 16).reshape(n_windows + 1, 16)
+            windows = blocks[:-1] + blocks[1:]
+        p = windows / float(WINDOW)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            h = -np.where(windows > 0, p * np.log2(p), 0.0).sum(axis=1)
+        rows = np.minimum(15, np.floor(h * 4)).astype(np.int64)
+        flat = (rows[:, None] * 16 + np.arange(16)[None, :]).ravel()
+        return np.bincount(flat, weights=windows.ravel(), minlength=256).astype(np.int64)
+
+    count = byte_counts if kind == "bytes" else entropy_counts
+
+    def run(batches):
+        for batch in batches:
+            content = batch.column(1)
+            out = np.zeros((len(content), 256), dtype=np.int64)
+            for i, value in enumerate(content.to_pylist()):
+                if value:
+                    out[i] = count(np.frombuffer(value, dtype=np.uint8))
+            offsets = pa.array(np.arange(0, 256 * len(content) + 1, 256, dtype=np.int32))
+            hist = pa.ListArray.from_arrays(offsets, pa.array(out.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), hist], names=[batch.schema.names[0], "counts"])
+
+    return run
+
+
+def _per_file_counts(samples: DataFrame, key: str, kind: str, out: str) -> DataFrame:
+    base = samples.select(key, "content")
+    schema = T.StructType([base.schema[key], T.StructField("counts", T.ArrayType(T.LongType()), False)])
+    return base.mapInArrow(_histogram_kernel(kind), schema).withColumnRenamed("counts", out)
+
+
+def byte_histogram(samples: DataFrame, key: str = "sample_id") -> DataFrame:
+    """Count of each byte value 0-255; empty content gives 256 zeros.
+
+    A map over files with no shuffle: each file's bytes are counted with NumPy.
+    """
+    return _per_file_counts(samples, key, "bytes", "histogram")
 
 
-def byte_entropy_histogram(samples: DataFrame, key: str = "sample_id",
-                           rows: DataFrame | None = None) -> DataFrame:
+def byte_entropy_histogram(samples: DataFrame, key: str = "sample_id") -> DataFrame:
     """Joint histogram of window entropy bin (rows) and high nibble (columns), flattened.
 
     Windows of 2,048 bytes start every 1,024 bytes and must fit entirely; a file
-    shorter than a window is one block.  ``p = c / 2048`` always, so a short block
-    has a lower entropy than its own byte distribution.  Nibbles are counted per
-    1,024-byte block (at most 16 rows per block), and each window adds up its two blocks.
+    shorter than a window is one window of all its bytes.  ``p = c / 2048``
+    always, so a short window has a lower entropy than its own byte distribution.
+    The entropy bin is ``min(15, floor(4 * H))`` and every byte of a window adds
+    one to the cell of its bin and high nibble.  A map over files with no
+    shuffle: nibbles are counted per 1,024-byte block and each window adds up its
+    two blocks, in NumPy.
     """
-    rows = rows if rows is not None else byte_rows(samples, key)
-    sizes = samples.select(key, F.octet_length("content").alias("_len"))
-    nib = (rows.groupBy(key, "block", F.shiftright("byte", 4).alias("nibble"))
-           .agg(F.count(F.lit(1)).alias("c")))
-    n_windows = F.when(F.col("_len") < WINDOW, F.lit(1)) \
-        .otherwise(F.floor((F.col("_len") - WINDOW) / BLOCK) + 1)
-    # Block b is the first half of window b and the second half of window b - 1;
-    # a short file has one window holding all its blocks.
-    windows = F.when(F.col("_len") < WINDOW, F.array(F.lit(0))) \
-        .otherwise(F.array(F.col("block"), F.col("block") - 1))
-    per_window = (nib.join(sizes, key)
-                  .select(key, "nibble", "c", n_windows.alias("_w"), F.explode(windows).alias("window"))
-                  .where((F.col("window") >= 0) & (F.col("window") < F.col("_w")))
-                  .groupBy(key, "window", "nibble").agg(F.sum("c").alias("c")))
-    p = F.col("c") / F.lit(float(WINDOW))
-    entropy = per_window.groupBy(key, "window").agg(F.sum(-p * F.log2(p)).alias("_h"))
-    binned = entropy.select(key, "window",
-                            F.least(F.lit(15), F.floor(F.col("_h") * 4)).cast("int").alias("bin"))
-    cells_out = (per_window.join(binned, [key, "window"])
-                 .groupBy(key, (F.col("bin") * 16 + F.col("nibble")).alias("cell"))
-                 .agg(F.sum("c").alias("n")))
-    dense = _densify_counts(cells_out, key, "cell", 256, "byteentropy")
-    return _with_all_samples(samples, key, dense, "byteentropy", 256)
+    return _per_file_counts(samples, key, "entropy", "byteentropy")
 
 
 def printable_strings(col: str = "content") -> Column:
