@@ -4,10 +4,10 @@ Input is a table of samples ``(sample_id, content binary, ...)``.  Content is
 decoded as ISO-8859-1, which maps every byte to exactly one character, so string
 functions and regular expressions see the raw bytes.
 
-The byte and entropy histograms are per-file NumPy counts in Arrow batches,
-with no shuffle.  Strings are counted by exploding printable runs per 1,024-byte
-block and then per byte; no exploded row carries the whole file, and partial
-aggregation leaves at most 96 rows per file before anything is shuffled.
+The byte histogram, the entropy histogram and the string statistics are
+per-file NumPy counts in Arrow batches: maps over files with no shuffle, since
+Spark SQL has no byte-count or run-length function.  The Python loop runs once
+per file; all work on a file's bytes is vectorised.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 BLOCK = 1024          # entropy step; also the unit bytes are exploded in
 WINDOW = 2048         # entropy window
 MIN_STRING = 5        # shortest printable run counted as a string
-PRINTABLE = r"[\x20-\x7f]"
 
 # Marker patterns counted over the whole content: paths and URLs ignoring case,
 # registry roots and MZ headers respecting case.
@@ -43,39 +42,6 @@ def content_digest(samples: DataFrame, key: str = "sample_id") -> DataFrame:
                           F.octet_length("content").cast("long").alias("size"))
 
 
-def _explode_bytes(df: DataFrame, key: str, text: Column) -> DataFrame:
-    """Rows ``(key, block, byte)``: one per character of ``text``, exploded by 1,024-char block."""
-    blocks = (df.select(key, text.alias("_t"))
-              .where(F.length("_t") > 0)
-              .select(key, F.posexplode(F.expr(
-                  f"transform(sequence(0, (length(_t) - 1) div {BLOCK}), "
-                  f"i -> substr(_t, i * {BLOCK} + 1, {BLOCK}))")).alias("block", "_chunk")))
-    chars = blocks.select(key, "block", F.explode(F.split("_chunk", "")).alias("_c"))
-    return chars.select(key, "block", F.ascii("_c").cast("int").alias("byte"))
-
-
-def string_byte_rows(samples: DataFrame, key: str = "sample_id") -> DataFrame:
-    """``(key, block, byte)`` for every byte inside a printable string."""
-    return _explode_bytes(samples, key, F.array_join(printable_strings(), ""))
-
-
-def _dense(map_col: str, width: int) -> Column:
-    return F.expr(f"transform(sequence(0, {width - 1}), i -> coalesce(element_at({map_col}, i), 0L))")
-
-
-def _densify_counts(counts: DataFrame, key: str, slot: str, width: int, out: str) -> DataFrame:
-    """Collect ``(key, slot, n)`` counts (at most ``width`` per key) into a dense array per key."""
-    return (counts.groupBy(key)
-            .agg(F.map_from_entries(F.collect_list(F.struct(F.col(slot).cast("int"), "n"))).alias("_m"))
-            .select(key, _dense("_m", width).alias(out)))
-
-
-def _count(rows: DataFrame, *keys) -> DataFrame:
-    # A file is exploded inside one task, so map-side combining leaves at most
-    # one row per file and key before the shuffle.
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-
-
 def _histogram_kernel(kind: str):
     """Per-file NumPy kernel over ``(key, content)`` Arrow batches: one 256-count array per file.
 
@@ -151,30 +117,59 @@ def byte_entropy_histogram(samples: DataFrame, key: str = "sample_id") -> DataFr
     return _per_file_counts(samples, key, "entropy", "byteentropy")
 
 
-def printable_strings(col: str = "content") -> Column:
-    """Maximal runs of at least five bytes in 0x20-0x7F (DEL included)."""
-    return F.regexp_extract_all(latin1(col), F.lit(f"{PRINTABLE}{{{MIN_STRING},}}"), F.lit(0))
+def _string_run_stats(raw: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """Count, total length and 96-bin character counts of the printable runs of one file."""
+    printable = (raw >= 0x20) & (raw <= 0x7F)
+    edges = np.diff(np.concatenate(([0], printable.astype(np.int8), [0])))
+    starts = np.flatnonzero(edges == 1)
+    lengths = np.flatnonzero(edges == -1) - starts
+    keep = lengths >= MIN_STRING
+    starts, lengths = starts[keep], lengths[keep]
+    if len(starts) == 0:
+        return 0, 0, np.zeros(96, dtype=np.int64)
+    # Mark run starts and ends, then a running sum selects the bytes inside kept runs.
+    marks = np.zeros(len(raw) + 1, dtype=np.int64)
+    np.add.at(marks, starts, 1)
+    np.add.at(marks, starts + lengths, -1)
+    inside = np.cumsum(marks[:-1]) > 0
+    dist = np.bincount(raw[inside].astype(np.int64) - 0x20, minlength=96)
+    return len(starts), int(lengths.sum()), dist
+
+
+def _strings_kernel(batches):
+    for batch in batches:
+        content = batch.column(1)
+        n = len(content)
+        numstrings = np.zeros(n, dtype=np.int64)
+        printables = np.zeros(n, dtype=np.int64)
+        dist = np.zeros((n, 96), dtype=np.int64)
+        for i, value in enumerate(content.to_pylist()):
+            if value:
+                numstrings[i], printables[i], dist[i] = _string_run_stats(np.frombuffer(value, dtype=np.uint8))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            avlength = np.where(numstrings > 0, printables / np.maximum(numstrings, 1), 0.0)
+            p = dist / np.maximum(printables, 1)[:, None]
+            entropy = -np.where(dist > 0, p * np.log2(np.where(dist > 0, p, 1.0)), 0.0).sum(axis=1)
+        offsets = pa.array(np.arange(0, 96 * n + 1, 96, dtype=np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(numstrings), pa.array(avlength), pa.array(printables),
+             pa.ListArray.from_arrays(offsets, pa.array(dist.ravel())), pa.array(entropy)],
+            names=[batch.schema.names[0], "numstrings", "avlength", "printables", "printabledist", "entropy"])
 
 
 def string_stats(samples: DataFrame, key: str = "sample_id") -> DataFrame:
-    """Count, mean length, total length, 96-bin character histogram and entropy of the strings."""
-    counts = _count(string_byte_rows(samples, key).withColumn("slot", F.col("byte") - 0x20), key, "slot")
-    dist = _densify_counts(counts, key, "slot", 96, "printabledist")
-    base = samples.select(key, printable_strings().alias("_s")).select(
-        key, F.size("_s").cast("long").alias("numstrings"),
-        F.expr("aggregate(_s, 0L, (a, x) -> a + length(x))").alias("printables"))
-    zeros = F.array_repeat(F.lit(0).cast("long"), 96)
-    joined = base.join(dist, key, "left").withColumn(
-        "printabledist", F.coalesce("printabledist", zeros))
-    entropy = F.expr(
-        "coalesce(aggregate(filter(printabledist, c -> c > 0), 0D, "
-        "(a, c) -> a - (c / printables) * log2(c / printables)), 0D)")
-    return joined.select(
-        key, "numstrings",
-        F.coalesce(F.try_divide(F.col("printables"), F.col("numstrings")), F.lit(0.0))
-        .cast("double").alias("avlength"),
-        "printables", "printabledist",
-        F.when(F.col("printables") > 0, entropy).otherwise(F.lit(0.0)).alias("entropy"))
+    """Count, mean length, total length, 96-bin character histogram and entropy of the strings.
+
+    Strings are maximal runs of at least five bytes in 0x20-0x7F.  A map over files
+    with no shuffle: runs are found and counted per file with NumPy.
+    """
+    base = samples.select(key, "content")
+    schema = T.StructType([
+        base.schema[key], T.StructField("numstrings", T.LongType(), False),
+        T.StructField("avlength", T.DoubleType(), False), T.StructField("printables", T.LongType(), False),
+        T.StructField("printabledist", T.ArrayType(T.LongType()), False),
+        T.StructField("entropy", T.DoubleType(), False)])
+    return base.mapInArrow(_strings_kernel, schema)
 
 
 def marker_counts(samples: DataFrame, key: str = "sample_id") -> DataFrame:
