@@ -158,9 +158,11 @@ def _next_candidate(rows: DataFrame, gap_us: int) -> DataFrame:
     Every row enters twice, as itself and as a probe at ``ts + gap``; ordered by
     ``(key, time, kind, event_id)`` a probe's answer is the next row of its key
     that is not a probe.  The union is range-partitioned on that order, so one
-    key may span many tasks.  Each task fills its probes backwards; probes of a
-    task's last key that find nothing locally are answered from a table with one
-    row per task (its first key, that key's first row, its last key).
+    key may span many tasks.  Each task streams its batches in order, fills each
+    batch's probes backwards, and carries the probes of the current key that are
+    still unanswered into the next batch.  Probes of a task's last key that find
+    nothing in the task are answered from a table with one row per task (its
+    first key, that key's first row, its last key).
     """
     rows_in = rows.select("_k", F.col("_us").alias("_t"), F.lit(0).alias("_kind"), "event_id")
     probes = rows.select("_k", (F.col("_us") + gap_us).alias("_t"), F.lit(1).alias("_kind"), "event_id")
