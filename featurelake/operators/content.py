@@ -12,6 +12,8 @@ per file; all work on a file's bytes is vectorised.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -77,30 +79,33 @@ def _histogram_kernel(kind: str):
 
     def run(batches):
         for batch in batches:
-            content = batch.column(1)
+            content = batch.column("content")
             out = np.zeros((len(content), 256), dtype=np.int64)
             for i, value in enumerate(content.to_pylist()):
                 if value:
                     out[i] = count(np.frombuffer(value, dtype=np.uint8))
             offsets = pa.array(np.arange(0, 256 * len(content) + 1, 256, dtype=np.int32))
             hist = pa.ListArray.from_arrays(offsets, pa.array(out.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), hist], names=[batch.schema.names[0], "counts"])
+            kept = [n for n in batch.schema.names if n != "content"]
+            yield pa.RecordBatch.from_arrays([batch.column(n) for n in kept] + [hist], names=kept + ["counts"])
 
     return run
 
 
-def _per_file_counts(samples: DataFrame, key: str, kind: str, out: str) -> DataFrame:
-    base = samples.select(key, "content")
-    schema = T.StructType([base.schema[key], T.StructField("counts", T.ArrayType(T.LongType()), False)])
+def _per_file_counts(samples: DataFrame, key: str, kind: str, out: str, keep: Sequence[str] = ()) -> DataFrame:
+    base = samples.select(key, *keep, "content")
+    schema = T.StructType([base.schema[c] for c in (key, *keep)]
+                          + [T.StructField("counts", T.ArrayType(T.LongType()), False)])
     return base.mapInArrow(_histogram_kernel(kind), schema).withColumnRenamed("counts", out)
 
 
-def byte_histogram(samples: DataFrame, key: str = "sample_id") -> DataFrame:
+def byte_histogram(samples: DataFrame, key: str = "sample_id", keep: Sequence[str] = ()) -> DataFrame:
     """Count of each byte value 0-255; empty content gives 256 zeros.
 
     A map over files with no shuffle: each file's bytes are counted with NumPy.
+    ``keep`` columns are passed through, so callers need no join back to the files.
     """
-    return _per_file_counts(samples, key, "bytes", "histogram")
+    return _per_file_counts(samples, key, "bytes", "histogram", keep)
 
 
 def byte_entropy_histogram(samples: DataFrame, key: str = "sample_id") -> DataFrame:

@@ -58,8 +58,7 @@ def byte_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = (binaries(spark, data_dir)
                 .where(F.col("label").isin(0, 1) & (F.octet_length("content") > 0))
                 .select("sample_id", "label", "content"))
-    hist = content.byte_histogram(labelled.select("sample_id", "content"))
-    return content.byte_frequency_profile(hist.join(labelled.select("sample_id", "label"), "sample_id"))
+    return content.byte_frequency_profile(content.byte_histogram(labelled, keep=("label",)))
 
 
 def nest_sections(spark: SparkSession, data_dir: str) -> DataFrame:
