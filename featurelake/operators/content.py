@@ -92,6 +92,47 @@ def _histogram_kernel(kind: str):
     return run
 
 
+def _all_counts_kernel(batches):
+    """Byte histogram, entropy histogram and string statistics of every file in one pass."""
+    byte_kernel = _histogram_kernel("bytes")
+    entropy_kernel = _histogram_kernel("entropy")
+    for batch in batches:
+        kept = [n for n in batch.schema.names if n != "content"]
+        only = pa.RecordBatch.from_arrays([batch.column(kept[0]), batch.column("content")],
+                                          names=[kept[0], "content"])
+        hist = next(byte_kernel([only])).column("counts")
+        ent = next(entropy_kernel([only])).column("counts")
+        strs = next(_strings_kernel([only]))
+        cols = [batch.column(n) for n in kept] + [hist, ent] + [strs.column(i) for i in range(1, 6)]
+        names = kept + ["histogram", "byteentropy", "numstrings", "avlength", "printables",
+                        "printabledist", "entropy"]
+        yield pa.RecordBatch.from_arrays(cols, names=names)
+
+
+def byte_features(samples: DataFrame, key: str = "sample_id", keep: Sequence[str] = ()) -> DataFrame:
+    """Every byte-level feature of each file in one pass over its content.
+
+    ``key``, ``keep``, ``sha256``, ``size``, the marker counts, ``histogram``,
+    ``byteentropy`` and the string statistics, one row per file.  Digest and markers
+    are JVM expressions in the same projection; the counts are one NumPy step.
+    Nothing is joined, so the content is read once and never shuffled.
+    """
+    text = latin1()
+    base = samples.select(
+        key, *keep, F.sha2(F.col("content"), 256).alias("sha256"),
+        F.octet_length("content").cast("long").alias("size"),
+        *(F.regexp_count(text, F.lit(p)).cast("long").alias(name) for name, p in MARKERS.items()),
+        "content")
+    passed = [f for f in base.schema.fields if f.name != "content"]
+    counts = T.ArrayType(T.LongType())
+    schema = T.StructType(passed + [
+        T.StructField("histogram", counts, False), T.StructField("byteentropy", counts, False),
+        T.StructField("numstrings", T.LongType(), False), T.StructField("avlength", T.DoubleType(), False),
+        T.StructField("printables", T.LongType(), False), T.StructField("printabledist", counts, False),
+        T.StructField("entropy", T.DoubleType(), False)])
+    return base.mapInArrow(_all_counts_kernel, schema)
+
+
 def _per_file_counts(samples: DataFrame, key: str, kind: str, out: str, keep: Sequence[str] = ()) -> DataFrame:
     base = samples.select(key, *keep, "content")
     schema = T.StructType([base.schema[c] for c in (key, *keep)]

@@ -96,18 +96,11 @@ def build_records(samples: DataFrame, sections: DataFrame, entries: DataFrame,
     parser rows.  A file without parser rows gets the unparsed defaults: empty
     lists and strings, zero header fields, entry ``""`` and its real size.
     """
-    files = samples.select(key, "content", "label")
-    digest = content.content_digest(files)
-    hist = content.byte_histogram(files, key)
-    ent = content.byte_entropy_histogram(files, key)
-    strs = content.string_stats(files, key)
-    marks = content.marker_counts(files, key)
+    files = content.byte_features(samples, key, keep=("label",))
     sec = nesting.nest_sections(sections, entries, key)
     imp = nesting.nest_imports(imports, key)
     exp = nesting.nest_exports(exports, key)
-    joined = (digest.join(files.select(key, "label"), key).join(hist, key).join(ent, key)
-              .join(strs, key).join(marks, key)
-              .join(sec, key, "left").join(imp, key, "left").join(exp, key, "left"))
+    joined = files.join(sec, key, "left").join(imp, key, "left").join(exp, key, "left")
     zero = F.lit(0).cast("long")
     strings = F.struct(
         F.col("numstrings").alias("numstrings"), F.col("avlength").alias("avlength"),
