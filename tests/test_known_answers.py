@@ -29,6 +29,17 @@ def test_byte_histogram(files):
     assert h[9][0] == 4 and sum(h[9]) == 4
 
 
+def test_byte_features_one_pass(files):
+    """The one-pass features equal the separate operators file by file."""
+    both = {r.sample_id: r for r in content.byte_features(files).collect()}
+    parts = [content.content_digest(files), content.byte_histogram(files), content.byte_entropy_histogram(files),
+             content.string_stats(files), content.marker_counts(files)]
+    for part in parts:
+        for r in part.collect():
+            for name, value in r.asDict().items():
+                assert both[r.sample_id][name] == value, (r.sample_id, name)
+
+
 def test_entropy_windows(files):
     e = by_id(content.byte_entropy_histogram(files), "byteentropy")
     assert e[1] == [0] * 256
