@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm import language, lines, mixing, packing, simhash
+from featurelake.llm import embeddings, language, licenses, lines, mixing, packing, secrets, sharding, simhash
 from featurelake.session import read_table
 
 
@@ -35,3 +35,25 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, by a network trained on three quarters of the labelled ones."""
     return language.identified(read_table(spark, data_dir, "documents"))
+
+
+def find_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with one label and a cosine of 0.93 or more."""
+    return embeddings.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document; sources count as owners and documents as their repositories."""
+    return secrets.found_secrets(read_table(spark, data_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents in 24 shards of near equal bytes, equal texts together."""
+    return sharding.balanced_shards(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.found_licenses(read_table(spark, data_dir, "documents"))
