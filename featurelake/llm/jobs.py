@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm import embeddings, language, licenses, lines, mixing, packing, secrets, sharding, simhash
+from featurelake.llm import embeddings, language, licenses, lines, mixing, packing, search, secrets, sharding, simhash
 from featurelake.session import read_table
 
 
@@ -57,3 +57,9 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.found_licenses(read_table(spark, data_dir, "documents"))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match best by BM25 for every twentieth document."""
+    docs = read_table(spark, data_dir, "documents")
+    return search.best_matches(docs, docs.where("doc_id % 20 = 0"))
