@@ -75,14 +75,16 @@ def mix_blocks(sized: DataFrame, targets: DataFrame, seed: int = 7) -> DataFrame
     runs = (targets.where("slots > 0")
             .withColumn("shards", F.ceil(F.sum("slots").over(Window.partitionBy(F.lit(0))) / SHARD_BLOCKS))
             .withColumn("run", F.explode(F.expr(f"sequence(0, (slots - 1) div {SLOT_RUN})")))
-            .select("number", "blocks", "slots", "shards", "run").repartition("number", "run"))
+            .select("number", "blocks", "slots", "shards", "run")
+            .repartition(int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number", "run"))
     slots = (runs.withColumn("slot", F.explode(F.expr(
         f"sequence(run * {SLOT_RUN}, least(slots, (run + 1) * {SLOT_RUN}) - 1)")))
         .withColumn("pass", F.expr("slot div blocks"))
         .withColumn("shard", F.expr(f"pmod(xxhash64({seed}, number, slot), shards)"))
         .withColumn("block", F.expr(_permuted("slot % blocks", "blocks", f"{seed}, number, pass")))
         .select("number", "pass", "shard", "block"))
-    return pieces.join(slots, ["number", "block"])
+    # Without the hint Spark takes the slots for as few as the sources they are made from.
+    return pieces.join(slots.hint("merge"), ["number", "block"])
 
 
 def _permuted(position: str, n: str, key: str) -> str:

@@ -22,7 +22,9 @@ from featurelake.llm.tables import running, stored
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+END_WORD = b"\x01"
+MARKS = b"!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN = "length long, first_rank long, next_rank long, sequence long, copies long, at long"
 
@@ -30,28 +32,49 @@ _encoders: dict[str, tuple] = {}
 
 
 def _encoder(path: str):
-    """A function from text to token ids.
+    """A function from text to token ids, which looks up words after their first use in a worker.
 
-    The tokenizer treats words between blanks independently, so a word's ids are looked up
-    after its first use in a worker.  The table of words starts anew when it is full.
+    The tokenizer treats words between blanks independently and ignores case.  It also treats
+    the marks after a letter or digit apart, so most new words need only their stem encoded.
+    Both tables start anew when they are full.
     """
     if path not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        _encoders[path] = tokenizer, {}
-    tokenizer, known = _encoders[path]
+        _encoders[path] = tokenizer, {}, {}
+    tokenizer, known, parts = _encoders[path]
+    end_word = tokenizer.encode(END_WORD.decode(), add_special_tokens=False).ids[0]
+
+    def learn(words: list[bytes]) -> None:
+        split = {}
+        for word in words:
+            stem = word.rstrip(MARKS)
+            split[word] = (stem, word[len(stem):]) if len(stem) < len(word) and stem[-1:].isalnum() else (word,)
+        new = [p for p in {p for pair in split.values() for p in pair} if p not in parts]
+        # One call for all: a control character ends each word, and its id tells them apart.
+        for group in ([p for p in new if END_WORD not in p], *([p] for p in new if END_WORD in p)):
+            text = b" ".join(p + b" " + END_WORD for p in group).decode("utf-8")
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(ids == end_word)[-1:] if len(group) == 1 else np.flatnonzero(ids == end_word)
+            raw, start = ids.tobytes(), 0
+            for part, end in zip(group, (4 * ends).tolist()):
+                parts[part] = raw[start:end]
+                start = end + 4
+        known.update((word, b"".join(parts[p] for p in pair)) for word, pair in split.items())
 
     def encode(text: str) -> np.ndarray:
-        words = text.encode("utf-8", "surrogatepass").split()
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        raw = text.encode("utf-8", "replace")
+        if b"\xcc" not in raw and b"\xcd" not in raw:  # no accents apart from their letters, which case may affect
+            raw = raw.lower()
+        words = raw.split()
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        if len(parts) > CACHED_WORDS:
+            parts.clear()
+        if new := [w for w in set(words) if w not in known]:
+            learn(new)
         return np.frombuffer(b"".join([*map(known.__getitem__, words), END_ID.to_bytes(4, "little")]), "<u4")
 
     return encode
