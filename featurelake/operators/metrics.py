@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelake.operators.tables import exact_rank
+
 THRESHOLD = 0.5
 CLIP = 1e-15
 SCORE_BUCKETS = 1024
@@ -194,3 +196,36 @@ def best_epoch(history: DataFrame, metric: str = "test_accuracy", delta: float =
         run, "model", F.col("_s.best").alias("best_epoch"), F.col("_s.best_acc").alias("best_accuracy"),
         F.coalesce(F.col("_s.stop"), F.element_at("_h", -1)["e"]).alias("stop_epoch"),
         F.col("n_epochs").cast("int"))
+
+
+def operating_thresholds(scored: DataFrame, benign_per_alarm: int = 200) -> DataFrame:
+    """Per run the lowest threshold at which at most one in ``benign_per_alarm`` benign records raises an alarm.
+
+    A record raises an alarm above the threshold.  With k alarms allowed, the threshold is
+    the benign probability of rank k from the top.  Runs without one of the classes have none.
+    """
+    sizes = scored.groupBy("run_id").agg(F.count_if(F.col("label") == 0).alias("n_benign"),
+                                         F.count_if(F.col("label") == 1).alias("n_malicious"))
+    # Buckets follow the probability, so a run of any size is ranked by many tasks.
+    ranked = exact_rank(scored.where("label = 0").select("run_id", "sha256", "probability"), ["run_id"],
+                        [F.desc("probability"), F.col("sha256")], F.floor((1 - F.col("probability")) * 4096))
+    cuts = (ranked.join(sizes.where("n_malicious > 0"), "run_id")
+            .where(F.col("rank0") == F.floor(F.col("n_benign") / benign_per_alarm))
+            .select("run_id", F.col("probability").alias("threshold")))
+    alarms = (scored.join(cuts, "run_id").where(F.col("probability") > F.col("threshold")).groupBy("run_id")
+              .agg(F.count_if(F.col("label") == 0).alias("fp"), F.count_if(F.col("label") == 1).alias("tp")))
+    fp, tp = (F.when(F.col("threshold").isNotNull(), F.coalesce(c, F.lit(0))) for c in ("fp", "tp"))
+    return (sizes.join(cuts, "run_id", "left").join(alarms, "run_id", "left")
+            .select("run_id", "n_benign", "n_malicious", "threshold", fp.alias("fp"), tp.alias("tp"),
+                    F.try_divide(fp.cast("double"), F.col("n_benign")).alias("fpr"),
+                    F.try_divide(tp.cast("double"), F.col("n_malicious")).alias("recall")))
+
+
+def family_recall(scored: DataFrame, families: DataFrame) -> DataFrame:
+    """Detected share of every malware family per run, the worst ranked 1; names that differ by case are one family."""
+    found = (scored.where("label = 1").join(families, "sha256")
+             .groupBy("run_id", F.lower("avclass").alias("family"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1).alias("detected"))
+             .withColumn("recall", F.col("detected") / F.col("n")))
+    worst = Window.partitionBy("run_id").orderBy("recall", F.desc("n"), "family")
+    return found.withColumn("rank", F.row_number().over(worst))

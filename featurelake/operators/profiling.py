@@ -263,20 +263,22 @@ def class_histograms(vectors: DataFrame, spark: SparkSession, groups: int = 6, b
     st = with_catalog(column_stats(vectors), spark, version)
     first = (st.where((F.col("group_order") < groups) & (F.col("min") < F.col("max")))
              .groupBy("grp").agg(F.min("global_idx").alias("global_idx")))
-    # At most ``groups`` rows: the chosen column and its range per group.
-    bounds = first.join(st.select("global_idx", "min", "max"), "global_idx").collect()
+    labelled = vectors.where(F.col("label").isin(0, 1))
+    # At most ``groups`` rows: the chosen column and its range over the labelled rows.
+    ranges = with_catalog(column_stats(labelled), spark, version).select("global_idx", "min", "max")
+    bounds = first.join(ranges, "global_idx").where(F.col("min").isNotNull()).collect()
     if not bounds:
         return vectors.sparkSession.createDataFrame(
             [], "grp string, global_idx int, label int, bin int, n bigint")
     picks = F.array(*(F.struct(F.lit(b["grp"]).alias("grp"), F.lit(b["global_idx"]).alias("global_idx"),
                                F.lit(float(b["min"])).alias("lo"), F.lit(float(b["max"])).alias("hi"))
                       for b in bounds))
-    labelled = vectors.where(F.col("label").isin(0, 1))
     picked = labelled.select("label", "features", F.explode(picks).alias("p")).select(
         "p.grp", "p.global_idx", "label", "p.lo", "p.hi",
         F.get(F.col("features"), F.col("p.global_idx")).cast("double").alias("x"))
     b = F.least(F.lit(bins - 1),
-                F.floor(F.lit(float(bins)) * (F.col("x") - F.col("lo")) / (F.col("hi") - F.col("lo"))))
+                F.floor(F.lit(float(bins)) * (F.col("x") - F.col("lo"))
+                        / F.nullif(F.col("hi") - F.col("lo"), F.lit(0.0))))
     return (picked.where(F.col("x").isNotNull() & ~F.isnan("x"))
             .groupBy("grp", F.col("global_idx").cast("int").alias("global_idx"),
                      F.col("label").cast("int").alias("label"), b.cast("int").alias("bin"))

@@ -147,11 +147,12 @@ def fill_missing(col: str, value: float = 0.0) -> Column:
 
 
 def balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
-    """Add ``weight = n / (classes * n_class)`` so each class carries the same total weight."""
+    """Add ``weight = n / (2 * n_class)``, so that each of the two classes carries half of the rows' weight.
+
+    If one class is absent, the rows of the other still carry half.
+    """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    every = Window.partitionBy()
-    info = (counts.withColumn("_n", F.sum("_nc").over(every))
-            .withColumn("_k", F.count(F.lit(1)).over(every)))
+    info = counts.withColumn("_n", F.sum("_nc").over(Window.partitionBy()))
     return (df.join(info, label)
-            .withColumn("weight", F.col("_n") / (F.col("_k") * F.col("_nc")))
-            .drop("_nc", "_n", "_k"))
+            .withColumn("weight", F.col("_n") / (2 * F.col("_nc")))
+            .drop("_nc", "_n"))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featurelake import layout
 from featurelake.functions.hashing import densify, shift_tokens_sql, tokens_sql
@@ -217,14 +218,24 @@ def group_columns(df: DataFrame, chosen: Sequence[FeatureGroup], keep: Sequence[
     return out.select(*(F.col(c) for c in keep), *assembled)
 
 
-def group_valid(record_col: str, group: str) -> Column:
-    """True when a record's raw group value is present and has the declared shape."""
+def _present(value: Column, kind: T.DataType) -> Column:
+    """True when a value and, in a structure, all its fields are there."""
+    ok = value.isNotNull()
+    if isinstance(kind, T.StructType):
+        for f in kind.fields:
+            ok = ok & _present(value.getField(f.name), f.dataType)
+    return ok
+
+
+def group_valid(records: DataFrame, record_col: str, group: str) -> Column:
+    """True when a record's raw group value has all its fields and the declared shape; never null."""
     c = F.col(record_col)
+    ok = _present(c, records.schema[record_col].dataType)
     if group in ("histogram", "byteentropy"):
-        return c.isNotNull() & (F.size(c) == 256)
+        ok = ok & (F.size(c) == 256)
     if group == "strings":
-        return c.isNotNull() & (F.size(c.getField("printabledist")) == 96)
-    return c.isNotNull()
+        ok = ok & (F.size(c.getField("printabledist")) == 96)
+    return F.coalesce(ok, F.lit(False))
 
 
 def vectorize(records: DataFrame, version: int = 2, groups: Sequence[str] | None = None,
@@ -244,7 +255,7 @@ def vectorize(records: DataFrame, version: int = 2, groups: Sequence[str] | None
     width = sum(g.width for g in chosen)
     valid = F.lit(True)
     for g in chosen:
-        valid = valid & group_valid(g.column, g.name)
+        valid = valid & group_valid(records, g.column, g.name)
     keep = [c for c in keep if c in records.columns]
     with_valid = records.withColumn("valid", valid)
     out = group_columns(with_valid, chosen, [*keep, "valid"])

@@ -61,8 +61,8 @@ FROM m GROUP BY appeared
 BALANCED_WEIGHTS_SQL = """
 WITH m AS (SELECT sha256, any_value(label) AS label FROM pe_records GROUP BY sha256 HAVING label IN (0, 1)),
 c AS (SELECT label, count(*) AS nc FROM m GROUP BY label),
-t AS (SELECT sum(nc) AS n, count(*) AS k FROM c)
-SELECT m.sha256, m.label::INT AS label, t.n / (t.k * c.nc) AS weight FROM m JOIN c USING (label), t
+t AS (SELECT sum(nc) AS n FROM c)
+SELECT m.sha256, m.label::INT AS label, t.n / (2 * c.nc) AS weight FROM m JOIN c USING (label), t
 """
 
 LOW_VARIANCE_LEVEL = 0.01

@@ -35,6 +35,11 @@ def parse_record_files(spark: SparkSession, shards_root: str, glob: str | None =
     return _line_status(spark, sources.read_record_lines(spark, shards_root, glob), "parse_record_files")
 
 
+def shard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of every shard are records, blank or malformed."""
+    return sources.shard_counts(sources.parse_lines(record_lines(spark, data_dir)))
+
+
 def _line_status(spark: SparkSession, lines: DataFrame, job: str) -> DataFrame:
     parsed = sources.parse_lines(lines).cache()
     store = stores.table_store(new_work_dir(spark, job))

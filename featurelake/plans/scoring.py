@@ -204,13 +204,36 @@ def model_rule_hits(spark: SparkSession, data_dir: str, run: str | None = None)
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-system observations that pass the 600 s cooldown per host and executable."""
-    cand = (events(spark, data_dir).where(~detection.is_system())
-            .withColumn("exe_key", detection.exe_key())
+    cand = (user_events(spark, data_dir).withColumn("exe_key", detection.exe_key())
             .select("event_id", "host", "exe_key", "ts"))
     return detection.alert_cooldown(cand)
 
 
+def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations outside the operating system.  Copies are equal, so system rows go before copies are dropped."""
+    return detection.distinct_events(read_table(spark, data_dir, "proc_snapshots").where(~detection.is_system()))
+
+
 def detect_alerts(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Rule alerts on non-system processes sharing one cooldown per host and executable."""
-    cand = detection.rule_candidates(events(spark, data_dir), verdicts(spark, data_dir, run))
+    cand = detection.rule_candidates(user_events(spark, data_dir), verdicts(spark, data_dir, run))
     return detection.alert_cooldown(cand).select(*detection.alert_columns())
+
+
+def executable_inventory(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """How far every executable has spread over the fleet, since when, and the model's verdict if there is one."""
+    seen = (user_events(spark, data_dir).where("sha256 <> ''").groupBy(F.lower("sha256").alias("sha256"), "host")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+            .groupBy("sha256").agg(F.sum("n").alias("n_observations"), F.count(F.lit(1)).alias("n_hosts"),
+                                   F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")))
+    return seen.join(verdicts(spark, data_dir, run), "sha256", "left")
+
+
+def operating_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarm threshold per run that detects most while at most 0.5 percent of benign records raise an alarm."""
+    return metrics.operating_thresholds(scored(spark, data_dir))
+
+
+def family_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which malware families each run misses, worst first."""
+    return metrics.family_recall(scored(spark, data_dir), records(spark, data_dir).select("sha256", "avclass"))

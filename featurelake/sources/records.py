@@ -12,19 +12,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurelake import schema
-from featurelake.session import ensure_checkpoint_dir
+from featurelake.session import new_work_dir
 
 CORRUPT = "_corrupt"
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-STRING_FIELDS = ("sha256", "appeared", "avclass")
 COUNT_FIELDS = ("histogram", "byteentropy")
 
 
-def _json_type(path: str | None = None) -> Column:
-    """The JSON type of the whole line (``path`` None) or of one top-level field."""
-    if path is None:
-        return F.expr("schema_of_variant(try_parse_json(line))")
-    return F.expr(f"schema_of_variant(variant_get(try_parse_json(line), '$.{path}'))")
+def _texts(kind: T.DataType) -> T.DataType | None:
+    """``kind`` with its text fields as variants and without the others; None if it has no text."""
+    if isinstance(kind, T.StringType):
+        return T.VariantType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(inner) if (inner := _texts(kind.elementType)) else None
+    if isinstance(kind, T.MapType):
+        return T.MapType(T.StringType(), inner) if (inner := _texts(kind.valueType)) else None
+    if isinstance(kind, T.StructType):
+        fields = [T.StructField(f.name, inner) for f in kind.fields if (inner := _texts(f.dataType))]
+        return T.StructType(fields) if fields else None
+    return None
+
+
+def _all_text(value: Column, kind: T.DataType) -> Column:
+    """True if every variant in ``value`` is a JSON string or null; absent parts pass."""
+    if isinstance(kind, T.VariantType):
+        return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+    if isinstance(kind, T.StructType):
+        ok = F.lit(True)
+        for f in kind.fields:
+            ok = ok & _all_text(value.getField(f.name), f.dataType)
+        return ok
+    inner = kind.valueType if isinstance(kind, T.MapType) else kind.elementType
+    values = F.map_values(value) if isinstance(kind, T.MapType) else value
+    return F.coalesce(F.forall(values, lambda x: _all_text(x, inner)), F.lit(True))
 
 
 def parse_lines(lines: DataFrame, record_schema: T.StructType = schema.RAW_RECORD) -> DataFrame:
@@ -36,18 +56,17 @@ def parse_lines(lines: DataFrame, record_schema: T.StructType = schema.RAW_RECOR
     """
     with_corrupt = T.StructType(record_schema.fields + [T.StructField(CORRUPT, T.StringType())])
     parsed = lines.withColumn("record", F.from_json("line", with_corrupt, PARSE_OPTIONS))
-    blank = F.trim(F.col("line"), F.lit(" \t\r\n\f\u000b")) == ""
+    blank = F.col("line").rlike(r"(?U)\A\s*\z")
     # Wrapped in brackets, one JSON value with nothing after it is an array of one element.
     whole = F.when(F.expr("json_array_length(concat('[', line, ']'))") == 1, F.expr("try_parse_json(line)"))
-    is_object = F.coalesce(_json_type().startswith("OBJECT"), F.lit(False))
-    string_ok = F.lit(True)
-    for f in STRING_FIELDS:
-        t = _json_type(f)
-        string_ok = string_ok & (t.isNull() | t.isin("STRING", "VOID"))
+    is_object = F.expr("coalesce(schema_of_variant(try_parse_json(line)) like 'OBJECT%', false)")
+    texts = _texts(record_schema)
+    found = F.expr(f"try_variant_get(try_parse_json(line), '$', '{texts.simpleString()}')")
+    string_ok = F.coalesce(_all_text(found, texts), F.lit(True))
     counts_ok = F.lit(True)
     for f in COUNT_FIELDS:
         c = F.col(f"record.{f}")
-        counts_ok = counts_ok & (c.isNull() | (F.size(c) == 256))
+        counts_ok = counts_ok & (c.isNull() | ((F.size(c) == 256) & F.forall(c, lambda n: n.isNotNull())))
     sha = F.col("record.sha256")
     reason = (F.when(blank, F.lit("blank"))
               .when(whole.isNull(), F.lit("not valid JSON"))
@@ -68,7 +87,7 @@ def rejects(parsed: DataFrame) -> DataFrame:
 def shard_counts(parsed: DataFrame) -> DataFrame:
     """Lines per shard by status."""
     return (parsed.groupBy("shard").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("status") == "ok").alias("n_records"),
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("status") == "ok").alias("n_ok"),
         F.count_if(F.col("status") == "blank").alias("n_blank"),
         F.count_if(F.col("status") == "malformed").alias("n_malformed")))
 
@@ -89,10 +108,6 @@ def accepted_records(parsed: DataFrame, test_prefix: str = "raw/test/") -> DataF
     return first.select(*(F.col(f"_first.r.{f}").alias(f) for f in fields), subset.alias("subset"))
 
 
-# Above this many file splits the split table is joined by shuffle instead of broadcast.
-BROADCAST_SPLITS = 100_000
-
-
 def read_record_lines(spark: SparkSession, root: str, glob: str | None = "*.jsonl") -> DataFrame:
     """Every line of the JSON-lines shards under ``root`` as ``(shard, line_no, line)``.
 
@@ -100,9 +115,10 @@ def read_record_lines(spark: SparkSession, root: str, glob: str | None = "*.json
     within that file, exact even when a large file is read in several splits.
     Each line gets an increasing row id in the scan itself.  The lines of one split
     are consecutive rows of one task, so a line's number is its distance from the
-    first row of its split plus the lines of the file's earlier splits.  Those
-    offsets come from a table with one row per split, which is broadcast when
-    it is small enough and joined by shuffle otherwise.  Fails when no file matches.
+    first row of its split plus the lines of the file's earlier splits.  The scanned
+    lines are written once, and both the splits' sizes and the lines are read from
+    that copy, so it doesn't matter how later scans would cut the files.  Fails when
+    no file matches.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
@@ -111,14 +127,13 @@ def read_record_lines(spark: SparkSession, root: str, glob: str | None = "*.json
     rows = text.select(F.col("_metadata.file_path").alias("_file"),
                        F.col("_metadata.file_block_start").alias("_split"),
                        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    copy = new_work_dir(spark, "record_lines")
+    rows.write.parquet(copy)
+    rows = spark.read.schema(rows.schema).parquet(copy)
     splits = rows.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    ensure_checkpoint_dir(spark)
-    splits = splits.select("_file", "_split", "_first", "_before").checkpoint()
-    if splits.count() <= BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
-    numbered = rows.join(splits, ["_file", "_split"])
+    numbered = rows.join(splits.drop("_n"), ["_file", "_split"])
     prefix = root.split("://", 1)[-1].split(":", 1)[-1].rstrip("/")
     # File paths arrive URI-encoded, where a literal "+" stays "+" but would decode to a space.
     decoded = F.url_decode(F.regexp_replace("_file", r"\+", "%2B"))
