@@ -172,7 +172,7 @@ def best_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
                                                  ["query", "query_id", "doc_id", "score"])
 
-    best = (filled.unionByName(sent).repartition(shards, "shard").sortWithinPartitions("shard", F.asc_nulls_first("query"))
+    best = (filled.unionByName(sent).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", F.asc_nulls_first("query"))
             .mapInArrow(search, "query long, query_id long, doc_id long, score double"))
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
     return stored(best, "shard_matches").withColumn("rank", place).where(F.col("rank") <= k).drop("query")

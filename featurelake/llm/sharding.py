@@ -33,7 +33,8 @@ def _linked_groups(sized: DataFrame, shards: int, most: int) -> DataFrame:
 
     A group larger than ``most`` bytes is cut into parts along its running size.
     """
-    copied = (sized.groupBy("text_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("text_hash"))
+    copied = stored(sized.groupBy("text_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("text_hash"),
+                    "repeated_texts")
     linked = stored(sized.select("row", "doc_id", "size", "text_hash").join(copied, "text_hash"), "linked_documents")
     return stored(running(linked, ["text_hash"], F.col("size"), ["doc_id", "row"]).select(
         "row", "size", F.xxhash64("text_hash", F.floor(F.col("before") / most)).alias("group"),
