@@ -35,9 +35,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return mixing.mixed_documents(docs)
 
 
-def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Training sequences of 2,048 tokens with the ids of the documents in them."""
-    return packing.packed_sequences(docs, os.environ["TOKENIZER_DIR"])
+def packed_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents' tokens, and where each piece stands in training sequences of 2,048 tokens."""
+    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], with_ids=True)
 
 
 STAGES = [
@@ -45,7 +45,7 @@ STAGES = [
     ("line deduplication", unique_lines),
     ("near-duplicate removal", one_of_near_copies),
     ("source mixing", mixed_sources),
-    ("sequence packing", packed_sequences),
+    ("sequence packing", packed_tokens),
 ]
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelake.llm.tables import SPACE, WORD, running, stored
+from featurelake.llm.tables import SPACE, WORD, held, running, stored
 
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 8192
@@ -21,11 +21,11 @@ PERMUTATION_ROUNDS = 12
 
 
 def with_sizes(docs: DataFrame) -> DataFrame:
-    """``doc`` (the row), ``source`` and ``size`` (its words; a null text has none) and a row number, stored."""
-    return stored(docs.select(
+    """``doc`` (the row), ``source`` and ``size`` (its words; a null text has none) and a row number."""
+    return docs.select(
         F.struct("*").alias("doc"), F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.monotonically_increasing_id().alias("row")), "mix_sizes")
+        F.monotonically_increasing_id().alias("row"))
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
@@ -102,7 +102,7 @@ def mixed_sizes(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     Every row counts as a document of its own, also if its id is null or repeated.  Null and
     empty texts have size 0 and none taken.  An empty table gives no rows.
     """
-    sized = with_sizes(docs.select("doc_id", "source", "text")).select("row", "doc.doc_id", "source", "size")
+    sized = stored(with_sizes(docs).select("row", "doc.doc_id", "source", "size"), "mix_sizes")
     targets = stored(source_targets(sized, weights, share, repeats), "mix_targets")
     taken = mix_blocks(sized, targets).groupBy("row").agg(F.sum("words").alias("taken"))
     of_source = targets.select(F.col("source").alias("_source"), "source_size", "target")
@@ -118,7 +118,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share
     A document taken whole keeps its text to the byte, once for each pass; otherwise ``text``
     is the run's words with the white space between them.  Documents without words go.
     """
-    sized = with_sizes(docs)
+    sized = held(with_sizes(docs))
     targets = stored(source_targets(sized, weights, share, repeats), "mix_targets")
     along = Window.partitionBy("row", "pass").orderBy("start")
     breaks = F.when(F.lag(F.col("start") + F.col("words")).over(along) == F.col("start"), 0).otherwise(1)

@@ -22,7 +22,8 @@ from featurelake.llm.tables import running, stored
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 0
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
+ROWS_AT_ONCE = 2000
 END_WORD = b"\x01"
 MARKS = b"!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -93,16 +94,23 @@ def tokenized_pieces(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(path)
         names = [c.split()[0] for c in schema.split(", ")]
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+
+        def made(rows: list[tuple]) -> pa.RecordBatch:
+            columns = list(zip(*rows)) or [[] for _ in names]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+        rows = []
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
                 ids = encode(text.as_py() or "")
                 for piece, start in enumerate(range(0, len(ids), length)):
                     part = ids[start:start + length]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part), part.astype("i4"))[:len(names)])
-            columns = list(zip(*rows)) or [[] for _ in names]
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                    rows.append((doc_id.as_py(), piece, start, len(part), zlib.crc32(part), part.astype("i4"))[:len(names)])
+                    if len(rows) == ROWS_AT_ONCE:
+                        yield made(rows)
+                        rows = []
+        yield made(rows)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
 
@@ -162,14 +170,17 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
             .select(*pieces.columns, "sequence_id", "offset"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where every piece of every document goes.  Repeated rows and ids are packed each; no rows give none."""
-    return packed(stored(tokenized_pieces(docs, tokenizer_dir, capacity), "token_pieces"), capacity)
+def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS,
+                   with_ids: bool = False) -> DataFrame:
+    """Where every piece of every document goes, and with ``with_ids`` its tokens.
+
+    Repeated rows and ids are packed each; no rows give none.
+    """
+    return packed(stored(tokenized_pieces(docs, tokenizer_dir, capacity, with_ids), "token_pieces"), capacity)
 
 
 def packed_sequences(docs: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """The training sequences: ``sequence_id``, the ``doc_ids`` in it by place, and its token ``ids``."""
-    pieces = stored(tokenized_pieces(docs, tokenizer_dir, capacity, with_ids=True), "token_pieces")
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (packed(pieces, capacity).groupBy("sequence_id").agg(parts.alias("parts"))
+    return (pack_documents(docs, tokenizer_dir, capacity, with_ids=True).groupBy("sequence_id").agg(parts.alias("parts"))
             .select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.flatten("parts.ids").alias("ids")))

@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -70,12 +70,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     the component of its fingerprint, null if no row there has an id; repeated rows return
     as often as they came; no rows give none.
     """
-    prints = stored(docs.select(F.col("doc_id").cast("long"), fingerprint(F.col("text").cast("string"))
-                                .alias("fingerprint")), "fingerprints")
-    return _with_components(prints).select(
+    return _with_components(_fingerprints(docs)).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def _fingerprints(docs: DataFrame) -> DataFrame:
+    return stored(docs.select(F.col("doc_id").cast("long"),
+                              fingerprint(F.col("text").cast("string")).alias("fingerprint")), "fingerprints")
+
+
 def _with_components(prints: DataFrame) -> DataFrame:
     """Add ``component_id``.  Only fingerprints, each once, take part in the search for links."""
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
@@ -88,12 +91,11 @@ def _with_components(prints: DataFrame) -> DataFrame:
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id.
 
-    Of rows that repeat this id one stays.  Rows without an id stay only if no row of their group has one.
+    Of rows that repeat this id one stays.  Rows without an id can't be told apart and all stay.
     """
-    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"),
-                              fingerprint(F.col("text").cast("string")).alias("fingerprint")), "fingerprinted")
-    prints = rows.select(F.col("doc.doc_id").cast("long").alias("doc_id"), "row", "fingerprint")
-    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
-    kept = _with_components(prints).groupBy(F.coalesce("component_id", "fingerprint"), F.col("component_id").isNull()).agg(
-        first.alias("row")).select("row")
-    return rows.join(kept, "row").select("doc.*")
+    kept = _with_components(_fingerprints(docs)).select(F.col("component_id").alias("id")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"))
+    # A join brings rows with one id together, so counting them moves no text again.
+    repeats = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    first = rows.join(kept, "id", "left_semi").withColumn("repeat", repeats).where("repeat = 1")
+    return first.select("doc.*").unionByName(docs.where("doc_id is null"))

@@ -25,6 +25,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def held(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``, for wide tables that only one result needs.
+
+    Spark deletes the files once nothing refers to them, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def running(df: DataFrame, keys: Sequence[str], value: Column, order: Sequence[str],
             name: str = "before", buckets: int = 1024) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before each row within ``keys``.

@@ -190,7 +190,7 @@ OPERATORS = {
     "near copies": (simhash.near_copies, 12), "lines": (lines.without_repeated_chunks, 12), "languages": (language.identified, 12),
     "secrets": (secrets.found_secrets, 12), "shards": (sharding.balanced_shards, 12), "licences": (licenses.found_licenses, 12),
     "search": (lambda d: search.best_matches(d, d).where("rank = 1"), 7),
-    "known languages": (language.with_known_language, 7), "one of near copies": (simhash.without_near_copies, 7),
+    "known languages": (language.with_known_language, 7), "one of near copies": (simhash.without_near_copies, 8),
     "unique lines": (lines.with_unique_lines, None), "mixed documents": (mixing.mixed_documents, None),
 }
 
