@@ -22,30 +22,30 @@ from featurelake.llm.tables import running, stored
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 ROWS_AT_ONCE = 2000
 END_WORD = b"\x01"
 MARKS = b"!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN = "length long, first_rank long, next_rank long, sequence long, copies long, at long"
 
-_encoders: dict[str, tuple] = {}
+_tokenizers: dict = {}
 
 
 def _encoder(path: str):
-    """A function from text to token ids, which looks up words after their first use in a worker.
+    """A function from text to token ids, which looks up words after their first use.
 
     The tokenizer treats words between blanks independently and ignores case.  It also treats
     the marks after a letter or digit apart, so most new words need only their stem encoded.
-    Both tables start anew when they are full.
+    Both tables start anew when they are full, and go with the function.
     """
-    if path not in _encoders:
+    if path not in _tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        _encoders[path] = tokenizer, {}, {}
-    tokenizer, known, parts = _encoders[path]
+        _tokenizers[path] = tokenizer
+    tokenizer, known, parts = _tokenizers[path], {}, {}
     end_word = tokenizer.encode(END_WORD.decode(), add_special_tokens=False).ids[0]
 
     def learn(words: list[bytes]) -> None:
