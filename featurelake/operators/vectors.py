@@ -132,7 +132,7 @@ class FeatureGroup:
     A plain group gives ``vector``, a column expression over the record column.
     A hashed group gives ``tokens`` (SQL for its hashed tokens over
     ``hashed_width`` slots) plus optional ``head`` and ``tail`` arrays placed before
-    and after the hashed block.  New groups can be added with :func:`custom_group`.
+    and after the hashed block.  Users add groups of their own as :class:`CustomGroup`.
     """
     name: str
     width: int
@@ -162,14 +162,28 @@ GROUPS: dict[str, FeatureGroup] = {
 }
 
 
-def custom_group(name: str, width: int, vector: Callable[[str], Column],
-                 source: str | None = None) -> FeatureGroup:
-    """Define an extra plain feature group that :func:`vectorize` can append by name."""
-    if name in GROUPS:
-        raise ValueError(f"feature group {name!r} already exists")
-    group = FeatureGroup(name, width, vector, source)
-    GROUPS[name] = group
-    return group
+@dataclass(frozen=True)
+class CustomGroup:
+    """A feature group of the user's own, which :func:`vectorize` appends to the built-in ones.
+
+    ``raw`` takes the group's raw value from a record, and ``vector`` turns the column that
+    holds it into ``width`` floats.
+    """
+    name: str
+    width: int
+    raw: Callable[[], Column]
+    vector: Callable[[str], Column]
+
+
+def section_entropy() -> CustomGroup:
+    """Lowest, mean and highest entropy of a file's sections; zeros if no entropy is known."""
+    def spread(column: str) -> Column:
+        total = F.aggregate(column, F.lit(0.0), lambda s, x: s + x)
+        values = (F.array_min(column), F.try_divide(total, F.size(column)), F.array_max(column))
+        return F.array(*(F.coalesce(v, F.lit(0.0)).cast("float") for v in values))
+
+    return CustomGroup("section_entropy", 3, lambda: F.filter(
+        F.transform("section.sections", lambda s: s["entropy"].cast("double")), lambda e: e.isNotNull()), spread)
 
 
 def group_names(version: int = 2) -> list[str]:
@@ -240,12 +254,13 @@ def group_valid(records: DataFrame, record_col: str, group: str) -> Column:
 
 def vectorize(records: DataFrame, version: int = 2, groups: Sequence[str] | None = None,
               keep: Sequence[str] = ("sha256", "label", "appeared", "avclass", "subset"),
-              keep_groups: bool = False) -> DataFrame:
+              keep_groups: bool = False, extra: Sequence[CustomGroup] = ()) -> DataFrame:
     """``keep`` columns plus ``valid`` and ``features`` (float32 array), optionally one array per group.
 
     ``groups`` defaults to the layout of ``version``; an explicit list is taken
     literally, in the order given, and unknown names are rejected.  A record whose
     groups cannot all be computed gets an all-zero vector and ``valid = false``.
+    The vectors of ``extra`` groups follow, also for such a record.
     """
     names = list(groups) if groups is not None else group_names(version)
     unknown = [n for n in names if n not in GROUPS]
@@ -257,11 +272,17 @@ def vectorize(records: DataFrame, version: int = 2, groups: Sequence[str] | None
     for g in chosen:
         valid = valid & group_valid(records, g.column, g.name)
     keep = [c for c in keep if c in records.columns]
+    own = {f"_own_{g.name}": g for g in extra}
     with_valid = records.withColumn("valid", valid)
-    out = group_columns(with_valid, chosen, [*keep, "valid"])
+    if own:
+        with_valid = with_valid.withColumns({c: g.raw() for c, g in own.items()})
+        with_valid = with_valid.withColumns({c: g.vector(c) for c, g in own.items()})
+    out = group_columns(with_valid, chosen, [*keep, "valid", *own])
     concat = F.concat(*(F.col(f"_g_{g.name}") for g in chosen))
     zeros = F.array_repeat(F.lit(0.0).cast("float"), width)
     out = out.withColumn("features", F.when(F.col("valid"), concat).otherwise(zeros))
+    if own:
+        out = out.withColumn("features", F.concat("features", *own)).drop(*own)
     if keep_groups:
         return out.withColumnsRenamed({f"_g_{g.name}": f"{g.name}_vec" for g in chosen})
     return out.drop(*(f"_g_{g.name}" for g in chosen))

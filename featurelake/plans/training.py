@@ -8,14 +8,17 @@ written next to it.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake import layout
 from featurelake.operators import cleaning, content, metrics, tables, training, vectors
-from featurelake.plans.corpus import labelled_vectors
+from featurelake.plans.corpus import labelled_vectors, time_folds
+from featurelake.plans.vectors import record_vectors
 from featurelake.session import new_work_dir, read_table
 from featurelake.sources import stores
 
@@ -142,6 +145,75 @@ def train_boosted_staged(spark: SparkSession, data_dir: str, max_trees: int = 50
     return _finish(spark, "train_boosted_staged", selector, prefix, train, test, plan, kept, cols)
 
 
+def whole_vector() -> cleaning.FeatureSelector:
+    """Passes all features on as an ML vector ``x``, with null elements as 0."""
+    width = layout.total_width()
+    return cleaning.FeatureSelector(inputCol="features", outputCol="x", indices=list(range(width)), width=width, asVector=True)
+
+
+def train_corpus_classifier(spark: SparkSession, data_dir: str, n_trees: int = 20, depth: int = 5) -> DataFrame:
+    """Malware probability of every record, by a boosted model fitted on the labelled training subset.
+
+    The model is saved and reloaded before it scores.  Accuracy, precision, recall and F1 on
+    the labelled test subset are written next to it.
+    """
+    out_dir = new_work_dir(spark, "corpus_classifier")
+    store, models = stores.table_store(out_dir), stores.model_store(out_dir)
+    store.write("vectors", record_vectors(spark, data_dir))
+    vecs, selector = store.read(spark, "vectors"), whole_vector()
+    fitted = selector.transform(vecs.where("subset = 'train' and label in (0, 1)")).select(
+        F.col("label").cast("double").alias("label"), "x")
+    model = training.boosted("shallow", n_trees, maxDepth=depth, maxBins=32).fit(fitted)
+    models.save(PipelineModel(stages=[selector, model]), layout.total_width())
+    probability = F.get(vector_to_array("probability"), 1)
+    store.write("scores", models.load(spark)[0].transform(vecs).select(
+        "sha256", "subset", "label", probability.alias("probability"),
+        (probability > metrics.THRESHOLD).cast("int").alias("prediction")))
+    scores = store.read(spark, "scores")
+    store.write("test_metrics", metrics.binary_metrics(scores.where("subset = 'test' and label in (0, 1)"), by="subset"))
+    return scores
+
+
+# Parameters that a search tries by default, in every combination.
+SEARCH_GRID = {"n_trees": (5,), "learning_rate": (0.05,), "max_leaves": (4, 16), "feature_share": (0.5,), "row_share": (0.8,)}
+
+
+def search_boosted_params(spark: SparkSession, data_dir: str, grid: dict[str, tuple] = SEARCH_GRID) -> DataFrame:
+    """Rank parameter sets of boosted trees by how much they detect at very low false-alarm rates.
+
+    Each set is fitted on the earlier records of every time fold and judged on the later ones
+    by partial ROC area.  A fold that lacks a class in either part gives null.  The best set
+    is written for later training.
+    """
+    store = stores.table_store(new_work_dir(spark, "boosted_search"))
+    folds = time_folds(spark, data_dir)
+    rows = whole_vector().transform(labelled_vectors(spark, data_dir)).select("sha256", F.col("label").cast("double").alias("label"), "x")
+    store.write("rows", rows.join(folds, "sha256"))
+    rows = store.read(spark, "rows")
+    sets = list(product(*grid.values()))
+    both = {r["fold"] for r in rows.groupBy("fold").agg(
+        F.count_distinct("role", "label").alias("n")).where("n = 4").collect()}
+    judged = spark.createDataFrame([], "number int, fold int, pauc double")
+    for fold in sorted(both):
+        train, test = (rows.where((F.col("fold") == fold) & (F.col("role") == role)) for role in ("train", "test"))
+        for number, values in enumerate(sets):
+            model = training.boosted_with(**dict(zip(grid, values))).fit(train)
+            name = f"scores_{number}_{fold}"
+            store.write(name, training.scored(model, test).withColumn("number", F.lit(number)))
+            judged = judged.unionByName(metrics.roc_auc(store.read(spark, name), by="number").select(
+                "number", F.lit(fold).alias("fold"), "pauc"))
+    kinds = ", ".join(f"{c} {'int' if isinstance(v[0], int) else 'double'}" for c, v in grid.items())
+    tried = spark.createDataFrame([(k, *values) for k, values in enumerate(sets)], f"number int, {kinds}")
+    of_fold = [F.max(F.when(F.col("fold") == k, F.col("pauc"))).alias(f"pauc_{k}") for k in range(3)]
+    best_first = Window.orderBy(F.desc_nulls_last("mean_pauc"), *grid)
+    ranked = (tried.join(judged.groupBy("number").agg(*of_fold, F.avg("pauc").alias("mean_pauc")), "number", "left")
+              .drop("number").withColumn("rank", F.row_number().over(best_first)))
+    store.write("ranking", ranked)
+    ranked = store.read(spark, "ranking")
+    store.write("best", ranked.where("rank = 1").select(*grid))
+    return ranked
+
+
 BYTE_GROUPS = list(layout.BYTE_GROUPS)
 
 

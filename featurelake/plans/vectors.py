@@ -33,6 +33,12 @@ def vectorize_records(spark: SparkSession, data_dir: str, version: int = 2) -> D
     return record_vectors(spark, data_dir, version).select("sha256", "label", "features")
 
 
+def custom_group_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full vector of every record, followed by a group of the user's own: its sections' entropy."""
+    return vectors.vectorize(records(spark, data_dir), keep=("sha256",),
+                             extra=[vectors.section_entropy()]).select("sha256", "features")
+
+
 def normalized_byte_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte and byte-entropy histograms divided by their totals (NULL elements for empty files)."""
     return records(spark, data_dir).select(
