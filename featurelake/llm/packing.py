@@ -25,6 +25,7 @@ END_ID = 0
 CACHED_WORDS = 400_000
 ROWS_AT_ONCE = 2000
 END_WORD = b"\x01"
+END_WORD_INSIDE = "\u0101".encode()  # how the byte-level vocabulary writes END_WORD
 MARKS = b"!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN = "length long, first_rank long, next_rank long, sequence long, copies long, at long"
@@ -37,27 +38,33 @@ def _encoder(path: str):
 
     The tokenizer treats words between blanks independently and ignores case.  It also treats
     the marks after a letter or digit apart, so most new words need only their stem encoded.
+    Words of small letters a-z are in the vocabulary's own form already and skip all preparation.
     Both tables start anew when they are full, and go with the function.
     """
     if path not in _tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        _tokenizers[path] = tokenizer
-    tokenizer, known, parts = _tokenizers[path], {}, {}
+        letters = Tokenizer(tokenizer.model)
+        letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        _tokenizers[path] = tokenizer, letters
+    (tokenizer, letters), known, parts = _tokenizers[path], {}, {}
     end_word = tokenizer.encode(END_WORD.decode(), add_special_tokens=False).ids[0]
 
-    def learn(words: list[bytes]) -> None:
+    def learn(words: set[bytes]) -> None:
         split = {}
         for word in words:
             stem = word.rstrip(MARKS)
             split[word] = (stem, word[len(stem):]) if len(stem) < len(word) and stem[-1:].isalnum() else (word,)
-        new = [p for p in {p for pair in split.values() for p in pair} if p not in parts]
-        # One call for all: a control character ends each word, and its id tells them apart.
-        for group in ([p for p in new if END_WORD not in p], *([p] for p in new if END_WORD in p)):
-            text = b" ".join(p + b" " + END_WORD for p in group).decode("utf-8")
-            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        new = {p for pair in split.values() for p in pair}.difference(parts)
+        simple = {p for p in new if p.isalpha() and p.islower()}
+        other = new - simple
+        # One call for many: a control character ends each word, and its id tells them apart.
+        for use, mark, group in ((letters, END_WORD_INSIDE, simple), (tokenizer, END_WORD, {p for p in other if END_WORD not in p}),
+                                 *((tokenizer, END_WORD, {p}) for p in other if END_WORD in p)):
+            text = b"".join(p + b" " + mark + b" " for p in group).decode("utf-8")
+            ids = np.array(use.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(ids == end_word)[-1:] if len(group) == 1 else np.flatnonzero(ids == end_word)
             raw, start = ids.tobytes(), 0
             for part, end in zip(group, (4 * ends).tolist()):
@@ -74,7 +81,7 @@ def _encoder(path: str):
             known.clear()
         if len(parts) > CACHED_WORDS:
             parts.clear()
-        if new := [w for w in set(words) if w not in known]:
+        if new := set(words).difference(known):
             learn(new)
         return np.frombuffer(b"".join([*map(known.__getitem__, words), END_ID.to_bytes(4, "little")]), "<u4")
 
