@@ -7,13 +7,13 @@ predicates; the cooldown is keyed by ``(host, lower(exe))``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from featurelake.session import ensure_checkpoint_dir
 
@@ -93,226 +93,98 @@ def exe_key() -> Column:
     return F.lower(F.col("exe"))
 
 
-def cooldown_kernel(seconds: int = COOLDOWN_SECONDS):
-    """A function emitting, from one key's rows sorted by (ts, event_id), those that pass the cooldown.
-
-    It takes the time stamps (microseconds) and the last emitted time (or None)
-    and returns the emitted positions and the new last emitted time.  Each next
-    candidate is found with a binary search, so the Python loop runs once per
-    emitted alert, not once per row.
-    """
-    gap = seconds * 1_000_000
-
-    def emit(ts: np.ndarray, last: int | None):
-        out = []
-        i = 0 if last is None else int(np.searchsorted(ts, last + gap, side="right"))
-        n = len(ts)
-        while i < n:
-            out.append(i)
-            last = int(ts[i])
-            i = int(np.searchsorted(ts, last + gap, side="right"))
-        return out, last
-
-    return emit
-
-
-# Keys with more rows than this take the parallel cooldown instead of a one-task scan.
-HOT_KEY_ROWS = 2_000_000
-
-
 def alert_cooldown(candidates: DataFrame, seconds: int = COOLDOWN_SECONDS,
-                   key_cols: Sequence[str] = ("host", "exe_key"),
-                   hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                   key_cols: Sequence[str] = ("host", "exe_key")) -> DataFrame:
     """Rows that pass a per-key cooldown: emitted if more than ``seconds`` after the last emitted row.
 
-    Most keys are scanned in order in one task each (:func:`scan_cooldown`).
-    Keys holding more than ``hot_key_rows`` rows are found with one partial
-    aggregation and go through :func:`parallel_cooldown`, which spreads a key
-    over many tasks.  The list of hot keys holds at most ``rows / hot_key_rows``
-    entries, so it is broadcast.  Output has the input's columns.
+    Rows are range-partitioned by key, time and ``event_id``, so a key of any size spreads over
+    as many parts as it needs.  Each part is scanned twice.  The first scan finds the last
+    alert that the part leaves behind, for every alert it could inherit.  Following these from
+    part to part gives what each one does inherit, and the second scan emits the alerts.
+    Rows without a time are never emitted.  Output has the input's columns.
     """
-    keys = list(key_cols)
-    # Written once to the shared checkpoint folder: the key count and the cooldown
-    # both read it instead of recomputing the rules and joins that made it.
     ensure_checkpoint_dir(candidates.sparkSession)
-    candidates = candidates.checkpoint()
-    counts = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot_keys = counts.where(F.col("_n") > hot_key_rows).select(*keys)
-    found = hot_keys.collect()
-    if not found:
-        return scan_cooldown(candidates, seconds, keys)
-    hot = candidates.sparkSession.createDataFrame(found, hot_keys.schema)
-    same_key = None
-    for k in keys:
-        cond = candidates[k].eqNullSafe(hot[k])
-        same_key = cond if same_key is None else same_key & cond
-    hot_list = F.broadcast(hot)
-    normal = candidates.join(hot_list, same_key, "left_anti")
-    heavy = candidates.join(hot_list, same_key, "left_semi")
-    return scan_cooldown(normal, seconds, keys).unionByName(parallel_cooldown(heavy, seconds, keys))
-
-
-def _next_candidate(rows: DataFrame, gap_us: int) -> DataFrame:
-    """``(event_id, next_id)``: each row's first later row of its key more than ``gap_us`` after it.
-
-    Every row enters twice, as itself and as a probe at ``ts + gap``; ordered by
-    ``(key, time, kind, event_id)`` a probe's answer is the next row of its key
-    that is not a probe.  The union is range-partitioned on that order, so one
-    key may span many tasks.  Each task streams its batches in order, fills each
-    batch's probes backwards, and carries the probes of the current key that are
-    still unanswered into the next batch.  Probes of a task's last key that find
-    nothing in the task are answered from a table with one row per task (its
-    first key, that key's first row, its last key).
+    gap, order, columns = seconds * 1_000_000, ["_key", "_us", "event_id"], candidates.columns
+    # Both scans must see the same parts, so these are written once.
+    parts = (candidates.where(F.col("ts").isNotNull())
+             .withColumn("_key", F.to_json(F.struct(*key_cols))).withColumn("_us", F.unix_micros("ts"))
+             .repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+             .withColumn("_part", F.spark_partition_id()))
+    inherited = _inherited_alerts(parts.select("_key", "_us", "_part"), gap)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = last = None
+        first = True
+        for batch in batches:
+            times, kept = batch.column("_us").to_numpy(), []
+            for start, end in _key_runs(batch):
+                if first:
+                    key, last, first = batch.column("_key")[start].as_py(), inherited.get(batch.column("_part")[0].as_py()), False
+                elif start or batch.column("_key")[0].as_py() != key:
+                    key, last = batch.column("_key")[start].as_py(), None
+                own = times[start:end]
+                at = 0 if last is None else int(np.searchsorted(own, last + gap, side="right"))
+                while at < len(own):
+                    kept.append(start + at)
+                    last = int(own[at])
+                    at = int(np.searchsorted(own, last + gap, side="right"))
+            yield batch.take(pa.array(kept, pa.int64())).select(columns)
+
+    return parts.mapInArrow(emit, candidates.schema)
+
+
+def _key_runs(batch: pa.RecordBatch) -> list[tuple[int, int]]:
+    """Where each key's rows start and end in a sorted batch."""
+    codes = batch.column("_key").dictionary_encode().indices.to_numpy()
+    starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]][:len(codes)]).tolist()
+    return list(zip(starts, [*starts[1:], len(codes)]))
+
+
+def _inherited_alerts(parts: DataFrame, gap: int) -> dict[int, int]:
+    """For every part that goes on with the key of the part before: the time of that key's last alert so far.
+
+    One row per part reaches this function, one at a time.  It lists the last alert left
+    behind for each row at which the part's alerts could begin, which is any in the first ``gap``.
     """
-    rows_in = rows.select("_k", F.col("_us").alias("_t"), F.lit(0).alias("_kind"), "event_id")
-    probes = rows.select("_k", (F.col("_us") + gap_us).alias("_t"), F.lit(1).alias("_kind"), "event_id")
-    order = ["_k", "_t", "_kind", "event_id"]
-    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = (rows_in.unionByName(probes).repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-            .withColumn("_p", F.spark_partition_id()))
-    out = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("next_id", T.LongType()),
-                        T.StructField("_p", T.IntegerType()), T.StructField("_k", T.StringType()),
-                        T.StructField("_open", T.BooleanType()), T.StructField("_first_key", T.StringType()),
-                        T.StructField("_first_row", T.LongType()), T.StructField("_last_key", T.StringType())])
-
-    def fill(batches):
-        # Probes of the current key still waiting for a later row of that key.
-        waiting = pd.DataFrame({"event_id": pd.Series(dtype="int64"), "_k": pd.Series(dtype=object)})
-        p = first_key = first_row = last_key = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if p is None:
-                p, first_key = int(pdf["_p"].iloc[0]), pdf["_k"].iloc[0]
-            codes = pd.factorize(pdf["_k"])[0]
-            data_id = pdf["event_id"].where(pdf["_kind"] == 0)
-            if first_row is None:
-                own = data_id[(pdf["_k"] == first_key).to_numpy()].dropna()
-                first_row = int(own.iloc[0]) if len(own) else None
-            if len(waiting):
-                head_rows = data_id[codes == 0].dropna()
-                if pdf["_k"].iloc[0] != waiting["_k"].iloc[0]:
-                    yield _probe_rows(waiting, None, p, False)
-                    waiting = waiting.iloc[0:0]
-                elif len(head_rows):
-                    yield _probe_rows(waiting, int(head_rows.iloc[0]), p, False)
-                    waiting = waiting.iloc[0:0]
-                elif codes[-1] != 0:
-                    yield _probe_rows(waiting, None, p, False)
-                    waiting = waiting.iloc[0:0]
-            ahead = data_id.groupby(codes).bfill()
-            probe = (pdf["_kind"] == 1).to_numpy()
-            open_ = probe & ahead.isna().to_numpy() & (codes == codes[-1])
-            done = probe & ~open_
-            yield pd.DataFrame({"event_id": pdf["event_id"][done].astype("int64"),
-                                "next_id": ahead[done].astype("Int64"), "_p": p, "_k": pdf["_k"][done],
-                                "_open": False, "_first_key": None,
-                                "_first_row": pd.array([None] * int(done.sum()), dtype="Int64"),
-                                "_last_key": None})
-            waiting = pd.concat([waiting, pdf.loc[open_, ["event_id", "_k"]]], ignore_index=True)
-            last_key = pdf["_k"].iloc[-1]
-        if p is None:
+    def leave(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = first_key = key = None
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for start, end in _key_runs(batch):
+                own = batch.column("_key")[start].as_py()
+                if part is None:
+                    part, first_key = batch.column("_part")[0].as_py(), own
+                if own != key:
+                    key, held = own, []
+                held.append(batch.column("_us").to_numpy()[start:end])
+        if part is None:
             return
-        if len(waiting):
-            yield _probe_rows(waiting, None, p, True)
-        yield pd.DataFrame({"event_id": pd.array([None], dtype="Int64"), "next_id": pd.array([None], dtype="Int64"),
-                            "_p": [p], "_k": [None], "_open": [False], "_first_key": [first_key],
-                            "_first_row": pd.array([first_row], dtype="Int64"), "_last_key": [last_key]})
-
-    filled = laid.mapInPandas(fill, out).checkpoint()
-    probes_out = filled.where(F.col("event_id").isNotNull())
-    parts = filled.where(F.col("event_id").isNull()).select("_p", "_first_key", "_first_row", "_last_key")
-    # One row per non-empty task, so these windows see at most the partition count.
-    run = Window.partitionBy("_first_key").orderBy("_p").rowsBetween(0, Window.unboundedFollowing)
-    ahead = parts.withColumn("_ahead", F.first("_first_row", ignorenulls=True).over(run))
-    following = Window.orderBy("_p")
-    carry = (ahead.withColumn("_next_key", F.lead("_first_key").over(following))
-             .withColumn("_next_ahead", F.lead("_ahead").over(following))
-             .select("_p", F.col("_last_key").alias("_k"),
-                     F.when(F.col("_next_key") == F.col("_last_key"), F.col("_next_ahead")).alias("_ahead")))
-    resolved = probes_out.join(F.broadcast(carry), ["_p", "_k"], "left")
-    next_id = F.when(F.col("_open"), F.col("_ahead")).otherwise(F.col("next_id"))
-    return resolved.select("event_id", next_id.alias("next_id"))
-
-
-def _probe_rows(waiting: pd.DataFrame, answer: int | None, p: int, still_open: bool) -> pd.DataFrame:
-    n = len(waiting)
-    return pd.DataFrame({"event_id": waiting["event_id"].astype("int64").to_numpy(),
-                         "next_id": pd.array([answer] * n, dtype="Int64"), "_p": p,
-                         "_k": waiting["_k"].to_numpy(), "_open": still_open, "_first_key": None,
-                         "_first_row": pd.array([None] * n, dtype="Int64"), "_last_key": None})
-
-
-def parallel_cooldown(candidates: DataFrame, seconds: int = COOLDOWN_SECONDS,
-                      key_cols: Sequence[str] = ("host", "exe_key")) -> DataFrame:
-    """The cooldown without holding a key in one task, for keys too large to scan in order.
-
-    The emitted rows of a key are its first row, that row's next candidate (the
-    first row more than ``seconds`` later), the candidate's next candidate, and
-    so on.  Next candidates come from :func:`_next_candidate`; the chain is then
-    followed by pointer doubling: after round ``r`` every row knows its candidate
-    ``2**r`` steps ahead, and the emitted set doubles its reach.  It takes
-    ``log2`` of the longest chain rounds of joins on ``event_id``; each round is
-    checkpointed.  ``event_id`` must be unique.  Output has the input's columns.
-    """
-    keys = list(key_cols)
-    ensure_checkpoint_dir(candidates.sparkSession)
-    rows = candidates.select(F.to_json(F.struct(*keys)).alias("_k"),
-                             F.unix_micros(F.col("ts")).alias("_us"), "event_id")
-    jump = _next_candidate(rows, seconds * 1_000_000).where(F.col("next_id").isNotNull()).checkpoint()
-    first = rows.groupBy("_k").agg(F.min_by("event_id", F.struct("_us", "event_id")).alias("event_id"))
-    emitted = first.select("event_id").checkpoint()
-    reach = emitted
-    while True:
-        step = reach.join(jump, "event_id").select(F.col("next_id").alias("event_id")).checkpoint()
-        if step.isEmpty():
-            break
-        emitted = emitted.unionByName(step).checkpoint()
-        reach = emitted
-        jump = (jump.alias("a").join(jump.alias("b"), F.col("a.next_id") == F.col("b.event_id"))
-                .select(F.col("a.event_id"), F.col("b.next_id")).checkpoint())
-    return candidates.join(emitted, "event_id", "left_semi").select(*candidates.columns)
-
-
-def scan_cooldown(candidates: DataFrame, seconds: int = COOLDOWN_SECONDS,
-                  key_cols: Sequence[str] = ("host", "exe_key")) -> DataFrame:
-    """The cooldown as one ordered scan per key.
-
-    Each decision depends on the previous emitted row, so a key's rows are
-    processed in order.  Rows are hash-partitioned by key and sorted within
-    partitions; a vectorised scan then walks each partition as a stream of Arrow
-    batches, keeping only the current key's last emitted time, so no key is ever
-    collected in memory.  Output has the input's columns.
-    """
-    keys = list(key_cols)
-    schema = candidates.schema
-    emit = cooldown_kernel(seconds)
-    ordered = (candidates.withColumn("_us", F.unix_micros(F.col("ts")))
-               .repartition(*keys).sortWithinPartitions(*keys, "ts", "event_id"))
-    out_schema = T.StructType(list(schema.fields))
-    names = [f.name for f in schema.fields]
-
-    def scan(batches):
-        current = None
-        last = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            key_frame = pdf[keys].astype(object).where(pdf[keys].notna(), None)
-            key_tuples = list(map(tuple, key_frame.to_numpy()))
-            starts = [0] + [i for i in range(1, len(key_tuples)) if key_tuples[i] != key_tuples[i - 1]]
-            bounds = starts + [len(key_tuples)]
-            keep = []
-            us = pdf["_us"].to_numpy(dtype=np.int64)
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                k = key_tuples[a]
-                if k != current:
-                    current, last = k, None
-                picked, last = emit(us[a:b], last)
-                keep.extend(a + p for p in picked)
-            yield pdf.iloc[keep][names]
-
-    return ordered.mapInPandas(scan, out_schema)
+        times = np.concatenate(held)
+        following = np.searchsorted(times, times + gap, side="right")
+        final = np.where(following < len(times), following, np.arange(len(times)))
+        while (final[final] != final).any():
+            final = final[final]
+        begins = 1 + int(following[0]) if key == first_key else 1
+        begin, end = times[:begins], times[final[:begins]]
+        ends_change = np.r_[end[1:] != end[:-1], True]
+        yield pa.RecordBatch.from_pydict({"part": [part], "first_key": [first_key], "last_key": [key],
+                                          "begin": [begin[ends_change]], "end": [end[ends_change]]}, schema=arrow_schema)
+
+    arrow_schema = pa.schema([("part", pa.int32()), ("first_key", pa.string()), ("last_key", pa.string()),
+                              ("begin", pa.list_(pa.int64())), ("end", pa.list_(pa.int64()))])
+    left = parts.mapInArrow(leave, "part int, first_key string, last_key string, begin array<long>, end array<long>")
+    inherited, key, last = {}, None, None
+    for row in left.orderBy("part").toLocalIterator():
+        goes_on = row["first_key"] == key
+        if goes_on:
+            inherited[row["part"]] = last
+        if goes_on and row["last_key"] == key:
+            # The first begin later than the gap; without one the part has no alert.
+            at = bisect_right(row["begin"], last + gap)
+            last = row["end"][at] if at < len(row["end"]) else last
+        else:
+            key, last = row["last_key"], row["end"][0]
+    return inherited
 
 
 def alert_columns() -> list[str]:
@@ -326,7 +198,3 @@ def rule_candidates(events: DataFrame, verdicts: DataFrame) -> DataFrame:
     return (with_model.withColumn("rule", rule_name()).where(F.col("rule").isNotNull())
             .withColumn("exe_key", exe_key())
             .select("event_id", "host", "ts", "rule", "name", "pid", "exe", "exe_key"))
-
-
-def empty_like(df: DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({f.name: pd.Series(dtype=object) for f in df.schema.fields})
