@@ -222,16 +222,19 @@ class Standardizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
 
 def fit_standardizer(train: DataFrame, col: str = "features", out: str | None = None,
                      as_vector: bool = False) -> Standardizer:
-    """Fit per-column means and population deviations on ``train`` (one value per column to the driver)."""
-    stats = profiling.column_stats(train, col).select("global_idx", "mean", "var_pop").collect()
+    """Fit per-column means and population deviations on ``train`` (one value per column to the driver).
+
+    A column is constant if its least value is its largest; its computed deviation may not be exactly 0.
+    """
+    stats = profiling.column_stats(train, col).select("global_idx", "mean", "var_pop", "min", "max").collect()
     width = max((int(r["global_idx"]) for r in stats), default=-1) + 1
     means = [0.0] * width
     stds = [1.0] * width
     for r in stats:
         i = int(r["global_idx"])
         means[i] = float(r["mean"]) if r["mean"] is not None else 0.0
-        sd = float(r["var_pop"]) ** 0.5 if r["var_pop"] is not None else 0.0
-        stds[i] = sd if sd > 0 else 1.0
+        if r["var_pop"] and r["min"] < r["max"]:
+            stds[i] = float(r["var_pop"]) ** 0.5
     return Standardizer(inputCol=col, outputCol=out or col, means=means, stds=stds, asVector=as_vector)
 
 

@@ -45,10 +45,10 @@ class VectorStore:
         return f"{self.root.rstrip('/')}/matrix"
 
     def write(self, features: DataFrame, mode: str = "errorifexists") -> None:
-        """Write the matrix by subset plus metadata per subset and combined."""
-        (features.repartition("subset").write.mode(mode)
+        """Write the matrix by subset, large ones by many tasks, plus metadata per subset and combined."""
+        (features.hint("rebalance", "subset").write.mode(mode)
          .partitionBy("subset").parquet(self.matrix_path))
-        meta = features.select("sha256", "label", "appeared", "avclass", "subset")
+        meta = self.read(features.sparkSession).select("sha256", "label", "appeared", "avclass", "subset")
         tables = TableStore(self.root)
         tables.write("metadata", meta, mode)
         for subset in ("train", "test"):

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
-from featurelake.operators import profiling
+from featurelake.operators import cleaning, profiling
 
 
 def _brute(rows):
@@ -48,3 +49,9 @@ def test_column_stats_all_missing_column(spark):
     got = {r["global_idx"]: r for r in profiling.column_stats(df).collect()}
     assert got[0]["n"] == 0 and got[0]["mean"] is None and got[0]["var_pop"] is None
     assert got[1]["n"] == 2 and math.isclose(got[1]["var_pop"], 0.25)
+
+
+def test_constant_column_is_only_centred(spark):
+    rows = spark.range(3000).selectExpr("array(0.1D, cast(id as double)) as features")
+    scaler = cleaning.fit_standardizer(rows)
+    assert scaler.getOrDefault(scaler.stds) == pytest.approx([1.0, np.arange(3000).std()])
