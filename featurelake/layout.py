@@ -74,10 +74,6 @@ def groups(version: int = 2) -> list[Group]:
     return out
 
 
-def group_by_name(version: int = 2) -> dict[str, Group]:
-    return {g.name: g for g in groups(version)}
-
-
 def total_width(version: int = 2) -> int:
     return sum(g.width for g in groups(version))
 
@@ -133,9 +129,3 @@ CATALOG_SCHEMA = T.StructType([
 def catalog(spark: SparkSession, version: int = 2) -> DataFrame:
     """The feature catalog as a small DataFrame (at most 2,381 rows, safe to broadcast)."""
     return spark.createDataFrame(catalog_rows(version), CATALOG_SCHEMA)
-
-
-def groups_frame(spark: SparkSession, version: int = 2) -> DataFrame:
-    """One row per group: ``(grp, group_order, width, offset)``."""
-    schema = "grp string, group_order int, width int, offset int"
-    return spark.createDataFrame([(g.name, g.order, g.width, g.offset) for g in groups(version)], schema)
