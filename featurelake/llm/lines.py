@@ -1,9 +1,11 @@
-"""Removing passages that repeat across a corpus, in chunks of lines.
-
-Chunks are cut where the content says so: a rolling hash over the last lines' hashes ends a
-chunk when it hits a fixed pattern, so a passage is cut alike wherever it stands.  A line of
-``LONG_LINE_WORDS`` or more is a chunk of its own.  Of a chunk that occurs repeatedly, the
-first occurrence stays.  The others go once their bytes are found equal to it.
+"""Removing passages of whole lines that repeat across a corpus.
+
+Two kinds of line runs are looked up.  Chunks are cut where the content says so: a rolling
+hash over the last lines' hashes ends a chunk when it hits a fixed pattern.  They find many
+passages of ``LEAST_WORDS`` or more.  The shortest runs of ``PASSAGE_WORDS`` that begin or end
+at every line find all passages of that size, and together cover each from its first line to
+its last.  The first occurrence of a run stays.  Others are joined to passages, which go once
+their bytes are found equal to the first occurrence.
 """
 
 from __future__ import annotations
@@ -11,99 +13,163 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate, groupby
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelake.llm.tables import stored
 
 LONG_LINE_WORDS = 50
+PASSAGE_WORDS = 50
 WINDOW_LINES = 2
 CUT_ONE_IN = 4
 LEAST_WORDS = 20
-
-
-def chunks_of(text: str) -> Iterator[tuple[str, int]]:
-    """The chunks of a text with their word counts; joined with line feeds they are the text."""
-    held, hashes, words = [], [0] * WINDOW_LINES, 0
-    for line in text.split("\n"):
-        n = len(line.split())
-        long = n >= LONG_LINE_WORDS
-        if long and held:
-            yield "\n".join(held), words
-            held, words = [], 0
-        held.append(line)
-        words += n
-        hashes = [*hashes[1:], zlib.crc32(line.encode("utf-8", "surrogatepass"))]
-        rolled = sum(h * 31 ** k for k, h in enumerate(hashes))
+RUNS_AT_ONCE = 50_000
+
+
+def _chunk_ends(lines: list[str], words: list[int]) -> Iterator[int]:
+    """After which lines a chunk ends; a line of ``LONG_LINE_WORDS`` or more is one of its own."""
+    start, hashes = 0, [0] * WINDOW_LINES
+    for k, line in enumerate(lines):
+        long = words[k] >= LONG_LINE_WORDS
+        if long and start < k:
+            yield k
+            start = k
+        hashes = [*hashes[1:], zlib.crc32(line.encode())]
+        rolled = sum(h * 31 ** j for j, h in enumerate(hashes))
         if long or (rolled >> 7) % CUT_ONE_IN == 0:
-            yield "\n".join(held), words
-            held, words, hashes = [], 0, [0] * WINDOW_LINES
-    if held:
-        yield "\n".join(held), words
-
-
-def _digest(chunk: str) -> bytes:
-    return hashlib.blake2b(chunk.encode("utf-8", "surrogatepass"), digest_size=16).digest()
-
-
-def _removable(texts: pd.Series) -> pd.Series:
-    """Place and digest of the chunks that are long enough to go."""
-    return pd.Series([[{"place": k, "digest": _digest(c)} for k, (c, n) in enumerate(chunks_of(t or ""))
-                       if n >= LEAST_WORDS] for t in texts])
-
-
-def _chunks_with(texts: pd.Series, digests: pd.Series) -> pd.Series:
-    """The chunks of each text that have one of the wanted digests."""
-    return pd.Series([[{"digest": d, "original": c} for c, _ in chunks_of(t) if (d := _digest(c)) in set(wanted)]
-                      for t, wanted in zip(texts, digests)])
-
-
-def _without(texts: pd.Series, places: pd.Series, originals: pd.Series) -> pd.DataFrame:
-    """Texts without the chunks at ``places`` that equal their originals byte by byte."""
+            yield k + 1
+            start, hashes = k + 1, [0] * WINDOW_LINES
+    if start < len(lines):
+        yield len(lines)
+
+
+def runs_of(lines: list[str]) -> set[tuple[int, int]]:
+    """First line and line after the last of all runs to look up."""
+    words = [len(line.split()) for line in lines]
+    before = [0, *accumulate(words)]
+    if before[-1] < LEAST_WORDS:
+        return set()
+    ends = [0, *_chunk_ends(lines, words)]
+    runs = {(a, b) for a, b in zip(ends, ends[1:]) if before[b] - before[a] >= LEAST_WORDS}
+    start = 0
+    for end in range(1, len(before)):
+        while before[end] - before[start] >= PASSAGE_WORDS:
+            runs.add((start, end))
+            start += 1
+        if start:
+            runs.add((start - 1, end))
+    return runs
+
+
+def _line_starts(lines: list[str]) -> list[int]:
+    return [0, *accumulate(len(line) + 1 for line in lines)]
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and digest of every run, from ids and texts."""
+    def made() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+            columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["id", "place", "end", "digest"])
+
+    columns = [], [], [], []
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = text.as_py()
+            lines = text.split("\n")
+            at = _line_starts(lines)
+            for place, end in runs_of(lines):
+                run = text[at[place]:at[end] - 1].encode()
+                for column, value in zip(columns, (doc_id, place, end, hashlib.blake2b(run, digest_size=16).digest())):
+                    column.append(value)
+            if len(columns[0]) >= RUNS_AT_ONCE:
+                yield made()
+                columns = [], [], [], []
+    yield made()
+
+
+def _cut(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+    """The wanted runs of each text, as far as it has these lines."""
+    found = []
+    for text, runs in zip(texts, wanted):
+        at = _line_starts(text.split("\n"))
+        found.append([{"place": r["place"], "end": r["end"], "original": text[at[r["place"]]:at[r["end"]] - 1]}
+                      for r in runs if r["end"] < len(at)])
+    return pd.Series(found)
+
+
+def _without(texts: pd.Series, passages: pd.Series) -> pd.DataFrame:
+    """Texts without the passages that equal their originals byte by byte."""
     kept, removed = [], []
-    for text, at, first in zip(texts, places, originals):
-        if text is None or at is None or not len(at):
+    for text, known in zip(texts, passages):
+        if text is None or known is None or not len(known):
             kept.append(text)
             removed.append([])
             continue
-        known, stay, go = dict(zip(at, first)), [], []
-        for k, (chunk, _) in enumerate(chunks_of(text)):
-            (go if known.get(k) == chunk else stay).append(chunk)
-        kept.append("\n".join(stay))
-        removed.append(go)
+        lines = text.split("\n")
+        at, gone = _line_starts(lines), bytearray(len(lines))
+        for passage in known:
+            original = passage["original"]
+            n = original.count("\n") + 1
+            for place in passage["places"]:
+                if place + n < len(at) and text[at[place]:at[place + n] - 1] == original:
+                    gone[place:place + n] = b"\1" * n
+        kept.append("\n".join(line for line, go in zip(lines, gone) if not go))
+        removed.append(["\n".join(line for line, _ in part)
+                        for go, part in groupby(zip(lines, gone), lambda pair: pair[1]) if go])
     return pd.DataFrame({"text": kept, "removed": removed})
 
 
+def _passages(runs: DataFrame) -> DataFrame:
+    """Where each document repeats which lines of an earlier one, or of its own.
+
+    ``id, places, first_id, first_place, first_end``.  Runs that overlap or touch, and do so
+    in the first occurrence too, are one passage.  So a text is compared about once, however
+    many runs cover a line.  Within one document, a run that overlaps its first occurrence stays.
+    """
+    first = F.min(F.struct("id", "place", "end"))
+    repeated = stored(runs.groupBy("digest").agg(first.alias("first"), F.max(F.struct("id", "place", "end")).alias("last"))
+                      .where("first <> last").select("digest", "first"), "repeated_runs")
+    again = (runs.join(repeated, "digest").where("id <> first.id or place >= first.end")
+             .select("id", "place", "end", F.col("first.id").alias("first_id"),
+                     (F.col("place") - F.col("first.place")).alias("shift")).repartition("id"))
+    along = Window.partitionBy("id", "first_id", "shift").orderBy("place", "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("place") <= reached, 0).otherwise(1)
+    joined = (again.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(along))
+              .groupBy("id", "first_id", "shift", "passage").agg(F.min("place").alias("place"), F.max("end").alias("end")))
+    return stored(joined.groupBy("id", "first_id", (F.col("place") - F.col("shift")).alias("first_place"),
+                                 (F.col("end") - F.col("shift")).alias("first_end"))
+                  .agg(F.collect_list("place").alias("places")), "repeated_passages")
+
+
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks taken out of ``text``, and these in a new column ``removed_chunks``.
+    """``docs`` with repeated passages taken out of ``text``, and these in a new column ``removed_chunks``.
 
-    The occurrence with the smallest ``(doc_id, place)`` stays.  Chunks of fewer than
-    ``LEAST_WORDS`` words are left alone.  Rows that share a doc_id are one document given
-    repeatedly and change alike.  Rows without an id, and null texts, stay as they are.
+    A passage of ``PASSAGE_WORDS`` words or more in whole lines goes from everywhere but the
+    place with the smallest ``(doc_id, line)``.  So do chunks of ``LEAST_WORDS`` or more; what
+    is shorter is left alone.  Removed lines that follow each other are one entry.  Rows that
+    share a doc_id are one document given repeatedly and change alike.  Rows without an id,
+    and null texts, stay as they are.
     """
-    removable = F.pandas_udf(_removable, "array<struct<place: int, digest: binary>>")
-    chunks_with = F.pandas_udf(_chunks_with, "array<struct<digest: binary, original: string>>")
+    cut = F.pandas_udf(_cut, "array<struct<place: int, end: int, original: string>>")
     without = F.pandas_udf(_without, "struct<text: string, removed: array<string>>")
     text = F.col("doc.text").cast("string")
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("doc"))
-    places = stored(rows.where("id is not null").select("id", F.explode(removable(text)).alias("c"))
-                    .select("id", "c.*"), "line_chunks")
-    here = F.struct("id", "place")
-    repeated = stored(places.groupBy("digest").agg(F.min(here).alias("first"), F.max(here).alias("last"))
-                      .where("first <> last").select("digest", "first.*"), "repeated_chunks")
-    # The first occurrences' text: their documents are joined, and the chunks cut out again.
-    wanted = repeated.groupBy("id").agg(F.collect_list("digest").alias("wanted"))
-    texts = (rows.select("id", text.alias("text")).where("text is not null").join(wanted, "id")
-             .select(F.explode(chunks_with("text", "wanted")).alias("o"))
-             .groupBy("o.digest").agg(F.min("o.original").alias("original")))
-    originals = repeated.select("digest", F.col("id").alias("first_id"), F.col("place").alias("first_place")).join(
-        texts, "digest")
-    again = (places.join(stored(originals, "original_chunks"), "digest").where("id <> first_id or place <> first_place")
-             .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "original"))).alias("again")))
-    cleaned = rows.join(again, "id", "left").select(
-        "doc", without(text, F.col("again.place"), F.col("again.original")).alias("found"))
+    texts = rows.select("id", text.alias("text")).where("id is not null and text is not null")
+    passages = _passages(stored(texts.mapInArrow(_digests, "id long, place int, end int, digest binary"), "line_runs"))
+    # The first occurrences' text: their documents are joined, and the passages cut out.
+    wanted = (passages.select(F.col("first_id").alias("id"), F.col("first_place").alias("place"), F.col("first_end").alias("end"))
+              .distinct().groupBy("id").agg(F.collect_list(F.struct("place", "end")).alias("wanted")))
+    originals = stored(texts.join(wanted, "id").select("id", F.explode(cut("text", "wanted")).alias("o"))
+                       .groupBy(F.col("id").alias("first_id"), F.col("o.place").alias("first_place"), F.col("o.end").alias("first_end"))
+                       .agg(F.min("o.original").alias("original")), "original_passages")
+    again = (passages.join(originals, ["first_id", "first_place", "first_end"])
+             .groupBy("id").agg(F.collect_list(F.struct("places", "original")).alias("again")))
+    cleaned = rows.join(again, "id", "left").select("doc", without(text, "again").alias("found"))
     columns = [F.col("found.text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
     return cleaned.select(*columns, F.col("found.removed").alias("removed_chunks"))
 

@@ -127,6 +127,21 @@ def test_repeated_passages_go_once(spark):
     assert prose(3, 12) in out[1].text
 
 
+def test_whole_passages_go_wherever_lines_are_cut(spark):
+    passages = [prose(200 + k, 60) for k in range(30)] + [
+        "\n".join(prose(300 + k + j, 30).replace("\n", " ") for j in (0, 50)) for k in range(30)]
+    texts = [prose(400 + k, 36) + "\n" + p + "\n" + prose(500 + k, 36) for k, p in enumerate(passages)]
+    again = [prose(600 + k, 36) + "\n" + p + "\n" + prose(700 + k, 36) for k, p in enumerate(passages)]
+    chant = "\n".join(["la la la la la"] * 40)
+    df = spark.createDataFrame(list(enumerate([*texts, *again, chant])), "doc_id long, text string")
+    out = {r.doc_id: r for r in lines.without_repeated_chunks(df).collect()}
+    assert [out[k].text for k in range(60)] == texts
+    for k, passage in enumerate(passages):
+        assert out[60 + k].text == prose(600 + k, 36) + "\n" + prose(700 + k, 36)
+        assert out[60 + k].removed_chunks == [passage]
+    assert 50 <= len(out[120].text.split()) < 100
+
+
 def test_language_on_held_out_texts(spark):
     # Made-up words of two alphabets' habits.
     rows = [(i, " ".join(w[::-1] if i % 2 else w for w in re.sub(r"\d", "", prose(i)).split()), "ab"[i % 2]) for i in range(200)]
