@@ -20,18 +20,44 @@ from pyspark.sql import functions as F
 
 LEAST_SHARE = 0.8
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Opening sentences of common licence notices.
+
+
+def _named(name: str) -> str:
+    """A pattern for a licence's name where it stands for the licence, not for its maker or a product."""
+    return f" under (the |an? )?{name} | {name} (\\d clause |style |x11 |expat |software |public )?licen[sc]es? "
+
+
+# Opening sentences of common licence notices.  Where another licence's notice has nearly the
+# same words, a pattern tells them apart: it must be found in the words around the match.
 NOTICES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", _named("apache")),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+     " attribution (?!non ?commercial|share ?alike|no ?deriv)"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-            "GNU General Public License as published by the Free Software Foundation"),
+            "GNU General Public License as published by the Free Software Foundation", " gnu general public "),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files"),
-    ("mit", "Released under the MIT License"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+            "associated documentation files", " person (?!or organization )"),
+    ("mit", "Released under the MIT License", _named("mit")),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+     _named("mozilla")),
+    ("apache-2.0", "Released under the Apache License 2.0", _named("apache")),
+    ("bsd", "Released under the BSD License", _named("bsd")),
+    ("mpl-2.0", "Released under the Mozilla Public License 2.0", _named("mozilla")),
+    ("bsl-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                "software and accompanying documentation covered by this license", " person or organization "),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the "
+             "GNU Lesser General Public License as published by the Free Software Foundation", " (lesser|library) general public "),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+             "GNU Affero General Public License as published by the Free Software Foundation", " affero general public "),
+    *((label, f"This work is licensed under a Creative Commons Attribution-{terms} 4.0 International License", pattern)
+      for label, terms, pattern in [
+          ("cc-by-nc", "NonCommercial", " attribution non ?commercial (?!share ?alike|no ?deriv)"),
+          ("cc-by-nc-nd", "NonCommercial-NoDerivatives", " attribution non ?commercial no ?deriv"),
+          ("cc-by-nc-sa", "NonCommercial-ShareAlike", " attribution non ?commercial share ?alike "),
+          ("cc-by-nd", "NoDerivatives", " attribution no ?deriv"),
+          ("cc-by-sa", "ShareAlike", " attribution share ?alike ")]),
 ]
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 _WORD_BYTES = bytes(b if b >= 128 or re.match(rb"[a-z0-9]", bytes([b])) else 32 for b in range(256))
@@ -58,15 +84,15 @@ def word_frequencies(docs: DataFrame, words: set[bytes]) -> dict[bytes, int]:
 class Notice:
     """A notice's distinct words, rarest first, and what a block needs to match it."""
 
-    def __init__(self, label: str, text: str, frequencies: dict[bytes, int]):
+    def __init__(self, label: str, text: str, frequencies: dict[bytes, int], pattern: str = ""):
         words = words_of(text)
-        self.label, self.length = label, len(words)
+        self.label, self.length, self.pattern = label, len(words), re.compile(pattern.encode())
         self.words = sorted(set(words), key=lambda w: (frequencies.get(w, 0), w))
         self.needed = math.ceil(LEAST_SHARE * len(self.words))
         self.rare = frozenset(self.words[:len(self.words) - self.needed + 1])
 
     def best_share(self, words: list[bytes], places: dict[bytes, list[int]]) -> float:
-        """The largest share of the notice that one block holds; 0 below ``LEAST_SHARE``.
+        """The largest share of the notice that one block holds; 0 below ``LEAST_SHARE`` or without its pattern.
 
         Blocks are twice as long as the notice and begin every length of it, so each stretch
         of its length lies within one.
@@ -75,7 +101,8 @@ class Notice:
                   for b in (p // self.length, p // self.length - 1)}
         best = 0
         for block in blocks:
-            held = set(words[block * self.length:(block + 2) * self.length])
+            around = words[block * self.length:(block + 2) * self.length]
+            held = set(around)
             if len(held) < self.needed:
                 continue
             found = 0
@@ -84,7 +111,8 @@ class Notice:
                 if found + len(self.words) - rank - 1 < self.needed:
                     break
             else:
-                best = max(best, found)
+                if found > best and self.pattern.search(b" " + b" ".join(around) + b" "):
+                    best = found
         return best / len(self.words)
 
 
@@ -115,16 +143,18 @@ def _scan(text: str | None, notices: list[Notice], rare: frozenset[bytes]) -> tu
 FOUND = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
 
 
-def found_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+def found_licenses(docs: DataFrame, notices: list[tuple[str, ...]] = NOTICES) -> DataFrame:
     """``doc_id`` and what its text says about licences, one row per row of ``docs``.
 
+    ``notices`` are labels and texts, and where needed a pattern as in ``NOTICES``.
+
     ``n_base`` counts the places of ``PHRASES``, ``first_word`` and ``last_word`` are the first
     and last of them in words from 0.  ``labels`` adds the notices that some block holds to
     ``LEAST_SHARE`` of their words.  ``score`` is that share, or 1 with a phrase.  A null text
     counts as empty: no words, no labels, score 0.
     """
-    frequencies = word_frequencies(docs, {w for _, text in notices for w in words_of(text)})
-    known = [Notice(label, text, frequencies) for label, text in notices]
+    frequencies = word_frequencies(docs, {w for _, text, *_ in notices for w in words_of(text)})
+    known = [Notice(label, text, frequencies, *pattern) for label, text, *pattern in notices]
     rare = frozenset().union(*(n.rare for n in known))
 
     def scan(texts: pd.Series) -> pd.DataFrame:

@@ -200,6 +200,21 @@ def test_license_phrases_and_notices(spark):
     assert out[3].labels == "" and (out[4].n_words, out[4].first_word, out[4].score) == (0, None, 0.0)
 
 
+def test_similar_notices_keep_their_own_label(spark):
+    work = "This work is licensed under a Creative Commons Attribution"
+    texts = {
+        "Released under the BSD License": "bsd", "Released under the MIT License": "mit",
+        "Written at MIT. Released under the BSD License": "bsd", "Released under the MIT and BSD licenses": "bsd,mit",
+        "Licensed under the GNU General Public License, version 2.0": "gpl", "Released under the Foo License": "",
+        "Licensed under the Apache License, Version 2.0": "apache-2.0", f"{work} 4.0 International License": "cc-by",
+        f"{work}-NonCommercial 4.0 International License": "cc-by-nc",
+        f"{work}-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+        f"{work} 4.0 International License. {work}-ShareAlike 4.0 International License": "cc-by,cc-by-sa"}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.labels for r in licenses.found_licenses(df).collect()}
+    assert {t: out[k] for k, t in enumerate(texts)} == texts
+
+
 OPERATORS = {
     "mixed sizes": (mixing.mixed_sizes, 12), "packing": (lambda d: packing.pack_documents(d, TOKENIZERS).where("piece = 0"), 12),
     "near copies": (simhash.near_copies, 12), "lines": (lines.without_repeated_chunks, 12), "languages": (language.identified, 12),
