@@ -16,7 +16,7 @@ from featurelake.session import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents written in some language; those without a letter go."""
+    """Documents written in some language, which is filled in where it is missing; those without a letter go."""
     return language.with_known_language(docs)
 
 

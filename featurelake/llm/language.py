@@ -255,7 +255,15 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text is in no language: null texts and texts without a letter."""
+    """``docs`` without the rows whose text is in no language: null texts and texts without a letter.
+
+    A null ``lang`` is filled with the predicted language.  It stays null if there were no
+    labelled documents to learn from.
+    """
     net = fitted(docs.where(~held_out()))
+    if net is None:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    language = F.coalesce("doc.lang", "found.language").alias("lang")
     return (docs.select(F.struct("*").alias("doc"), predicted(net).alias("found"))
-            .where(F.col("found.language") != UNKNOWN).select("doc.*"))
+            .where(F.col("found.language") != UNKNOWN)
+            .select(*(language if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns)))

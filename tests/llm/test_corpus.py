@@ -150,6 +150,18 @@ def test_language_on_held_out_texts(spark):
     assert len(out) > 30 and sum(r.lang == r.lang_pred for r in out) >= 0.95 * len(out)
 
 
+def test_unlabelled_documents_stay_and_missing_languages_are_filled(spark):
+    # Made-up words of two alphabets' habits.
+    rows = [(i, " ".join(w[::-1] if i % 2 else w for w in re.sub(r"\d", "", prose(i)).split()), "ab"[i % 2]) for i in range(200)]
+    none = [(200, "123 ...", None), (201, None, None)]
+    schema = "doc_id long, text string, lang string"
+    unlabelled = spark.createDataFrame([(i, t, None) for i, t, _ in rows] + none, schema)
+    assert {r.doc_id for r in language.with_known_language(unlabelled).collect()} == set(range(200))
+    some = spark.createDataFrame([(i, t, x if i % 10 > 1 else None) for i, t, x in rows] + none, schema)
+    out = {r.doc_id: r.lang for r in language.with_known_language(some).collect()}
+    assert len(out) == 200 and sum(out[i] == x for i, _, x in rows) >= 195
+
+
 def test_search_matches_full_scores(docs, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 100)
     texts = {r.doc_id: Counter(r.text.lower().split()) for r in docs.collect()}
