@@ -26,6 +26,7 @@ CACHED_WORDS = 400_000
 ROWS_AT_ONCE = 2000
 END_WORD = b"\x01"
 END_WORD_INSIDE = "\u0101".encode()  # how the byte-level vocabulary writes END_WORD
+MARKERS = (b"<|startoftext|>", b"<|endoftext|>")  # one token each, if spelled exactly so
 MARKS = b"!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN = "length long, first_rank long, next_rank long, sequence long, copies long, at long"
@@ -39,6 +40,7 @@ def _encoder(path: str):
     The tokenizer treats words between blanks independently and ignores case.  It also treats
     the marks after a letter or digit apart, so most new words need only their stem encoded.
     Words of small letters a-z are in the vocabulary's own form already and skip all preparation.
+    Words with one of ``MARKERS`` keep their case and are encoded whole.
     Both tables start anew when they are full, and go with the function.
     """
     if path not in _tokenizers:
@@ -50,6 +52,7 @@ def _encoder(path: str):
         letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         _tokenizers[path] = tokenizer, letters
     (tokenizer, letters), known, parts = _tokenizers[path], {}, {}
+    marked: dict[bytes, bytes] = {}
     end_word = tokenizer.encode(END_WORD.decode(), add_special_tokens=False).ids[0]
 
     def learn(words: set[bytes]) -> None:
@@ -72,8 +75,24 @@ def _encoder(path: str):
                 start = end + 4
         known.update((word, b"".join(parts[p] for p in pair)) for word, pair in split.items())
 
+    def with_markers(word: bytes) -> bytes:
+        if word not in marked:
+            if len(marked) > CACHED_WORDS:
+                marked.clear()
+            tokenizer.encode_special_tokens = False
+            marked[word] = np.array(tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes()
+            tokenizer.encode_special_tokens = True
+        return marked[word]
+
     def encode(text: str) -> np.ndarray:
         raw = text.encode("utf-8", "replace")
+        if any(marker in raw for marker in MARKERS):
+            return np.frombuffer(b"".join([
+                *(with_markers(word) if any(marker in word for marker in MARKERS) else plain(word) for word in raw.split()),
+                END_ID.to_bytes(4, "little")]), "<u4")
+        return np.frombuffer(plain(raw) + END_ID.to_bytes(4, "little"), "<u4")
+
+    def plain(raw: bytes) -> bytes:
         if b"\xcc" not in raw and b"\xcd" not in raw:  # no accents apart from their letters, which case may affect
             raw = raw.lower()
         words = raw.split()
@@ -83,7 +102,7 @@ def _encoder(path: str):
             parts.clear()
         if new := set(words).difference(known):
             learn(new)
-        return np.frombuffer(b"".join([*map(known.__getitem__, words), END_ID.to_bytes(4, "little")]), "<u4")
+        return b"".join(map(known.__getitem__, words))
 
     return encode
 

@@ -102,6 +102,18 @@ def test_packed_pieces_give_the_tokens_back(odd_docs):
     assert sum(len(r.ids) for r in sequences) == sum(map(len, ids)) and max(len(r.ids) for r in sequences) <= 2048
 
 
+def test_marker_texts_are_single_tokens(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, packing.TOKENIZER))
+    # Made-up texts with the tokenizer's own markers in them.
+    texts = ["One <|endoftext|> two", "Ab,<|startoftext|>C's<|endoftext|><|endoftext|> D", "<|ENDOFTEXT|> x <|endoftext|>",
+             "<|ENDOFTEXT|> only", "e\u0301<|endoftext|>E\u0301 \u00c9", "plain <|endoftext |>"]
+    pieces = packing.tokenized_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1),
+                                      TOKENIZERS, with_ids=True).collect()
+    assert {r.doc_id: r.ids for r in pieces} == {
+        k: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for k, t in enumerate(texts)}
+
+
 def test_near_copies_match_all_pairs(docs):
     rows = {r.doc_id: (int(r.fingerprint, 16), r.component_id) for r in simhash.near_copies(docs).collect()}
     root = {i: i for i in rows}
