@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -216,30 +216,25 @@ def predicted(net: Network | None, text: str = "text") -> Column:
 
 
 def fitted(labelled: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> Network | None:
-    """Train on a sample of ``text`` and ``lang``: ``per_language`` documents at most for each language.
+    """Train on a sample of ``text`` and ``lang``: ``per_language`` different texts at most for each language.
 
     The sample is drawn by a hash of the text and gives a span of ``SPAN_CHARS`` characters of
-    each document, so its size is bounded.  Null texts and languages are left out.  None if
+    each text, so its size is bounded.  Copies count once, so every language has its share.  Null texts and languages are left out.  None if
     there is nothing to learn from.
     """
     usable = labelled.where("lang is not null and text is not null and length(text) > 0").select("lang", "text")
-    share = {r["lang"]: min(1.0, 1.2 * per_language / r["n"])
-             for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    share = {r["lang"]: min(1.0, (1.2 * per_language + 20) / r["n"])
+             for r in usable.groupBy("lang").agg(F.countDistinct(draw).alias("n")).collect()}
     if not share:
         return None
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
     wanted = F.element_at(F.create_map(*(F.lit(x) for pair in share.items() for x in pair)), F.col("lang"))
     span = F.substring("text", (F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(
         F.lit(1), F.length("text") - SPAN_CHARS)) + 1).cast("int"), F.lit(SPAN_CHARS))
-    drawn = (usable.where(draw < wanted * float(1 << 40)).select("lang", draw.alias("draw"), span.alias("span"))
-             .orderBy("draw", "lang", "span").limit(2 * per_language * len(share)).collect())
-    taken = {language: 0 for language in share}
-    sample = []
-    for row in drawn:
-        taken[row["lang"]] += 1
-        if taken[row["lang"]] <= per_language:
-            sample.append((row["span"], row["lang"]))
-    return train(sample) if sample else None
+    drawn = (usable.where(draw < wanted * float(1 << 40)).groupBy("lang", draw.alias("draw")).agg(F.min(span).alias("span"))
+             .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+             .where(F.col("rank") <= per_language).orderBy("draw", "lang").collect())
+    return train((row["span"], row["lang"]) for row in drawn)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -162,6 +162,12 @@ def test_language_on_held_out_texts(spark):
     assert len(out) > 30 and sum(r.lang == r.lang_pred for r in out) >= 0.95 * len(out)
 
 
+def test_languages_of_few_texts_with_many_copies_are_learned(spark):
+    rows = [(prose(i), "a") for i in range(100)] + [(prose(1000 + k), x) for k, x in enumerate("bcdefg") for _ in range(500)]
+    net = language.fitted(spark.createDataFrame(rows, "text string, lang string"), per_language=5)
+    assert net.languages == list("abcdefg")
+
+
 def test_unlabelled_documents_stay_and_missing_languages_are_filled(spark):
     # Made-up words of two alphabets' habits.
     rows = [(i, " ".join(w[::-1] if i % 2 else w for w in re.sub(r"\d", "", prose(i)).split()), "ab"[i % 2]) for i in range(200)]
