@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm import embeddings, language, licenses, lines, mixing, packing, search, secrets, sharding, simhash
+from featurelake.llm import (embeddings, language, licenses, lines, mixing, packing, quality, search, secrets, sharding,
+                            simhash)
 from featurelake.session import read_table
 
 
@@ -63,3 +64,8 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match best by BM25 for every twentieth document."""
     docs = read_table(spark, data_dir, "documents")
     return search.best_matches(docs, docs.where("doc_id % 20 = 0"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, symbol, stop-word and line measures of every document, and whether it meets all quality rules."""
+    return quality.judged(read_table(spark, data_dir, "documents"))
