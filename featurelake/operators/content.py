@@ -234,9 +234,8 @@ def byte_frequency_profile(histograms: DataFrame, key: str = "sample_id") -> Dat
     aggregation reduces that to 256 rows per task before the shuffle.
     """
     freq = histograms.select(
-        "label", F.posexplode("histogram").alias("byte", "n"),
-        F.expr("aggregate(histogram, 0L, (a, x) -> a + x)").alias("_total"))
-    freq = freq.withColumn("f", F.col("n") / F.col("_total"))
+        "label", F.expr("transform(array(aggregate(histogram, 0L, (a, x) -> a + x)), t -> transform(histogram, n -> n / t))[0]")
+        .alias("_shares")).select("label", F.posexplode("_shares").alias("byte", "f"))
     stats = freq.groupBy("byte").agg(
         F.var_pop("f").alias("variance"), F.min("f").alias("_lo"), F.max("f").alias("_hi"),
         F.avg(F.when(F.col("label") == 0, F.col("f"))).alias("mean_0"),

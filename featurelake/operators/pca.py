@@ -59,7 +59,8 @@ def fit(prepared: DataFrame, k: int | None = None, col: str = "features") -> Pca
     order = np.argsort(-values, kind="stable")[:n]
     comps = vectors[:, order]
     for j in range(n):
-        if comps[int(np.argmax(np.abs(comps[:, j]))), j] < 0:
+        size = np.abs(comps[:, j])  # of loadings that are largest but for rounding, the first decides the sign
+        if comps[int(np.argmax(size >= size.max() - 1e-9)), j] < 0:
             comps[:, j] = -comps[:, j]
     total = float(np.trace(corr))
     ratios = [float(v) / total if total > 0 else 0.0 for v in values[order]]

@@ -385,16 +385,16 @@ def sample_sparsity(vectors: DataFrame, version: int = 2) -> DataFrame:
                     (F.lit(100.0) * (1 - F.col("s.nonzero") / F.col("s._w"))).alias("sparsity_pct")))
 
 
-def sample_value_stats(vectors: DataFrame) -> DataFrame:
-    """Min, max, mean, median and population std over each record's non-null values."""
+def sample_value_stats(vectors: DataFrame, keep: Sequence[str] = ("sha256",)) -> DataFrame:
+    """``keep`` columns and min, max, mean, median and population std over each record's non-null values."""
     vals = F.expr("array_sort(transform(filter(features, x -> not " + _missing() + "), x -> cast(x as double)))")
-    base = vectors.select("sha256", vals.alias("_v")).withColumn("_n", F.size("_v"))
+    base = vectors.select(*keep, vals.alias("_v")).withColumn("_n", F.size("_v"))
     mean = F.expr("aggregate(_v, 0D, (a, x) -> a + x) / _n")
     median = F.expr("if(_n % 2 = 1, _v[_n div 2], (_v[_n div 2 - 1] + _v[_n div 2]) / 2)")
     with_mean = base.withColumn("_mean", F.when(F.col("_n") > 0, mean))
     std = F.expr("sqrt(aggregate(_v, 0D, (a, x) -> a + (x - _mean) * (x - _mean)) / _n)")
     return with_mean.select(
-        "sha256",
+        *keep,
         F.when(F.col("_n") > 0, F.array_min("_v")).alias("min"),
         F.when(F.col("_n") > 0, F.array_max("_v")).alias("max"),
         F.col("_mean").alias("mean"),

@@ -35,11 +35,6 @@ def labelled_only(df: DataFrame, col: str = "label") -> DataFrame:
     return df.where(F.col(col).isin(0, 1))
 
 
-def cleaned_metadata(metadata: DataFrame) -> DataFrame:
-    """The labelled-only metadata: ``sha256, label``."""
-    return labelled_only(metadata).select("sha256", "label")
-
-
 def restrict_to(features: DataFrame, keys: DataFrame, key: str = "sha256") -> DataFrame:
     """Feature rows whose key appears in ``keys`` (a semi join)."""
     return features.join(keys.select(key), key, "left_semi")
@@ -127,7 +122,7 @@ def time_folds(df: DataFrame, order_col: str = "appeared", key: str = "sha256",
     # A NULL order value sorts before every string; tag it so buckets stay monotone.
     bucket = F.concat(F.when(F.col(order_col).isNull(), F.lit("0")).otherwise(F.lit("1")), bucket)
     ranked = exact_rank(df, [], order, bucket)
-    n = ranked.count()
+    n = df.count()
     t = n // (k + 1)
     starts = [n - (k - i) * t for i in range(k)]
     folds = F.filter(F.array(*(

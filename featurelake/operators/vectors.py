@@ -175,6 +175,13 @@ class CustomGroup:
     vector: Callable[[str], Column]
 
 
+def _of_width(group: CustomGroup, raw: str) -> Column:
+    """The group's vector; an error if it differs from the declared width, which would shift later groups."""
+    values = group.vector(raw)
+    return F.when(F.size(values) == group.width, values).otherwise(F.raise_error(F.concat(
+        F.lit(f"group {group.name} declares {group.width} values but gives "), F.size(values).cast("string"))))
+
+
 def section_entropy() -> CustomGroup:
     """Lowest, mean and highest entropy of a file's sections; zeros if no entropy is known."""
     def spread(column: str) -> Column:
@@ -276,7 +283,7 @@ def vectorize(records: DataFrame, version: int = 2, groups: Sequence[str] | None
     with_valid = records.withColumn("valid", valid)
     if own:
         with_valid = with_valid.withColumns({c: g.raw() for c, g in own.items()})
-        with_valid = with_valid.withColumns({c: g.vector(c) for c, g in own.items()})
+        with_valid = with_valid.withColumns({c: _of_width(g, c) for c, g in own.items()})
     out = group_columns(with_valid, chosen, [*keep, "valid", *own])
     concat = F.concat(*(F.col(f"_g_{g.name}") for g in chosen))
     zeros = F.array_repeat(F.lit(0.0).cast("float"), width)
@@ -295,7 +302,11 @@ def group_vector(df: DataFrame, group: str, keep: Sequence[str] = ("sha256",),
     return res.withColumnRenamed(f"_g_{group}", out)
 
 
-def split_groups(features: DataFrame, col: str = "features", version: int = 2) -> DataFrame:
-    """Cut a flat vector into one array column per group by running offset."""
-    cols = {g.name: F.slice(F.col(col), g.offset + 1, g.width) for g in layout.groups(version)}
+def split_groups(features: DataFrame, col: str = "features",
+                 widths: Sequence[tuple[str, int]] = layout.GROUP_WIDTHS) -> DataFrame:
+    """Cut a flat vector into one array column per group, by name and width in vector order."""
+    cols, start = {}, 1
+    for name, width in widths:
+        cols[name] = F.slice(F.col(col), start, width)
+        start += width
     return features.withColumns(cols)

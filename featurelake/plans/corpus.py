@@ -263,20 +263,29 @@ def correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def clean_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the cleaning plan on labelled records; write the plan, cleaned groups and metadata."""
-    vecs = labelled_vectors(spark, data_dir).cache()
-    plan = cleaning.cleaning_plan(vecs, spark).cache()
+def write_clean_groups(spark: SparkSession, data_dir: str) -> str:
+    """Fit the cleaning plan on labelled records; write it, its selector and the cleaned groups.  Returns their folder."""
     out_dir = new_work_dir(spark, "clean_feature_groups")
     store = stores.table_store(out_dir)
-    store.write("plan", plan)
+    store.write("vectors", labelled_vectors(spark, data_dir))
+    vecs = store.read(spark, "vectors")
+    store.write("plan", cleaning.cleaning_plan(vecs, spark))
+    plan = store.read(spark, "plan")
     selector = cleaning.selector_from_plan(plan)
     selector.write().save(f"{out_dir}/selector")
-    cleaned = selector.transform(vecs)
-    stores.write_cleaned_groups(cleaned, plan, out_dir)
-    store.write("metadata_cleaned", vecs.select("label", "sha256"))
-    vecs.unpersist()
-    return plan
+    kept = {r["group"]: r["count"] for r in plan.groupBy("group").count().collect()}
+    stores.group_store(out_dir).write(selector.transform(vecs), [(g.name, kept.get(g.name, 0)) for g in layout.groups()], "clean")
+    return out_dir
+
+
+def clean_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that cleaning keeps, in vector order; the cleaned groups and metadata are written."""
+    return stores.table_store(write_clean_groups(spark, data_dir)).read(spark, "plan")
+
+
+def load_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and cleaned features of every labelled record, put together from the stored groups."""
+    return stores.group_store(write_clean_groups(spark, data_dir)).read(spark)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,8 +298,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_sample(spark: SparkSession, data_dir: str, n: int = 50000, seed: int = 42) -> DataFrame:
     """The profiling sample's vectors, missing values filled and columns standardised over the sample."""
     sample = sample_records(spark, data_dir, n, seed).select("sha256")
-    vecs = (record_vectors(spark, data_dir).join(sample, "sha256", "left_semi")
-            .select("sha256", "label", "features").cache())
+    vecs = tables.restrict_to(record_vectors(spark, data_dir), sample).select("sha256", "label", "features").cache()
     return pca.prepare(vecs).cache()
 
 

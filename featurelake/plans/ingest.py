@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake import layout
-from featurelake.operators import content, nesting, tables, vectors
+from featurelake.operators import content, nesting, profiling, tables, vectors
 from featurelake.session import new_work_dir, read_table
 from featurelake.sources import records as sources
 from featurelake.sources import stores
@@ -47,9 +49,8 @@ def _line_status(spark: SparkSession, lines: DataFrame, job: str) -> DataFrame:
 
 
 def _vector_rows(records: DataFrame) -> DataFrame:
-    meta = tables.project_metadata(records)
-    vec = vectors.vectorize(records, keep=("sha256",))
-    return meta.join(vec, "sha256")
+    unknown = {c: F.coalesce(c, F.lit("")) for c in ("appeared", "avclass")}
+    return vectors.vectorize(records).withColumns({"label": tables.label_or_unknown(), **unknown})
 
 
 def featurize_record_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +71,7 @@ def featurize_record_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     "valid", "features"))
     parsed.unpersist()
     rows = store.read(spark, "vectors")
-    stores.write_groups(rows, out_dir, fmt="parquet")
-    store.write("metadata", rows.select("sha256", "label", "appeared", "avclass", "subset"))
+    stores.group_store(out_dir).write(rows, layout.GROUP_WIDTHS, keep=("label", "appeared", "avclass", "subset"))
     return rows
 
 
@@ -88,9 +88,13 @@ def _empty(type_sql: str):
     return F.expr(f"cast(array() as {type_sql})")
 
 
+NO_PARSER_ROWS = ("entry string, sections array<struct<name:string,size:bigint,entropy:double,vsize:bigint,props:array<string>>>, "
+                  "imports map<string,array<string>>, imports_count bigint, exports array<string>, exports_count bigint")
+
+
 def build_records(samples: DataFrame, sections: DataFrame, entries: DataFrame,
                   imports: DataFrame, exports: DataFrame, key: str = "sample_id") -> DataFrame:
-    """Raw records from whole files plus parser rows.
+    """Raw records from whole files with a ``label``, plus parser rows.
 
     Byte groups come from the content; sections, imports and exports from the
     parser rows.  A file without parser rows gets the unparsed defaults: empty
@@ -100,7 +104,18 @@ def build_records(samples: DataFrame, sections: DataFrame, entries: DataFrame,
     sec = nesting.nest_sections(sections, entries, key)
     imp = nesting.nest_imports(imports, key)
     exp = nesting.nest_exports(exports, key)
-    joined = files.join(sec, key, "left").join(imp, key, "left").join(exp, key, "left")
+    return _nested(files.join(sec, key, "left").join(imp, key, "left").join(exp, key, "left"), (key, "label"))
+
+
+def build_unparsed_records(samples: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Raw records from whole files alone, with the columns ``keep`` passed on; nothing is shuffled."""
+    files = content.byte_features(samples, keep[0], keep=keep[1:])
+    nothing = {name: F.lit(None).cast(kind) for name, kind in (c.strip().split(" ", 1) for c in re.split(r",(?= )", NO_PARSER_ROWS))}
+    return _nested(files.withColumns(nothing), keep)
+
+
+def _nested(joined: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The nested record of each file; what no parser found takes the defaults of an unparsed file."""
     zero = F.lit(0).cast("long")
     strings = F.struct(
         F.col("numstrings").alias("numstrings"), F.col("avlength").alias("avlength"),
@@ -125,7 +140,7 @@ def build_records(samples: DataFrame, sections: DataFrame, entries: DataFrame,
             "cast(array() as array<struct<name:string,size:bigint,entropy:double,vsize:bigint,"
             "props:array<string>>>)")).alias("sections"))
     return joined.select(
-        key, "sha256", F.col("label").cast("int").alias("label"), F.lit("").alias("appeared"),
+        *(F.col(c).cast("int") if c == "label" else c for c in keep), "sha256", F.lit("").alias("appeared"),
         F.lit("").alias("avclass"), "histogram", "byteentropy", strings.alias("strings"),
         general.alias("general"), header.alias("header"), section.alias("section"),
         F.coalesce(F.col("imports"), F.expr("cast(map() as map<string,array<string>>)")).alias("imports"),
@@ -146,3 +161,25 @@ def featurize_binaries(spark: SparkSession, data_dir: str) -> DataFrame:
     out.write.mode("errorifexists").parquet(f"{out_dir}/features")
     recs.unpersist()
     return spark.read.parquet(f"{out_dir}/features")
+
+
+def analyze_file_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """Digest, size, sparsity and value statistics of every file at any depth of ``folder``.
+
+    The files' raw records are written as JSON, and their feature values by name: one row a
+    file, with the values that are not 0.
+    """
+    out_dir = new_work_dir(spark, "analyze_file_folder")
+    store = stores.table_store(out_dir)
+    recs = build_unparsed_records(sources.read_binaries(spark, folder, glob).select("file", "content"), ("file",))
+    store.write("nested", recs)
+    recs = store.read(spark, "nested")
+    sources.write_records(recs, f"{out_dir}/records")
+    names = F.array(*(F.lit(row[4]) for row in layout.catalog_rows()))
+    vec = vectors.vectorize(recs.withColumn("size", F.col("general.size")), keep=("file", "sha256", "size"))
+    store.write("features", vec.select("file", "sha256", "size", "features", F.filter(
+        F.arrays_zip(names.alias("name"), F.col("features").alias("value")), lambda v: v["value"].isNull() | (v["value"] != 0)).alias("named")))
+    nonzero = F.size(F.filter("features", lambda v: v != 0))
+    rows = store.read(spark, "features").withColumn("nonzero", nonzero).withColumn(
+        "sparsity_pct", 100 * (1 - F.col("nonzero") / layout.total_width()))
+    return profiling.sample_value_stats(rows, ("file", "sha256", "size", "nonzero", "sparsity_pct"))

@@ -1,148 +1,188 @@
-"""Training jobs: progressive boosted trees, forests and networks, staged boosting, and scoring files.
+"""Training jobs: boosted trees, forests and networks with early stopping, their comparison, and scoring files.
 
-Input is the cleaned labelled corpus split 80/20 per class.  The best model is
-saved with its cleaning step as one ``PipelineModel`` and reloaded to check
-that it predicts the same; history, importance and confusion tables are
-written next to it.
+Input is the stored cleaned matrix of the labelled corpus, split 80/20 per class.  Every job
+saves its best model with the steps that prepare raw vectors for it.  The reloaded model
+then scores the test records, and must agree with the training history.  History, confusion
+matrix and column importance are written next to it.
+
+The defaults are schedules for a small corpus.  ``FULL_SCHEDULES`` holds those for one of
+hundreds of thousands of records: ``grow_boosted_model(spark, folder, **FULL_SCHEDULES["deep"])``.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import product
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake import layout
-from featurelake.operators import cleaning, content, metrics, tables, training, vectors
-from featurelake.plans.corpus import labelled_vectors, time_folds
+from featurelake.operators import cleaning, content, metrics, tables, training, trees, vectors
+from featurelake.plans.corpus import labelled_vectors, time_folds, write_clean_groups
 from featurelake.plans.vectors import record_vectors
 from featurelake.session import new_work_dir, read_table
 from featurelake.sources import stores
 
-HISTORY_COLUMNS = ["epoch", "n_trees", "train_accuracy", "train_precision", "train_recall", "train_f1",
-                   "test_accuracy", "test_precision", "test_recall", "test_f1", "is_best"]
-
-
-def training_data(spark: SparkSession, data_dir: str):
-    """Cleaned labelled rows split 80/20 per class: ``(train, test, selector, plan)``."""
-    vecs = labelled_vectors(spark, data_dir).cache()
-    plan = cleaning.cleaning_plan(vecs, spark).cache()
-    selector = cleaning.selector_from_plan(plan, output_col="x", as_vector=True)
-    split = tables.stratified_split(vecs.select("sha256", "label"))
-    rows = selector.transform(vecs.join(split.select("sha256", "split"), "sha256")) \
-        .select("sha256", F.col("label").cast("double").alias("label"), "split", "features", "x")
-    train = rows.where(F.col("split") == "train").cache()
-    test = rows.where(F.col("split") == "test").cache()
-    return train, test, selector, plan
-
-
-def _catalog(plan: DataFrame, spark: SparkSession) -> DataFrame:
-    names = layout.catalog(spark).select("global_idx", "name")
-    return plan.join(names, "global_idx").select("position", "name")
-
-
-def _finish(spark: SparkSession, job: str, selector, model, train: DataFrame, test: DataFrame,
-            plan: DataFrame, history: list[dict], columns: list[str], importance: bool = True) -> DataFrame:
-    out_dir = new_work_dir(spark, job)
-    store = stores.table_store(out_dir)
-    stages = list(selector.stages) if isinstance(selector, PipelineModel) else [selector]
-    pipeline = training.save_pipeline([*stages, model], f"{out_dir}/model")
-    reloaded = PipelineModel.load(f"{out_dir}/model")
-    raw = test.drop("x")
-    a = training.scored(pipeline, raw).select("probability")
-    b = training.scored(reloaded, raw).select("probability")
-    if a.exceptAll(b).count() or b.exceptAll(a).count():
-        raise RuntimeError("reloaded model predicts differently")
-    hist = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in history],
-                                 _history_schema(columns))
-    store.write("history", hist)
-    if importance and hasattr(model, "featureImportances"):
-        store.write("importance", training.feature_importance(model, _catalog(plan, spark), spark))
-    store.write("confusion", metrics.confusion_matrix(
-        training.scored(model, test).withColumn("run", F.lit(job)), by="run"))
-    return hist
-
-
-def _history_schema(columns: list[str]) -> str:
-    types = {"epoch": "int", "iteration": "int", "n_trees": "int", "is_best": "boolean"}
-    return ", ".join(f"{c} {types.get(c, 'double')}" for c in columns)
-
-
-def train_boosted_progressive(spark: SparkSession, data_dir: str, preset: str = "deep",
-                              trees_per_epoch: int | None = None, max_epochs: int = 50,
-                              patience: int = 10) -> DataFrame:
-    """Boosted trees grown epoch by epoch with early stopping; the best model is saved."""
-    train, test, selector, plan = training_data(spark, data_dir)
-    per_epoch = trees_per_epoch or training.PRESETS[preset]["trees_per_epoch"]
-
-    def fit(epoch, _previous):
-        return training.boosted(preset, epoch * per_epoch).fit(train)
-
-    best, history, _ = training.train_progressive(fit, train, test, max_epochs, patience=patience,
-                                                  extra=lambda e: {"n_trees": e * per_epoch})
-    return _finish(spark, "train_boosted_progressive", selector, best, train, test, plan, history,
-                   HISTORY_COLUMNS)
-
-
-def train_forest_progressive(spark: SparkSession, data_dir: str, first: int = 100, step: int = 50,
-                             last: int = 1000, patience: int = 10) -> DataFrame:
-    """Balanced random forests refitted at growing tree counts; the best forest is saved."""
-    train, test, selector, plan = training_data(spark, data_dir)
-    weighted = tables.balanced_weights(train).cache()
-    epochs = (last - first) // step + 1
-
-    def fit(epoch, _previous):
-        return training.forest(first + step * (epoch - 1)).fit(weighted)
-
-    best, history, _ = training.train_progressive(fit, train, test, epochs, patience=patience,
-                                                  extra=lambda e: {"n_trees": first + step * (e - 1)})
-    return _finish(spark, "train_forest_progressive", selector, best, train, test, plan, history,
-                   HISTORY_COLUMNS)
-
-
-def train_mlp_progressive(spark: SparkSession, data_dir: str, hidden: tuple[int, ...] = (1024, 512, 256),
-                          max_epochs: int = 100, iterations_per_epoch: int = 1, patience: int = 10) -> DataFrame:
-    """A network trained epoch by epoch from the previous weights on standardised features.
-
-    The saved pipeline is cleaning, the scaler fitted on the training split, and the network.
+FULL_SCHEDULES = {
+    "deep": {"preset": "deep", "trees_per_epoch": 500, "max_epochs": 50, "patience": 10},
+    "medium": {"preset": "medium", "trees_per_epoch": 100, "max_epochs": 60, "patience": 10},
+    "shallow": {"max_trees": 5000, "patience": 150},
+    "forest": {"first": 100, "step": 50, "last": 1000, "patience": 10},
+    "network": {"hidden": (1024, 512, 256), "max_epochs": 100, "patience": 10},
+}
+MEASURES = ("accuracy", "precision", "recall", "f1")
+
+
+@dataclass(frozen=True)
+class Prepared:
+    """Cleaned labelled rows with their split, and what turned raw vectors into them."""
+    store: stores.TableStore
+    clean: stores.TableStore
+    rows: DataFrame
+    selector: cleaning.FeatureSelector
+
+
+def _as_vector(col: str) -> Column:
+    return array_to_vector(F.transform(col, lambda v: F.coalesce(v.cast("double"), F.lit(0.0))))
+
+
+def prepared_rows(spark: SparkSession, data_dir: str, job: str) -> Prepared:
+    """The stored matrix of the corpus with an exact 80/20 split per class: ``sha256, label, split, features, x``."""
+    clean = stores.table_store(write_clean_groups(spark, data_dir))
+    matrix = stores.group_store(clean.root).read(spark)
+    split = tables.stratified_split(matrix.select("sha256", "label")).select("sha256", "split")
+    store = stores.table_store(new_work_dir(spark, job))
+    store.write("rows", matrix.join(split, "sha256").withColumn("label", F.col("label").cast("double")))
+    selector = cleaning.selector_from_plan(clean.read(spark, "plan"), output_col="x", as_vector=True)
+    return Prepared(store, clean, store.read(spark, "rows").withColumn("x", _as_vector("features")), selector)
+
+
+def _kept(prepared: Prepared, name: str, stages: list, history: list[dict]) -> DataFrame:
+    """Save a model with its preparation, reload it, let it score the test records, and write its tables."""
+    spark, store = prepared.rows.sparkSession, stores.table_store(f"{prepared.store.root}/{name}")
+    models = stores.model_store(store.root)
+    models.save(PipelineModel(stages=stages), layout.total_width())
+    test = tables.restrict_to(prepared.clean.read(spark, "vectors"), prepared.rows.where("split = 'test'"))
+    store.write("scores", training.scored(models.load(spark)[0], test, keep=("sha256",)).withColumn("model", F.lit(name)))
+    scores = store.read(spark, "scores")
+    store.write("confusion", metrics.confusion_matrix(scores, by="model"))
+    reloaded, best = metrics.binary_metrics(scores, by="model").first(), next((r for r in history if r["is_best"]), None)
+    if best and reloaded and abs(reloaded["accuracy"] - best["test_accuracy"]) > 1e-9:
+        raise RuntimeError(f"the reloaded model's accuracy is {reloaded['accuracy']}, not {best['test_accuracy']}")
+    kinds = {int: "int", bool: "boolean", float: "double"}
+    store.write("history", spark.createDataFrame(
+        [tuple(r[c] for c in history[0]) for r in history], ", ".join(f"{c} {kinds[type(v)]}" for c, v in history[0].items())))
+    return store.read(spark, "history")
+
+
+def _ranked_columns(prepared: Prepared, name: str, model) -> DataFrame:
+    """Every cleaned column by what the splits of a tree model gain from it; columns without a split have 0."""
+    spark, store = prepared.rows.sparkSession, stores.table_store(f"{prepared.store.root}/{name}")
+    model.write().save(f"{store.root}/trees")
+    gains = trees.column_gains(trees.tree_nodes(spark, f"{store.root}/trees")).withColumnRenamed("feature", "position")
+    importance = F.coalesce("importance", F.lit(0.0))
+    best_first = Window.orderBy(F.desc("importance"), "global_idx")  # one row per column of the vector
+    store.write("importance", prepared.clean.read(spark, "plan").join(gains, "position", "left")
+                .withColumn("importance", importance).select(
+                    F.row_number().over(best_first).alias("rank"), F.col("group").alias("grp"), "local_idx", "global_idx", "importance"))
+    return store.read(spark, "importance")
+
+
+def feature_importance(spark: SparkSession, data_dir: str, n_trees: int = 20, depth: int = 5) -> DataFrame:
+    """Rank every cleaned feature by how much a boosted classifier gains from it; the model is saved."""
+    prepared = prepared_rows(spark, data_dir, "feature_importance")
+    model = training.boosted("medium", n_trees, maxDepth=depth).fit(prepared.rows.where("split = 'train'"))
+    stores.model_store(prepared.store.root).save(PipelineModel(stages=[prepared.selector, model]), layout.total_width())
+    return _ranked_columns(prepared, "boosted", model)
+
+
+def _boosted(prepared: Prepared, name: str, preset: str = "deep", trees_per_epoch: int = 2, max_epochs: int = 8,
+             patience: int = 3) -> DataFrame:
+    model, history = training.grow_boosted(lambda n: training.boosted(preset, n), prepared.rows, trees_per_epoch, max_epochs,
+                                           lambda fit: prepared.store.path(f"{name}_{fit}"), patience)
+    _ranked_columns(prepared, name, model)
+    history = [{c: row[c] for c in ("epoch", "n_trees", *(f"{s}_{m}" for s in ("train", "test") for m in MEASURES), "is_best")}
+               for row in history]
+    return _kept(prepared, name, [prepared.selector, model], history)
+
+
+def _staged(prepared: Prepared, name: str, max_trees: int = 40, patience: int = 10) -> DataFrame:
+    model, history = training.stage_boosted(lambda n: training.boosted("shallow", n), prepared.rows, max_trees,
+                                            lambda fit: prepared.store.path(f"{name}_{fit}"), patience)
+    _ranked_columns(prepared, name, model)
+    return _kept(prepared, name, [prepared.selector, model], history)
+
+
+def _forest(prepared: Prepared, name: str, first: int = 10, step: int = 5, last: int = 50, patience: int = 3) -> DataFrame:
+    spark = prepared.rows.sparkSession
+    train = prepared.rows.where("split = 'train'")
+    weights = tables.balanced_weights(train.select("sha256", "label")).select("sha256", "weight")
+    prepared.store.write(f"{name}_weights", weights)
+    weighted = prepared.rows.join(prepared.store.read(spark, f"{name}_weights"), "sha256", "left").fillna(1.0, ["weight"])
+
+    def stored(table: str, df: DataFrame) -> DataFrame:
+        prepared.store.write(f"{name}_{table}", df)
+        return prepared.store.read(spark, f"{name}_{table}")
+
+    model, history = training.grow_forest(lambda n, seed: training.forest(n, seed), weighted,
+                                          list(range(first, last + 1, step)), stored, patience)
+    _ranked_columns(prepared, name, model)
+    return _kept(prepared, name, [prepared.selector, model], history)
+
+
+def _network(prepared: Prepared, name: str, hidden: tuple[int, ...] = (64, 32), max_epochs: int = 12,
+             iterations_per_epoch: int = 5, patience: int = 4) -> DataFrame:
+    scaler = cleaning.fit_standardizer(prepared.rows.where("split = 'train'"), "features", "x", as_vector=True)
+    width = len(prepared.selector.getOrDefault("indices"))
+    model, history = training.train_network(
+        lambda weights: training.network(width, hidden, iterations_per_epoch, initial=weights),
+        scaler.transform(prepared.rows.drop("x")), max_epochs, patience)
+    select = prepared.selector.copy({prepared.selector.asVector: False, prepared.selector.outputCol: "clean"})
+    return _kept(prepared, name, [select, scaler.copy({scaler.inputCol: "clean"}), model], history)
+
+
+def grow_boosted_model(spark: SparkSession, data_dir: str, **schedule) -> DataFrame:
+    """Boosted trees, a few more each epoch, until the test accuracy stops rising: metrics of every epoch."""
+    return _boosted(prepared_rows(spark, data_dir, "grow_boosted_model"), "boosted", **schedule)
+
+
+def stage_boosted_model(spark: SparkSession, data_dir: str, **schedule) -> DataFrame:
+    """One long boosted model judged after every tree; its best first trees are kept: metrics of every size."""
+    return _staged(prepared_rows(spark, data_dir, "stage_boosted_model"), "staged", **schedule).withColumnsRenamed(
+        {"n_trees": "iteration", **{f"train_{m}": f"learn_{m}" for m in ("logloss", *MEASURES)}})
+
+
+def grow_forest_model(spark: SparkSession, data_dir: str, **schedule) -> DataFrame:
+    """A class-balanced random forest that grows until the test accuracy stops rising: metrics of every size."""
+    return _forest(prepared_rows(spark, data_dir, "grow_forest_model"), "forest", **schedule)
+
+
+def train_network_model(spark: SparkSession, data_dir: str, **schedule) -> DataFrame:
+    """A network on standardised features, trained until the test accuracy stops rising: metrics of every epoch."""
+    return _network(prepared_rows(spark, data_dir, "train_network_model"), "network", **schedule)
+
+
+def select_classifier(spark: SparkSession, data_dir: str, schedules: dict[str, dict] | None = None) -> DataFrame:
+    """Train five kinds of classifier on one split and rank them on the same test records, recall first.
+
+    ``schedules`` may hold arguments for ``gbt_deep``, ``gbt_medium``, ``gbt_shallow``, ``forest``
+    and ``mlp``.  Every model stays saved under its name; ``selected`` names the best one.
     """
-    train, test, selector, plan = training_data(spark, data_dir)
-    clean = cleaning.FeatureSelector(inputCol="features", outputCol="c",
-                                     indices=selector.getOrDefault(selector.indices),
-                                     binarize=selector.getOrDefault(selector.binarize),
-                                     width=selector.getOrDefault(selector.width))
-    scaler = cleaning.fit_standardizer(clean.transform(train), "c", "x", as_vector=True)
-    prep = PipelineModel(stages=[clean, scaler])
-    s_train = prep.transform(train.drop("x")).cache()
-    s_test = prep.transform(test.drop("x")).cache()
-    width = len(selector.getOrDefault(selector.indices))
-
-    def fit(epoch, previous):
-        initial = previous.weights if previous is not None else None
-        return training.network(width, hidden, iterations_per_epoch, initial=initial).fit(s_train)
-
-    best, history, _ = training.train_progressive(fit, s_train, s_test, max_epochs, patience=patience)
-    cols = [c for c in HISTORY_COLUMNS if c != "n_trees"]
-    return _finish(spark, "train_mlp_progressive", prep, best, s_train, s_test, plan, history, cols,
-                   importance=False)
-
-
-def train_boosted_staged(spark: SparkSession, data_dir: str, max_trees: int = 5000,
-                         patience: int = 150) -> DataFrame:
-    """One long shallow boosted model with metrics after every iteration; the best prefix is kept."""
-    train, test, selector, plan = training_data(spark, data_dir)
-    model = training.boosted("shallow", max_trees).fit(train)
-    hist = training.staged_history(model, train, test).orderBy("iteration")
-    rows = [r.asDict() for r in hist.collect()]
-    best, stop = training.best_staged_iteration(rows, patience)
-    kept = [dict(r, is_best=r["iteration"] == best) for r in rows if r["iteration"] <= stop]
-    cols = ["iteration", "learn_logloss", "test_logloss", "test_accuracy", "test_precision", "test_recall",
-            "test_f1", "is_best"]
-    prefix = training.boosted("shallow", best).fit(train)
-    return _finish(spark, "train_boosted_staged", selector, prefix, train, test, plan, kept, cols)
+    prepared, chosen = prepared_rows(spark, data_dir, "select_classifier"), schedules or {}
+    kinds = {"gbt_deep": _boosted, "gbt_medium": _boosted, "gbt_shallow": _staged, "forest": _forest, "mlp": _network}
+    preset = {"gbt_deep": {"preset": "deep"}, "gbt_medium": {"preset": "medium"}}
+    for name, train in kinds.items():
+        train(prepared, name, **(preset.get(name, {}) | chosen.get(name, {})))
+    scores = spark.read.parquet(*(f"{prepared.store.root}/{name}/scores" for name in kinds))
+    names = spark.createDataFrame([(name, name) for name in kinds], "run_id string, model string")
+    judged = metrics.binary_metrics(scores.withColumnRenamed("model", "run_id"))
+    prepared.store.write("comparison", metrics.compare_runs(judged, names).drop("run_id"))
+    comparison = prepared.store.read(spark, "comparison")
+    prepared.store.write("selected", comparison.where("rank = 1").select("model"))
+    return comparison
 
 
 def whole_vector() -> cleaning.FeatureSelector:
@@ -182,26 +222,32 @@ def search_boosted_params(spark: SparkSession, data_dir: str, grid: dict[str, tu
     """Rank parameter sets of boosted trees by how much they detect at very low false-alarm rates.
 
     Each set is fitted on the earlier records of every time fold and judged on the later ones
-    by partial ROC area.  A fold that lacks a class in either part gives null.  The best set
+    by partial ROC area.  Sets that differ only in their number of trees share one fit, as the
+    larger model holds the smaller ones.  A fold that lacks a class in either part gives null.  The best set
     is written for later training.
     """
     store = stores.table_store(new_work_dir(spark, "boosted_search"))
     folds = time_folds(spark, data_dir)
-    rows = whole_vector().transform(labelled_vectors(spark, data_dir)).select("sha256", F.col("label").cast("double").alias("label"), "x")
+    rows = labelled_vectors(spark, data_dir).select("sha256", F.col("label").cast("double").alias("label"), "features")
     store.write("rows", rows.join(folds, "sha256"))
-    rows = store.read(spark, "rows")
-    sets = list(product(*grid.values()))
+    rows = store.read(spark, "rows").withColumn("x", _as_vector("features"))
+    sets, sizes = list(product(*grid.values())), sorted(grid["n_trees"])
+    shapes = list(product(*(v for c, v in grid.items() if c != "n_trees")))
+    others = [c for c in grid if c != "n_trees"]
     both = {r["fold"] for r in rows.groupBy("fold").agg(
         F.count_distinct("role", "label").alias("n")).where("n = 4").collect()}
     judged = spark.createDataFrame([], "number int, fold int, pauc double")
     for fold in sorted(both):
         train, test = (rows.where((F.col("fold") == fold) & (F.col("role") == role)) for role in ("train", "test"))
-        for number, values in enumerate(sets):
-            model = training.boosted_with(**dict(zip(grid, values))).fit(train)
-            name = f"scores_{number}_{fold}"
-            store.write(name, training.scored(model, test).withColumn("number", F.lit(number)))
-            judged = judged.unionByName(metrics.roc_auc(store.read(spark, name), by="number").select(
-                "number", F.lit(fold).alias("fold"), "pauc"))
+        for shape in shapes:
+            fixed = dict(zip(others, shape))
+            model = training.boosted_with(n_trees=sizes[-1], **fixed).fit(train)
+            for size in sizes:
+                number = sets.index(tuple(({"n_trees": size} | fixed)[c] for c in grid))
+                name = f"scores_{number}_{fold}"
+                store.write(name, training.scored(trees.first_trees(model, size), test).withColumn("number", F.lit(number)))
+                judged = judged.unionByName(metrics.roc_auc(store.read(spark, name), by="number").select(
+                    "number", F.lit(fold).alias("fold"), "pauc"))
     kinds = ", ".join(f"{c} {'int' if isinstance(v[0], int) else 'double'}" for c, v in grid.items())
     tried = spark.createDataFrame([(k, *values) for k, values in enumerate(sets)], f"number int, {kinds}")
     of_fold = [F.max(F.when(F.col("fold") == k, F.col("pauc"))).alias(f"pauc_{k}") for k in range(3)]
@@ -218,21 +264,19 @@ BYTE_GROUPS = list(layout.BYTE_GROUPS)
 
 
 def byte_records(files: DataFrame, key: str = "sample_id") -> DataFrame:
-    """``key`` plus raw histogram, byte-entropy and strings groups computed from whole files."""
-    hist = content.byte_histogram(files, key)
-    ent = content.byte_entropy_histogram(files, key)
-    strs = content.string_stats(files, key).join(content.marker_counts(files, key), key)
+    """``key`` and ``label`` plus raw histogram, byte-entropy and strings groups, in one pass over the files."""
     strings = F.struct(
         "numstrings", "avlength", F.col("printabledist").cast("array<double>").alias("printabledist"),
         "printables", "entropy", "paths", "urls", "registry", F.col("mz").alias("MZ"))
-    return hist.join(ent, key).join(strs.select(key, strings.alias("strings")), key)
+    return content.byte_features(files, key, keep=("label",)).select(key, "label", "histogram", "byteentropy", strings.alias("strings"))
 
 
 def score_binaries(spark: SparkSession, data_dir: str, n_trees: int = 20, depth: int = 5) -> DataFrame:
     """Score every file with a boosted model trained on labelled files' byte groups, saved and reloaded."""
     files = read_table(spark, data_dir, "binaries")
-    recs = byte_records(files).join(files.select("sample_id", "label"), "sample_id")
-    vecs = vectors.vectorize(recs, groups=BYTE_GROUPS, keep=("sample_id", "label")).cache()
+    files_store = stores.table_store(new_work_dir(spark, "byte_vectors"))
+    files_store.write("vectors", vectors.vectorize(byte_records(files), groups=BYTE_GROUPS, keep=("sample_id", "label")))
+    vecs = files_store.read(spark, "vectors")
     width = sum(layout.GROUP_WIDTHS[i][1] for i in range(3))
     selector = cleaning.FeatureSelector(inputCol="features", outputCol="x", indices=list(range(width)),
                                         width=width, asVector=True)

@@ -7,6 +7,9 @@ shard, line number and reason.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,13 +58,14 @@ def parse_lines(lines: DataFrame, record_schema: T.StructType = schema.RAW_RECOR
     ``sha256`` is a non-empty string.  Missing keys are allowed.
     """
     with_corrupt = T.StructType(record_schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    parsed = lines.withColumn("record", F.from_json("line", with_corrupt, PARSE_OPTIONS))
+    parsed = (lines.withColumn("record", F.from_json("line", with_corrupt, PARSE_OPTIONS))
+              .withColumn("_json", F.expr("try_parse_json(line)")))
     blank = F.col("line").rlike(r"(?U)\A\s*\z")
     # Wrapped in brackets, one JSON value with nothing after it is an array of one element.
-    whole = F.when(F.expr("json_array_length(concat('[', line, ']'))") == 1, F.expr("try_parse_json(line)"))
-    is_object = F.expr("coalesce(schema_of_variant(try_parse_json(line)) like 'OBJECT%', false)")
+    whole = F.when(F.expr("json_array_length(concat('[', line, ']'))") == 1, F.col("_json"))
+    is_object = F.expr("coalesce(schema_of_variant(_json) like 'OBJECT%', false)")
     texts = _texts(record_schema)
-    found = F.expr(f"try_variant_get(try_parse_json(line), '$', '{texts.simpleString()}')")
+    found = F.expr(f"try_variant_get(_json, '$', '{texts.simpleString()}')")
     string_ok = F.coalesce(_all_text(found, texts), F.lit(True))
     counts_ok = F.lit(True)
     for f in COUNT_FIELDS:
@@ -76,7 +80,7 @@ def parse_lines(lines: DataFrame, record_schema: T.StructType = schema.RAW_RECOR
               .when(~counts_ok, F.lit("histogram without 256 counts"))
               .when(sha.isNull() | (sha == ""), F.lit("missing sha256")))
     status = F.when(blank, F.lit("blank")).when(reason.isNull(), F.lit("ok")).otherwise(F.lit("malformed"))
-    return parsed.withColumn("status", status).withColumn("reason", reason)
+    return parsed.withColumns({"status": status, "reason": reason}).drop("_json")
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
@@ -148,12 +152,19 @@ def _regex_literal(text: str) -> str:
 
 
 def read_binaries(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Whole files under ``path`` as ``(path, sample_id, content)``; ``glob`` filters file names."""
+    """Whole files at any depth under ``path`` as ``(path, file, content)``; ``glob`` filters file names.
+
+    ``file`` is the name without folders.  A file must fit into memory as one value.  Spark's
+    reader passes over empty files, so they are taken from its list of all files.
+    """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.option("recursiveFileLookup", "true").load(path)
-    return files.select("path", F.xxhash64("path").alias("sample_id"), "content")
+    listed = spark.createDataFrame([(re.sub("^file:/+", "file:/", unquote(p)),) for p in files.inputFiles()], "path string")
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.to_binary(F.lit(""), F.lit("hex")))
+    return (files.select("path", "content").unionByName(empty)
+            .select("path", F.element_at(F.split("path", "/"), -1).alias("file"), "content"))
 
 
 def write_records(records: DataFrame, path: str) -> None:

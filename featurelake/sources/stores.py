@@ -6,13 +6,16 @@ by default so a run never overwrites another run's output.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake import layout
+from featurelake.operators.tables import join_groups, union_subsets
+from featurelake.operators.vectors import split_groups
 
 
 @dataclass(frozen=True)
@@ -48,11 +51,10 @@ class VectorStore:
         """Write the matrix by subset, large ones by many tasks, plus metadata per subset and combined."""
         (features.hint("rebalance", "subset").write.mode(mode)
          .partitionBy("subset").parquet(self.matrix_path))
-        meta = self.read(features.sparkSession).select("sha256", "label", "appeared", "avclass", "subset")
-        tables = TableStore(self.root)
-        tables.write("metadata", meta, mode)
+        spark, tables = features.sparkSession, TableStore(self.root)
         for subset in ("train", "test"):
-            tables.write(f"metadata_{subset}", meta.where(F.col("subset") == subset).drop("subset"), mode)
+            tables.write(f"metadata_{subset}", self.read(spark, subset).select("sha256", "label", "appeared", "avclass"), mode)
+        tables.write("metadata", union_subsets(*(tables.read(spark, f"metadata_{s}") for s in ("train", "test"))), mode)
 
     def read(self, spark: SparkSession, subset: str | None = None) -> DataFrame:
         """All rows, or only ``train`` / ``test`` (a partition filter: other files are not read)."""
@@ -64,50 +66,69 @@ def vector_store(root: str) -> VectorStore:
     return VectorStore(root)
 
 
-def write_groups(features: DataFrame, out_dir: str, suffix: str = "", key: str = "sha256",
-                 col: str = "features", version: int = 2, fmt: str = "csv") -> dict[str, str]:
-    """Write one table per group with columns ``key, <group>_0 .. <group>_<width-1>``."""
-    paths = {}
-    for g in layout.groups(version):
-        # Wide projections are built as SQL text: one call instead of one per column.
-        cols = [f"get(`{col}`, {g.offset + i}) as `{g.name}_{i}`" for i in range(g.width)]
-        path = f"{out_dir.rstrip('/')}/{g.name}{suffix}"
-        writer = features.selectExpr(f"`{key}`", *cols).write.mode("errorifexists")
-        (writer.option("header", True).csv(path) if fmt == "csv" else writer.parquet(path))
-        paths[g.name] = path
-    return paths
-
-
-def read_groups(spark: SparkSession, out_dir: str, suffix: str = "", key: str = "sha256",
-                version: int = 2, limit: int | None = None) -> DataFrame:
-    """Read group tables written by :func:`write_groups` back into one ``features`` array.
+@dataclass(frozen=True)
+class GroupStore:
+    """Feature groups in one table, partitioned by group and bucketed by key, next to their metadata.
 
-    Values are read as float with a declared schema; groups are joined on the key.
-    ``limit`` keeps the first rows by key.
+    Each group is a folder of its own that can be read alone.  Equal keys lie in equally
+    numbered buckets, so putting groups side by side needs no shuffle.
     """
-    out = None
-    for g in layout.groups(version):
-        schema = f"{key} string, " + ", ".join(f"{g.name}_{i} float" for i in range(g.width))
-        elements = ", ".join(f"`{g.name}_{i}`" for i in range(g.width))
-        part = (spark.read.schema(schema).option("header", True).csv(f"{out_dir.rstrip('/')}/{g.name}{suffix}")
-                .selectExpr(f"`{key}`", f"array({elements}) as `{g.name}`"))
-        out = part if out is None else out.join(part, key)
-    out = out.select(key, F.concat(*(F.col(g.name) for g in layout.groups(version))).alias("features"))
-    return out.orderBy(key).limit(limit) if limit is not None else out
-
-
-def write_cleaned_groups(cleaned: DataFrame, plan: DataFrame, out_dir: str, key: str = "sha256",
-                         col: str = "clean") -> dict[str, str]:
-    """Write one Parquet table per group of the cleaned vector (empty groups get key-only tables)."""
-    rows = plan.orderBy("position").collect()
-    paths = {}
-    for g in layout.groups():
-        mine = [r for r in rows if r["group"] == g.name]
-        cols = [f"get(`{col}`, {int(r['position'])}) as `{g.name}_{r['local_idx']}`" for r in mine]
-        path = f"{out_dir.rstrip('/')}/{g.name}_cleaned"
-        cleaned.selectExpr(f"`{key}`", *cols).write.mode("errorifexists").parquet(path)
-        paths[g.name] = path
-    return paths
+    root: str
+
+    def write(self, rows: DataFrame, widths: Sequence[tuple[str, int]], col: str = "features",
+              keep: Sequence[str] = ("label",), key: str = "sha256", buckets: int | None = None) -> None:
+        """Cut the vectors in ``col`` into groups of ``widths``, in order, and write all of them in one job.
+
+        ``rows`` is read twice: pass a stored table.  ``buckets`` defaults to the number of
+        shuffle partitions; choose it so that one bucket of all groups fits into a task.
+        """
+        spark = rows.sparkSession
+        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        meta = rows.select(key, *keep)
+        layout_rows = [(k, name, width, count, key, ", ".join(f"`{c}` {kind}" for c, kind in meta.dtypes)) for k, (name, width) in enumerate(widths)]
+        TableStore(self.root).write("group_layout", spark.createDataFrame(
+            layout_rows, "position int, grp string, width int, buckets int, key string, metadata string"))
+        named = F.array(*(F.struct(F.lit(name).alias("grp"), F.col(name).alias("values")) for name, _ in widths))
+        cut = split_groups(rows.repartition(count, key).select(key, col), col, widths)
+        groups, metadata = self._tables(spark, written=False)
+        cut.select(key, F.inline(named)).select(key, "values", "grp").write.insertInto(groups)
+        meta.repartition(count, key).write.insertInto(metadata)
+
+    def read(self, spark: SparkSession, col: str = "features") -> DataFrame:
+        """The metadata with all groups put together again in column ``col``, joined bucket by bucket."""
+        order = self._layout(spark)
+        groups, metadata = (spark.table(name) for name in self._tables(spark))
+        parts = [groups.where(F.col("grp") == r["grp"]).select(r["key"], F.col("values").alias(r["grp"])).hint("merge")
+                 for r in order]
+        return join_groups(parts, metadata, order[0]["key"]).select(
+            *metadata.columns, F.concat(*(r["grp"] for r in order)).alias(col))
+
+    def read_group(self, spark: SparkSession, name: str) -> DataFrame:
+        """One group alone as ``key, values``; the other groups' files are not read."""
+        return spark.table(self._tables(spark)[0]).where(F.col("grp") == name).drop("grp")
+
+    def _layout(self, spark: SparkSession) -> list[Row]:
+        return TableStore(self.root).read(spark, "group_layout").orderBy("position").collect()
+
+    def _tables(self, spark: SparkSession, written: bool = True) -> tuple[str, str]:
+        """The catalog's names of both tables, which a new session must define before it can use the buckets."""
+        first = self._layout(spark)[0]
+        stem = "featurelake_" + hashlib.md5(self.root.encode()).hexdigest()
+        names = f"{stem}_groups", f"{stem}_metadata"
+        key, buckets = first["key"], first["buckets"]
+        columns = (f"`{key}` string, `values` array<float>, grp string", first["metadata"])
+        for name, declared, split, folder in zip(names, columns, ("PARTITIONED BY (grp)", ""), ("groups", "metadata")):
+            if not spark.catalog.tableExists(name):
+                place = f"{self.root.rstrip('/')}/{folder}".replace("'", "\\'")
+                spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {split} CLUSTERED BY (`{key}`) "
+                          f"SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{place}'")
+                if split and written:
+                    spark.catalog.recoverPartitions(name)
+        return names
+
+
+def group_store(root: str) -> GroupStore:
+    return GroupStore(root)
 
 
 @dataclass(frozen=True)

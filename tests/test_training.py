@@ -1,38 +1,158 @@
-"""Training jobs with small declared schedules: the laws their histories must obey."""
+"""Training on made-up rows and on the small corpus: prefixes, merged forests, stop rules and saved models."""
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from conftest import data_dir
-from featurelake.plans import training
+from featurelake.operators import cleaning, training, trees
+from featurelake.plans import corpus
+from featurelake.plans import training as jobs
+from featurelake.sources import stores
+
+MEASURES = ("accuracy", "precision", "recall", "f1")
+
+
+@pytest.fixture(scope="module")
+def rows(spark, tmp_path_factory):
+    """300 made-up rows whose label mostly follows two of six columns; the last column is constant."""
+    rnd = random.Random(3)
+    data = []
+    for i in range(300):
+        x = [rnd.random() for _ in range(5)]
+        label = float(x[0] + x[1] > 1) if rnd.random() < 0.9 else float(rnd.randrange(2))
+        data.append((f"{i:04d}", label, "train" if i % 5 else "test", [*x[:4], None if i % 7 == 0 else x[4], 1.0]))
+    path = str(tmp_path_factory.mktemp("rows") / "rows")
+    spark.createDataFrame(data, "sha256 string, label double, split string, features array<float>").coalesce(1).write.parquet(path)
+    return spark.read.parquet(path).withColumn("x", array_to_vector(F.transform(
+        "features", lambda v: F.coalesce(v.cast("double"), F.lit(0.0)))))
+
+
+def learner(n):
+    return training.boosted("medium", n, maxDepth=3)
+
+
+def probabilities(model, rows):
+    return [r.p for r in model.transform(rows).orderBy("sha256").select(F.get(vector_to_array("probability"), 1).alias("p")).collect()]
+
+
+def test_first_trees_equal_a_shorter_fit(spark, rows, tmp_path):
+    train = rows.where("split = 'train'")
+    long, short = learner(7).fit(train), learner(3).fit(train)
+    cut = trees.first_trees(long, 3)
+    assert probabilities(cut, rows) == probabilities(short, rows) != probabilities(long, rows)
+    cut.write().save(str(tmp_path / "cut"))
+    assert probabilities(type(cut).load(str(tmp_path / "cut")), rows) == probabilities(short, rows)
+
+
+def test_metrics_by_size_equal_those_of_each_prefix(spark, rows, tmp_path):
+    model = learner(6).fit(rows.where("split = 'train'"))
+    model.write().save(str(tmp_path / "m"))
+    arrays = trees.tree_arrays(trees.tree_nodes(spark, str(tmp_path / "m")))
+    got = {(r.part, r.n_trees): r for r in trees.metrics_by_size(rows.repartition(3), arrays, every=2).collect()}
+    assert set(got) == {(p, n) for p in ("train", "test") for n in (2, 4, 6)}
+    for n in (2, 4, 6):
+        p = np.array(probabilities(trees.first_trees(model, n), rows))
+        known = rows.orderBy("sha256").select("label", "split").toPandas()
+        for part in ("train", "test"):
+            here, y = (known.split == part).to_numpy(), known.label.to_numpy()
+            assert got[part, n].accuracy == pytest.approx(((p > 0.5) == y)[here].mean())
+            assert got[part, n].logloss == pytest.approx(-np.log(np.where(y == 1, p, 1 - p))[here].mean())
 
 
-def _laws(rows, key):
-    assert [r[key] for r in rows] == list(range(1, len(rows) + 1))
-    assert sum(1 for r in rows if r["is_best"]) == 1
-    for r in rows:
-        p, q = r["test_precision"], r["test_recall"]
-        assert r["test_f1"] == pytest.approx(2 * p * q / (p + q) if p + q else 0.0)
+def test_growth_stops_and_keeps_the_best_epoch(spark, rows, tmp_path):
+    fits = []
+    model, history = training.grow_boosted(lambda n: fits.append(n) or learner(n), rows, 2, 9, lambda f: str(tmp_path / f), patience=2)
+    accepted, misses, best = 0.0, 0, None
+    for row in history:
+        assert misses < 2
+        if row["test_accuracy"] > accepted + training.DELTA:
+            accepted, misses, best = row["test_accuracy"], 0, row["epoch"]
+        else:
+            misses += 1
+    assert misses == 2 or len(history) == 9
+    assert [r["epoch"] for r in history if r["is_best"]] == [best] and model.getNumTrees == 2 * best
+    assert fits[0] == 6 and all(b == min(18, 2 * a) for a, b in zip(fits, fits[1:]))
 
 
-def test_boosted_progressive_laws(spark):
-    hist = training.train_boosted_progressive(spark, data_dir("sf0.01"), preset="medium",
-                                              trees_per_epoch=1, max_epochs=3, patience=2)
-    rows = [r.asDict() for r in hist.collect()]
-    _laws(rows, "epoch")
-    assert [r["n_trees"] for r in rows] == [r["epoch"] for r in rows]
+def test_stages_keep_the_most_accurate_size(spark, rows, tmp_path):
+    model, history = training.stage_boosted(learner, rows, 12, lambda f: str(tmp_path / f), patience=4)
+    accuracy = [r["test_accuracy"] for r in history]
+    best = accuracy.index(max(accuracy)) + 1
+    assert [r["n_trees"] for r in history] == list(range(1, len(history) + 1)) and len(history) == min(12, best + 4)
+    assert [r["n_trees"] for r in history if r["is_best"]] == [best] == [model.getNumTrees]
 
 
-def test_staged_laws(spark):
-    hist = training.train_boosted_staged(spark, data_dir("sf0.01"), max_trees=4, patience=2)
-    rows = [r.asDict() for r in hist.orderBy("iteration").collect()]
-    _laws(rows, "iteration")
-    best = min(rows, key=lambda r: (r["test_logloss"], r["iteration"]))
-    assert best["is_best"]
+def test_merged_votes_are_those_of_all_trees(spark, rows, tmp_path):
+    weighted = rows.withColumn("weight", F.lit(1.0))
+    tables = {}
+
+    def stored(name, df):
+        df.write.parquet(str(tmp_path / name))
+        tables[name] = spark.read.parquet(str(tmp_path / name))
+        return tables[name]
+
+    model, history = training.grow_forest(lambda n, seed: training.forest(n, seed, max_depth=4), weighted, [4, 6, 9], stored, patience=3)
+    best = next(r["n_trees"] for r in history if r["is_best"])
+    assert len(model.trees) == best
+    votes = {r.sha256: r.votes for r in tables[f"votes_{best}"].collect()}
+    raw = model.transform(weighted).select("sha256", F.get(vector_to_array("rawPrediction"), 1).alias("v")).collect()
+    assert all(votes[r.sha256] == pytest.approx(r.v) for r in raw)
+    model.write().save(str(tmp_path / "forest"))
+    assert len(type(model).load(str(tmp_path / "forest")).trees) == best
+
+
+def test_column_gains(spark, rows, tmp_path):
+    model = learner(5).fit(rows.where("split = 'train'"))
+    model.write().save(str(tmp_path / "m"))
+    gains = {r.feature: r.importance for r in trees.column_gains(trees.tree_nodes(spark, str(tmp_path / "m"))).collect()}
+    assert sum(gains.values()) == pytest.approx(1) and min(gains.values()) > 0 and 5 not in gains
+    assert gains[0] + gains[1] > 0.5
+    idle = [c for c in range(6) if c not in gains]
+    changed = rows.withColumn("x", array_to_vector(F.transform(vector_to_array("x"), lambda v, i: F.when(i.isin(idle), -9.0).otherwise(v))))
+    assert probabilities(model, changed) == probabilities(model, rows)
+
+
+def test_importance_ranks_every_cleaned_column(spark):
+    ranked = jobs.feature_importance(spark, data_dir("sf0.001"), n_trees=2, depth=3).toPandas()
+    assert sorted(ranked["rank"]) == list(range(1, len(ranked) + 1)) and ranked.global_idx.is_unique
+    assert ranked.importance.sum() == pytest.approx(1) and (ranked.importance >= 0).all()
+    ordered = ranked.sort_values("rank")
+    assert ordered.importance.is_monotonic_decreasing
+
+
+def test_network_is_saved_with_its_scaler_and_checks_the_width(spark, monkeypatch):
+    root = []
+    monkeypatch.setattr(jobs, "new_work_dir", lambda s, job: root.append(corpus.new_work_dir(s, job)) or root[-1])
+    history = jobs.train_network_model(spark, data_dir("sf0.001"), hidden=(4,), max_epochs=2, iterations_per_epoch=2)
+    assert history.where("is_best").count() <= 1 and 1 <= history.count() <= 2
+    model, width = stores.model_store(f"{root[0]}/network").load(spark)
+    narrow = spark.createDataFrame([([1.0] * (width - 1),)], "features array<float>")
+    with pytest.raises(Exception, match="width"):
+        model.transform(narrow).collect()
+
+
+def test_classifiers_are_ranked_on_the_same_records(spark):
+    small = {"gbt_deep": {"trees_per_epoch": 1, "max_epochs": 1}, "gbt_medium": {"trees_per_epoch": 1, "max_epochs": 1},
+             "gbt_shallow": {"max_trees": 1}, "forest": {"first": 2, "last": 2}, "mlp": {"hidden": (3,), "max_epochs": 1}}
+    ranked = jobs.select_classifier(spark, data_dir("sf0.001"), small).toPandas().sort_values("rank")
+    assert list(ranked["rank"]) == [1, 2, 3, 4, 5] and set(ranked.model) == set(small)
+    keys = list(zip(-ranked.recall, -ranked.f1, -ranked.precision, -ranked.accuracy, ranked.model))
+    assert keys == sorted(keys)
 
 
 def test_score_binaries(spark):
-    rows = training.score_binaries(spark, data_dir("sf0.001"), n_trees=3, depth=3).collect()
+    rows = jobs.score_binaries(spark, data_dir("sf0.001"), n_trees=3, depth=3).collect()
     assert len(rows) == 30
     assert all(0.0 <= r.probability <= 1.0 and r.prediction == int(r.probability > 0.5) for r in rows)
+
+
+def test_standard_deviation_of_constant_columns_is_one(spark, rows):
+    scaler = cleaning.fit_standardizer(rows.where("split = 'train'"), "features", "z", as_vector=True)
+    z = np.array([r.z.toArray() for r in scaler.transform(rows.where("split = 'train'")).select("z").collect()])
+    assert np.abs(z[:, 5]).max() < 1e-12 and z[:, :4].std(0) == pytest.approx(np.ones(4), rel=1e-5)
