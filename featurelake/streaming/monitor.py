@@ -4,8 +4,8 @@ The stream is read with a declared schema, de-duplicated by ``event_id`` within
 the watermark, filtered and scored by the batch rules, and passed through a
 keyed cooldown.  Rows may arrive out of order (up to the watermark delay), so
 the cooldown buffers each key's candidates and releases them in event-time
-order once the watermark has passed them; only then is the decision final.  A
-key's state is dropped once its buffer is empty and its cooldown is over.
+order once the watermark has passed their minute; only then is the decision final.  A
+key's state is dropped once nothing is pending and its cooldown is over.
 The sink is append-only and the checkpoint makes restarts exact.
 """
 
@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle,
+                                                      TimerValues)
 
 from featurelake import schema
 from featurelake.operators import detection
@@ -25,15 +26,12 @@ from featurelake.operators import detection
 WATERMARK = "1 hour"
 
 ALERT_FIELDS = ["event_id", "host", "ts", "rule", "name", "pid", "exe"]
-STATE_SCHEMA = T.StructType([
-    T.StructField("last_us", T.LongType()),
-    T.StructField("ts_us", T.ArrayType(T.LongType())),
-    T.StructField("event_id", T.ArrayType(T.LongType())),
-    T.StructField("rule", T.ArrayType(T.StringType())),
-    T.StructField("name", T.ArrayType(T.StringType())),
-    T.StructField("pid", T.ArrayType(T.LongType())),
-    T.StructField("exe", T.ArrayType(T.StringType())),
-])
+MINUTE = 60_000_000
+# Columns of a pending candidate; each is kept as an array per minute.
+PENDING = {"ts": int, "event_id": int, "rule": str, "name": str, "pid": int, "exe": str}
+PENDING_SCHEMA = ", ".join(f"{c} array<{'string' if kind is str else 'long'}>" for c, kind in PENDING.items())
+STATE_PROVIDER = ("spark.sql.streaming.stateStore.providerClass",
+                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("host", T.StringType()),
     T.StructField("ts", T.TimestampType()), T.StructField("rule", T.StringType()),
@@ -50,49 +48,69 @@ def read_snapshots(spark: SparkSession, source_dir: str, files_per_trigger: int
     return reader.parquet(source_dir)
 
 
-def cooldown_state_function(seconds: int = detection.COOLDOWN_SECONDS):
-    """The per-key state function for ``applyInPandasWithState`` (a closure, pickled by value)."""
-    gap = seconds * 1_000_000
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        host, _ = key
-        if state.exists:
-            last, ts, eid, rule, name, pid, exe = state.get
-            buf = pd.DataFrame({"ts_us": list(ts), "event_id": list(eid), "rule": list(rule),
-                                "name": list(name), "pid": list(pid), "exe": list(exe)})
-        else:
-            last, buf = None, pd.DataFrame(columns=["ts_us", "event_id", "rule", "name", "pid", "exe"])
-        parts = [buf] + [pdf.assign(ts_us=pdf["ts"].astype("datetime64[us]").astype("int64"))
-                         [["ts_us", "event_id", "rule", "name", "pid", "exe"]] for pdf in batches]
-        buf = pd.concat([p for p in parts if len(p)], ignore_index=True) if any(len(p) for p in parts) \
-            else parts[0]
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        ready = buf[buf["ts_us"].astype("int64") < watermark_us].sort_values(["ts_us", "event_id"])
-        pending = buf[buf["ts_us"].astype("int64") >= watermark_us]
+class Cooldown(StatefulProcessor):
+    """Releases a key's candidates in event-time order and emits those that pass the cooldown.
+
+    Pending rows lie in a map by minute and first event id, so a batch writes its new rows only,
+    however many are pending.  One timer per key waits for the end of its earliest minute.
+    When it fires, all minutes that the watermark has passed are decided and removed.
+    """
+
+    def __init__(self, seconds: int):
+        self.gap = seconds * 1_000_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last = handle.getValueState("last", "us long")
+        self.timer = handle.getValueState("timer", "ms long")
+        self.pending = handle.getMapState("pending", "minute long, first_id long", PENDING_SCHEMA)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        earliest = None
+        for batch in rows:
+            times = batch["ts"].astype("datetime64[us]").astype("int64")
+            for minute, new in batch.assign(ts=times).groupby(times // MINUTE):
+                self.pending.updateValue((int(minute), int(new["event_id"].iloc[0])), tuple(
+                    [None if pd.isna(v) else kind(v) for v in new[c]] for c, kind in PENDING.items()))
+                earliest = minute if earliest is None else min(earliest, minute)
+        if earliest is not None:
+            self._wake((int(earliest) + 1) * MINUTE // 1000)
+        yield pd.DataFrame()
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.timer.clear()
+        now = timerValues.getCurrentWatermarkInMs() * 1000
+        waiting = list(self.pending.keys())
+        ready = [k for k in waiting if (k[0] + 1) * MINUTE <= now]
+        last = self.last.get()[0] if self.last.exists() else None
         emitted = []
-        for row in ready.itertuples(index=False):
-            t = int(row.ts_us)
-            if last is None or t > last + gap:
+        for row in sorted((row for k in ready for row in zip(*self.pending.getValue(k))), key=lambda row: row[:2]):
+            if last is None or row[0] > last + self.gap:
                 emitted.append(row)
-                last = t
-        if len(pending):
-            state.update((last, [int(x) for x in pending["ts_us"]], [int(x) for x in pending["event_id"]],
-                          list(pending["rule"]), list(pending["name"]),
-                          [None if pd.isna(x) else int(x) for x in pending["pid"]], list(pending["exe"])))
-            state.setTimeoutTimestamp(int(pending["ts_us"].astype("int64").min()) // 1000)
-        elif last is not None and watermark_us <= last + gap:
-            state.update((last, [], [], [], [], [], []))
-            state.setTimeoutTimestamp((last + gap) // 1000)
-        elif state.exists:
-            state.remove()
-        if emitted:
-            out = pd.DataFrame(emitted)
-            yield pd.DataFrame({
-                "event_id": out["event_id"].astype("int64"), "host": host,
-                "ts": pd.to_datetime(out["ts_us"].astype("int64"), unit="us"),
-                "rule": out["rule"], "name": out["name"], "pid": out["pid"], "exe": out["exe"]})
-
-    return step
+                last = row[0]
+        for k in ready:
+            self.pending.removeKey(k)
+        if len(ready) < len(waiting):
+            self._wake((min(k[0] for k in set(waiting) - set(ready)) + 1) * MINUTE // 1000)
+        elif last is not None and last + self.gap >= now:
+            self._wake((last + self.gap) // 1000 + 1)
+        else:
+            last = None
+        self.last.clear() if last is None else self.last.update((last,))
+        out = pd.DataFrame(emitted, columns=[*PENDING])
+        yield out.assign(ts=pd.to_datetime(out["ts"].astype("int64"), unit="us"), host=key[0])[ALERT_FIELDS]
+
+    def _wake(self, ms: int) -> None:
+        """Have the key's timer fire at ``ms``, unless it fires earlier anyway."""
+        current = self.timer.get()[0] if self.timer.exists() else None
+        if current is None or ms < current:
+            if current is not None:
+                self.handle.deleteTimer(current)
+            self.handle.registerTimer(ms)
+            self.timer.update((ms,))
+
+    def close(self) -> None:
+        pass
 
 
 def monitor_alerts(stream: DataFrame, verdicts: DataFrame, watermark: str = WATERMARK,
@@ -100,20 +118,28 @@ def monitor_alerts(stream: DataFrame, verdicts: DataFrame, watermark: str = WATE
     """The alert stream: rules on non-system processes, then a per-(host, executable) cooldown."""
     deduped = stream.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["event_id"])
     candidates = detection.rule_candidates(deduped, verdicts)
-    return candidates.groupBy("host", "exe_key").applyInPandasWithState(
-        cooldown_state_function(seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    return candidates.groupBy("host", "exe_key").transformWithStateInPandas(
+        Cooldown(seconds), OUTPUT_SCHEMA, "append", "eventTime")
 
 
 def start_monitor(spark: SparkSession, source_dir: str, verdicts: DataFrame, sink_dir: str,
                   checkpoint_dir: str, files_per_trigger: int | None = None,
                   available_now: bool = True, interval: str = "5 seconds") -> StreamingQuery:
-    """Start the monitor writing alerts to Parquet at ``sink_dir`` (append-only, exactly once)."""
+    """Start the monitor writing alerts to Parquet at ``sink_dir`` (append-only, exactly once).
+
+    Its state needs RocksDB, which is chosen for this query only.
+    """
     alerts = monitor_alerts(read_snapshots(spark, source_dir, files_per_trigger), verdicts)
     writer = (alerts.writeStream.format("parquet").outputMode("append")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    name, provider = STATE_PROVIDER
+    before = spark.conf.get(name)
+    spark.conf.set(name, provider)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(name, before)
 
 
 def drain(query: StreamingQuery) -> None:
