@@ -15,7 +15,7 @@ from featurelake.operators.tables import exact_rank
 
 THRESHOLD = 0.5
 CLIP = 1e-15
-SCORE_BUCKETS = 1024
+BUCKET_BITS = 8
 PARTIAL_FPR = 0.005
 
 
@@ -101,17 +101,30 @@ def log_loss(scored: DataFrame, by: str = "run_id") -> DataFrame:
         .select(by, F.col("n").cast("long"), "loss")
 
 
+def with_quantile_bucket(df: DataFrame, by: str, value: str, bits: int = BUCKET_BITS) -> DataFrame:
+    """Add ``_b``, which grows with ``value`` and cuts the rows of each ``by`` into ``2 ** bits`` parts of near equal size.
+
+    A quantile sketch per group gives the borders, so crowded values get more of them.  Each
+    row finds its part by binary search.
+    """
+    count = 2 ** bits
+    shares = [k / count for k in range(1, count)]
+    borders = df.groupBy(by).agg(F.percentile_approx(value, shares, 20 * count).alias("_borders"))
+    place = F.aggregate(F.array(*(F.lit(2 ** k) for k in reversed(range(bits)))), F.lit(0), lambda at, step: F.when(
+        F.get("_borders", at + step - 1) < F.col(value), at + step).otherwise(at))
+    return df.join(borders, by).withColumn("_b", place).drop("_borders")
+
+
 def roc_points(scored: DataFrame, by: str = "run_id") -> DataFrame:
     """ROC vertices per group: one per distinct probability, from high to low.
 
-    Running positive and negative counts are exact: counts per (group, score
+    Running positive and negative counts are exact: counts per (group, quantile
     bucket) are cumulated in a small table and added to running sums within each
     bucket, so a run holding most rows is spread over many tasks.
     """
     per_score = scored.groupBy(by, "probability").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
-    bucket = F.least(F.floor(F.col("probability") * SCORE_BUCKETS), F.lit(SCORE_BUCKETS)).cast("int")
-    with_b = per_score.withColumn("_b", bucket)
+    with_b = with_quantile_bucket(per_score, by, "probability")
     totals = with_b.groupBy(by, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     w_b = Window.partitionBy(by).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(by, "_b", F.coalesce(F.sum("_bp").over(w_b), F.lit(0)).alias("_op"),

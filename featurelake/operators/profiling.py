@@ -112,14 +112,6 @@ def group_sparsity(vectors: DataFrame, version: int = 2) -> DataFrame:
     return out.withColumn("rank", F.row_number().over(w).cast("int")).drop("_o")
 
 
-def cells(vectors: DataFrame, col: str = "features", keep: Sequence[str] = ()) -> DataFrame:
-    """``(*keep, global_idx, value)`` with NaN read as NULL."""
-    exploded = vectors.select(*keep, F.posexplode(col).alias("global_idx", "_v"))
-    return exploded.select(*keep, F.col("global_idx").cast("int"),
-                           F.when(F.isnan("_v"), F.lit(None)).otherwise(F.col("_v")).cast("double")
-                           .alias("value"))
-
-
 _MOMENTS = [("global_idx", T.IntegerType()), ("n", T.LongType()), ("sum", T.DoubleType()),
             ("mean", T.DoubleType()), ("m2", T.DoubleType()), ("min", T.DoubleType()),
             ("max", T.DoubleType())]

@@ -146,7 +146,9 @@ def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among the leading columns of three small groups."""
-    return profiling.feature_correlations(record_vectors(spark, data_dir))
+    store = stores.table_store(new_work_dir(spark, "feature_correlations"))
+    store.write("vectors", record_vectors(spark, data_dir).select("features"))
+    return profiling.feature_correlations(store.read(spark, "vectors"))
 
 
 def top_groups(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -204,3 +205,11 @@ def test_binarize_and_width_check(spark):
     bad = spark.createDataFrame([([1.0],)], "f array<float>")
     with pytest.raises(Exception):
         sel.transform(bad).collect()
+
+
+def test_quantile_buckets_are_even_for_crowded_scores(spark):
+    rnd = random.Random(6)
+    rows = [("a", min(1.0, max(0.0, rnd.choice([0, 1]) + rnd.gauss(0, 1e-4)))) for _ in range(8000)] + [("b", 0.5)] * 3
+    got = metrics.with_quantile_bucket(spark.createDataFrame(rows, "run_id string, p double").distinct(), "run_id", "p", 4).toPandas()
+    one = got[got.run_id == "a"].sort_values("p")
+    assert one._b.is_monotonic_increasing and one.groupby("_b").size().max() <= 2 * len(one) / 16
