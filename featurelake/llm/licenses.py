@@ -121,9 +121,12 @@ def _scan(text: str | None, notices: list[Notice], rare: frozenset[bytes]) -> tu
     line = b" " + b" ".join(words) + b" "
     starts, base = [], set()
     for phrase, label in PHRASES.items():
+        counted = place = 0
         at = line.find(wanted := f" {phrase} ".encode())
         while at >= 0:
-            starts.append(line.count(b" ", 0, at))
+            place += line.count(b" ", counted, at)
+            counted = at
+            starts.append(place)
             base.add(label)
             at = line.find(wanted, at + 1)
     labels, score = set(base), float(bool(base))

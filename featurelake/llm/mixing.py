@@ -21,9 +21,12 @@ PERMUTATION_ROUNDS = 12
 
 
 def with_sizes(docs: DataFrame) -> DataFrame:
-    """``doc`` (the row), ``source`` and ``size`` (its words; a null text has none) and a row number."""
+    """``doc`` (the row), its ``id``, ``source`` and ``size`` (its words; a null text has none) and a row number.
+
+    Row numbers depend on how the input is cut, so they only part rows with the same id.
+    """
     return docs.select(
-        F.struct("*").alias("doc"), F.col("source").cast("string").alias("source"),
+        F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.monotonically_increasing_id().alias("row"))
 
@@ -63,9 +66,9 @@ def mix_blocks(sized: DataFrame, targets: DataFrame, seed: int = 7) -> DataFrame
     most once in a pass.  Documents without words have no piece.
     """
     named = targets.select(F.col("source").alias("_source"), "number")
-    sizes = sized.where("size > 0").select("row", "source", "size").join(
-        named, F.col("source").eqNullSafe(F.col("_source"))).select("row", "size", "number")
-    placed = running(stored(sizes, "mix_rows"), ["number"], F.col("size"), ["row"])
+    sizes = sized.where("size > 0").select("row", "id", "source", "size").join(
+        named, F.col("source").eqNullSafe(F.col("_source"))).select("row", "id", "size", "number")
+    placed = running(stored(sizes, "mix_rows"), ["number"], F.col("size"), ["id"], ties=["size", "row"])
     pieces = (placed.withColumn("block", F.explode(F.expr(
         f"sequence(before div {BLOCK_WORDS}, (before + size - 1) div {BLOCK_WORDS})")))
         .withColumn("start", F.greatest(F.lit(0), F.col("block") * BLOCK_WORDS - F.col("before")))
@@ -97,18 +100,22 @@ def _permuted(position: str, n: str, key: str) -> str:
 
 def mixed_sizes(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
                 repeats: int = 2) -> DataFrame:
-    """What the mix takes of every document: ``doc_id, size, source_size, target, taken``.
+    """What the mix takes of every document: ``doc_id, size, source_size, target, taken, shards``.
+
+    ``shards`` lists the output shards that hold words of the document.  The same documents give
+    the same mix, however the table is partitioned.
 
     Every row counts as a document of its own, also if its id is null or repeated.  Null and
     empty texts have size 0 and none taken.  An empty table gives no rows.
     """
-    sized = stored(with_sizes(docs).select("row", "doc.doc_id", "source", "size"), "mix_sizes")
+    sized = stored(with_sizes(docs).select("row", "id", "doc.doc_id", "source", "size"), "mix_sizes")
     targets = stored(source_targets(sized, weights, share, repeats), "mix_targets")
-    taken = mix_blocks(sized, targets).groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = mix_blocks(sized, targets).groupBy("row").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards"))
     of_source = targets.select(F.col("source").alias("_source"), "source_size", "target")
     return (sized.join(taken, "row", "left")
             .join(of_source, F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                    F.coalesce("shards", F.array().cast("array<long>")).alias("shards")))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,

@@ -76,13 +76,13 @@ class Index:
             found = Counter(lists[k])
             lists[k] = len(lists[k])
             words.append(np.array([self.word_ids.setdefault(w, len(self.word_ids)) for w in found], np.int32))
-            n = np.fromiter(found.values(), np.float32, len(found))
+            n = np.fromiter(found.values(), np.float64, len(found))
             weights.append(n * (K1 + 1) / (n + K1 * (1 - B + B * lists[k] / mean_words)))
             docs.append(np.full(len(found), place, np.int32))
         word, self.docs, weight = (np.concatenate(x) if x else np.zeros(0, np.int32) for x in (words, docs, weights))
         del words, docs, weights
         by_word = np.argsort(word, kind="stable")
-        word, self.docs, self.weights = word[by_word], self.docs[by_word], weight[by_word].astype("f4")
+        word, self.docs, self.weights = word[by_word], self.docs[by_word], weight[by_word]
         block = self.docs // BLOCK_DOCS
         new = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (block[1:] != block[:-1])][:len(word)])
         self.part_starts = np.append(new, len(word))

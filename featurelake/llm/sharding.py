@@ -2,7 +2,8 @@
 
 Documents with equal texts are linked.  All begin in pseudorandom shards.  In each round of
 label propagation, every linked group moves to the shard where most of its neighbours are,
-as long as that shard's quota lasts; groups that find no room try again with the room that is left.
+as long as that shard's quota lasts.  Groups that find no room there try again with the room
+that is left, in any shard.
 Documents without links then fill the shards up to the same size, large ones first.
 """
 
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from featurelake.llm.tables import running, stored
 
 SHARDS = 24
-ROUNDS = 6
 ROW_BYTES = 8
 # Groups larger than this share of a shard are split, so that they can be placed.
 GROUP_SHARE = 0.5
+# How far groups that would else be torn apart may fill shards beyond their even share.
+OVERFULL = 0.01
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -44,21 +46,30 @@ def _linked_groups(sized: DataFrame, shards: int, most: int) -> DataFrame:
 def _propagated(linked: DataFrame, shards: int, target: float) -> tuple[DataFrame, dict[int, int]]:
     """The shard of every group that found room, and the bytes each shard has taken.
 
-    Per round: neighbours' bytes are summed by group and shard; a group asks for the shard
-    with most of them among those with room for all of it; requests are granted by running
-    size up to the quota.
+    Per round: a group asks for the shard with most of its bytes among those with room for all
+    of it, or else for any shard with such room; requests are granted by running size up to the
+    quota.  Every shard asked takes at least one group, so the rounds end when no group is left
+    that fits anywhere.  Quotas then rise once by ``OVERFULL``, for the groups left over.
     """
     votes = stored(linked.groupBy("group", "shard").agg(F.sum("size").alias("here"))
                    .join(linked.groupBy("group").agg(F.sum("size").alias("bytes")), "group"), "shard_votes")
     taken, settled = dict.fromkeys(range(shards), 0), None
-    for _ in range(ROUNDS):
-        room = F.element_at(F.array(*(F.lit(int(target) - taken[s]) for s in range(shards))), F.col("shard") + 1)
-        asked = stored(votes.where(F.col("bytes") <= room).groupBy("group").agg(
-            F.max_by("shard", F.struct("here", F.xxhash64("group", "shard"))).alias("shard"),
-            F.first("bytes").alias("bytes")), "shard_requests")
+    quota = int(target)
+    while True:
+        free = F.array(*(F.lit(quota - taken[s]) for s in range(shards)))
+        room = F.element_at(free, F.col("shard") + 1)
+        wide = F.filter(F.transform(free, lambda left, s: F.when(left >= F.col("bytes"), s)), lambda s: s.isNotNull())
+        other = F.get(wide, F.pmod(F.xxhash64("group"), F.greatest(F.size(wide), F.lit(1))).cast("int"))
+        asked = stored(votes.groupBy("group").agg(
+            F.max_by(F.when(F.col("bytes") <= room, F.col("shard")),
+                     F.struct((F.col("bytes") <= room).alias("fits"), "here", F.xxhash64("group", "shard"))).alias("shard"),
+            F.first("bytes").alias("bytes")).withColumn("shard", F.coalesce("shard", other)).where("shard is not null"), "shard_requests")
         granted = stored(running(asked, ["shard"], F.col("bytes"), ["group"])
                          .where(F.col("before") + F.col("bytes") <= room).select("group", "shard", "bytes"), "shard_moves")
         moved = {r["shard"]: r["bytes"] for r in granted.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect()}
+        if not moved and quota == int(target):
+            quota = int(target * (1 + OVERFULL)) + 1
+            continue
         if not moved:
             break
         for shard, n in moved.items():

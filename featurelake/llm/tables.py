@@ -36,11 +36,11 @@ def held(df: DataFrame) -> DataFrame:
 
 
 def running(df: DataFrame, keys: Sequence[str], value: Column, order: Sequence[str],
-            name: str = "before", buckets: int = 1024) -> DataFrame:
+            name: str = "before", buckets: int = 1024, ties: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before each row within ``keys``.
 
     Rows are ordered by a hash bucket of the ``order`` columns, then by the columns
-    themselves.  Each task sorts one bucket; the buckets' sums, at most ``buckets`` for a
+    themselves, then by ``ties``.  Each task sorts one bucket; the buckets' sums, at most ``buckets`` for a
     key, give where each bucket starts.  So no task holds a whole key, however hot it is.
     ``keys`` must not be null.  ``df`` is read twice: pass a stored table.
     """
@@ -50,7 +50,7 @@ def running(df: DataFrame, keys: Sequence[str], value: Column, order: Sequence[s
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy(*part).agg(F.sum("_value").alias("_sum"))
               .select(*part, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start")))
-    within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*part).orderBy(*order, *ties).rowsBetween(Window.unboundedPreceding, -1)
     return (dealt.withColumn(name, F.coalesce(F.sum("_value").over(within), F.lit(0)))
             .join(starts, part)
             .withColumn(name, F.col(name) + F.col("_start"))

@@ -68,6 +68,18 @@ def test_mix_meets_targets(docs):
     assert all(target[s] <= 2 * size[s] + 1e-6 and abs(taken[s] - target[s]) <= mixing.BLOCK_WORDS for s in target)
 
 
+def test_mix_weighs_sources_and_ignores_partitions(spark):
+    """Made-up documents: sources a, b and c have enough words to take their full 5, 2 and 1 parts."""
+    rows = [(i, "w " * (5 + i % 40), s) for i, s in enumerate("a" * 600 + "b" * 400 + "c" * 300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in mixing.mixed_sizes(table.repartition(3), share=0.5).collect()}
+    targets = {s: got[i].target for i, s in ((0, "a"), (600, "b"), (1000, "c"))}
+    assert targets["a"] == pytest.approx(2.5 * targets["b"]) and targets["b"] == pytest.approx(2 * targets["c"])
+    again = {r.doc_id: r for r in mixing.mixed_sizes(table.repartition(7, "text"), share=0.5).collect()}
+    assert got == again
+    assert all(bool(r.shards) == (r.taken > 0) for r in got.values())
+
+
 def test_mixed_texts_are_parts_of_their_documents(docs):
     texts = {r.doc_id: " ".join(r.text.split()) for r in docs.collect()}
     mixed = mixing.mixed_documents(docs).collect()
@@ -195,6 +207,20 @@ def test_search_matches_full_scores(docs, monkeypatch):
         assert got == pytest.approx(sorted(scores, reverse=True)[:5], rel=1e-5)
 
 
+def test_many_pairs_of_equal_texts_stay_together(spark):
+    rows = [(i, f"pair {i // 2} " + "x" * (i // 2 % 50)) for i in range(3000)]
+    got = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    assert (got.assign(pair=got.doc_id // 2).groupby("pair").shard.nunique() == 1).mean() > 0.999
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(sizes) == 24 and sizes.max() / sizes.min() < 1.05
+
+
+def test_places_of_phrases_in_a_long_text(spark):
+    text = "CC-by x " * 60_000 + "all rights reserved"
+    r = licenses.found_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == (180_003, 60_001, 0, 180_000, "cc-by,reserved")
+
+
 def test_secrets_by_place_and_owner(spark):
     # Made-up credentials.
     copied, own = "Abcdefgh1jklmnopqrstuvwxyz12", "Zyxwvut5rqponmlkjihgfedcba98"
