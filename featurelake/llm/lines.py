@@ -161,6 +161,10 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("doc"))
     texts = rows.select("id", text.alias("text")).where("id is not null and text is not null")
     passages = _passages(stored(texts.mapInArrow(_digests, "id long, place int, end int, digest binary"), "line_runs"))
+    # Most documents neither repeat a passage nor hold a repeated one first.  Their texts stay where they are.
+    repeating = stored(passages.select("id").distinct(), "repeating_documents")
+    holding = stored(passages.select(F.col("first_id").alias("id")).distinct(), "original_documents")
+    texts = texts.join(holding, "id", "left_semi")
     # The first occurrences' text: their documents are joined, and the passages cut out.
     wanted = (passages.select(F.col("first_id").alias("id"), F.col("first_place").alias("place"), F.col("first_end").alias("end"))
               .distinct().groupBy("id").agg(F.collect_list(F.struct("place", "end")).alias("wanted")))
@@ -169,9 +173,12 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
                        .agg(F.min("o.original").alias("original")), "original_passages")
     again = (passages.join(originals, ["first_id", "first_place", "first_end"])
              .groupBy("id").agg(F.collect_list(F.struct("places", "original")).alias("again")))
-    cleaned = rows.join(again, "id", "left").select("doc", without(text, "again").alias("found"))
+    cleaned = rows.join(repeating, "id", "left_semi").join(again, "id", "left").select("doc", without(text, "again").alias("found"))
     columns = [F.col("found.text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
-    return cleaned.select(*columns, F.col("found.removed").alias("removed_chunks"))
+    others = rows.join(repeating, "id", "left_anti").select(
+        *(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns),
+        F.array().cast("array<string>").alias("removed_chunks"))
+    return cleaned.select(*columns, F.col("found.removed").alias("removed_chunks")).unionByName(others)
 
 
 def with_unique_lines(docs: DataFrame) -> DataFrame:
