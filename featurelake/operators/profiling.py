@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurelake import layout
+from featurelake.operators.metrics import with_quantile_bucket
 
 LABEL_NAMES = {-1: "Unknown", 0: "Benign", 1: "Malware"}
 
@@ -112,6 +113,8 @@ def group_sparsity(vectors: DataFrame, version: int = 2) -> DataFrame:
     return out.withColumn("rank", F.row_number().over(w).cast("int")).drop("_o")
 
 
+DRIFT_BUCKET_BITS = 4
+
 _MOMENTS = [("global_idx", T.IntegerType()), ("n", T.LongType()), ("sum", T.DoubleType()),
             ("mean", T.DoubleType()), ("m2", T.DoubleType()), ("min", T.DoubleType()),
             ("max", T.DoubleType())]
@@ -392,3 +395,27 @@ def sample_value_stats(vectors: DataFrame, keep: Sequence[str] = ("sha256",)) ->
         F.col("_mean").alias("mean"),
         F.when(F.col("_n") > 0, median).alias("median"),
         F.when(F.col("_n") > 0, std).alias("std"))
+
+
+def drift(vectors: DataFrame, spark: SparkSession, version: int = 2, part: str = "subset") -> DataFrame:
+    """Kolmogorov-Smirnov distance of every column between the parts ``train`` and ``test``; missing values are left out.
+
+    Equal values of a column are counted first.  Their running shares are then taken per
+    quantile bucket and offset by the buckets before, so no task holds a whole column.
+    """
+    cells = vectors.select(part, F.posexplode("features").alias("global_idx", "value")).where("value is not null and not isnan(value)")
+    counts = cells.groupBy("global_idx", "value").agg(
+        *(F.count_if(F.col(part) == name).alias(name) for name in ("train", "test"))).where("train + test > 0")
+    placed = with_quantile_bucket(counts, "global_idx", "value", DRIFT_BUCKET_BITS)
+    sums = placed.groupBy("global_idx", "_b").agg(F.sum("train").alias("_train"), F.sum("test").alias("_test"))
+    column = Window.partitionBy("global_idx")
+    earlier = column.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("global_idx", "_b", *(F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in ("train", "test")),
+                          *(F.sum(f"_{c}").over(column).alias(f"n_{c}") for c in ("train", "test")))
+    within = Window.partitionBy("global_idx", "_b").orderBy("value")
+    shares = [(F.sum(c).over(within) + F.col(f"_{c}")) for c in ("train", "test")]
+    running = placed.join(offsets, ["global_idx", "_b"]).select(
+        "global_idx", "n_train", "n_test", F.try_divide(shares[0], F.col("n_train")).alias("a"), F.try_divide(shares[1], F.col("n_test")).alias("b"))
+    found = running.groupBy("global_idx").agg(F.max("n_train").alias("n_train"), F.max("n_test").alias("n_test"), F.max(F.abs(F.col("a") - F.col("b"))).alias("ks"))
+    return layout.catalog(spark, version).join(found, "global_idx", "left").select(
+        "global_idx", "grp", "local_idx", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_train", "n_test")), "ks")

@@ -265,6 +265,11 @@ def correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the test subset has drifted away from the training subset, column by column."""
+    return profiling.drift(record_vectors(spark, data_dir).where("subset in ('train', 'test')"), spark)
+
+
 def write_clean_groups(spark: SparkSession, data_dir: str) -> str:
     """Fit the cleaning plan on labelled records; write it, its selector and the cleaned groups.  Returns their folder."""
     out_dir = new_work_dir(spark, "clean_feature_groups")

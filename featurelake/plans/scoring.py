@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake.operators import detection, metrics, tables
@@ -237,3 +237,37 @@ def operating_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def family_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which malware families each run misses, worst first."""
     return metrics.family_recall(scored(spark, data_dir), records(spark, data_dir).select("sha256", "avclass"))
+
+
+def trace_malware_spread(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """On which hosts each condemned executable ran, in what order, and how often before the verdict existed."""
+    s = scores(spark, data_dir)
+    chosen = run if run is not None else detection.default_run(s)
+    since = (s.where((F.col("run_id") == F.lit(chosen)) & (F.col("probability") > metrics.THRESHOLD))
+             .groupBy(F.lower("sha256").alias("sha256")).agg(F.min("scored_at").alias("condemned_at")))
+    condemned = verdicts(spark, data_dir, chosen).where("verdict = 1").select("sha256").join(since, "sha256")
+    seen = user_events(spark, data_dir).where("sha256 <> ''").select(F.lower("sha256").alias("sha256"), "host", "ts")
+    on_host = seen.join(condemned, "sha256").groupBy("sha256", "host", "condemned_at").agg(
+        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"), F.count(F.lit(1)).alias("n_observations"),
+        F.count_if(F.col("ts") < F.col("condemned_at")).alias("n_before"))
+    order = Window.partitionBy("sha256").orderBy("first_seen", "host")
+    return on_host.select("sha256", "host", F.row_number().over(order).alias("arrival"), "first_seen", "last_seen",
+                          "n_observations", "condemned_at", "n_before")
+
+
+def evaluate_detection_rules(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """What the model, keyword and behaviour rules catch, miss and accuse wrongly among executables of known label."""
+    labels = (tables.labelled_only(records(spark, data_dir)).groupBy(F.lower("sha256").alias("sha256"))
+              .agg(F.max("label").alias("label")))
+    seen = (user_events(spark, data_dir).groupBy(F.lower("sha256").alias("sha256"))
+            .agg(F.max(detection.keyword_hit()).alias("keyword"), F.max(detection.behavior_hit()).alias("behavior")))
+    judged = (seen.join(labels, "sha256").join(verdicts(spark, data_dir, run), "sha256", "left")
+              .withColumn("model", F.coalesce(F.col("verdict") == 1, F.lit(False)))
+              .withColumn("any", F.col("model") | F.col("keyword") | F.col("behavior")))
+    rules = ("model", "keyword", "behavior", "any")
+    counts = judged.agg(*(F.count_if((F.col("label") == label) & (F.col(rule) == hit)).alias(f"{cell}_{rule}")
+                          for rule in rules for cell, label, hit in (("tp", 1, True), ("fp", 0, True), ("fn", 1, False), ("tn", 0, False))))
+    rows = counts.select(F.inline(F.array(*(F.struct(F.lit(rule).alias("rule"), *(F.col(f"{cell}_{rule}").alias(cell)
+                                                                                  for cell in ("tp", "fp", "fn", "tn"))) for rule in rules))))
+    return rows.withColumns({name: F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col(other)), F.lit(0.0))
+                             for name, other in (("precision", "fp"), ("recall", "fn"))})

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake import layout
-from featurelake.operators import cleaning, content, metrics, tables, training, trees, vectors
+from featurelake.operators import cleaning, content, detection, metrics, tables, training, trees, vectors
 from featurelake.plans.corpus import labelled_vectors, time_folds, write_clean_groups
+from featurelake.plans.scoring import user_events
 from featurelake.plans.vectors import record_vectors
 from featurelake.session import new_work_dir, read_table
 from featurelake.sources import stores
@@ -191,11 +192,10 @@ def whole_vector() -> cleaning.FeatureSelector:
     return cleaning.FeatureSelector(inputCol="features", outputCol="x", indices=list(range(width)), width=width, asVector=True)
 
 
-def train_corpus_classifier(spark: SparkSession, data_dir: str, n_trees: int = 20, depth: int = 5) -> DataFrame:
-    """Malware probability of every record, by a boosted model fitted on the labelled training subset.
+def corpus_classifier(spark: SparkSession, data_dir: str, n_trees: int, depth: int) -> stores.TableStore:
+    """Fit a boosted model on the labelled training subset, save and reload it, and score every record with it.
 
-    The model is saved and reloaded before it scores.  Accuracy, precision, recall and F1 on
-    the labelled test subset are written next to it.
+    The folder returned holds ``vectors``, the ``model``, its ``trees``, ``scores`` and ``test_metrics``.
     """
     out_dir = new_work_dir(spark, "corpus_classifier")
     store, models = stores.table_store(out_dir), stores.model_store(out_dir)
@@ -205,13 +205,73 @@ def train_corpus_classifier(spark: SparkSession, data_dir: str, n_trees: int = 2
         F.col("label").cast("double").alias("label"), "x")
     model = training.boosted("shallow", n_trees, maxDepth=depth, maxBins=32).fit(fitted)
     models.save(PipelineModel(stages=[selector, model]), layout.total_width())
-    probability = F.get(vector_to_array("probability"), 1)
-    store.write("scores", models.load(spark)[0].transform(vecs).select(
-        "sha256", "subset", "label", probability.alias("probability"),
-        (probability > metrics.THRESHOLD).cast("int").alias("prediction")))
+    model.write().save(store.path("trees"))
+    store.write("scores", training.scored(models.load(spark)[0], vecs, keep=("sha256", "subset")))
     scores = store.read(spark, "scores")
     store.write("test_metrics", metrics.binary_metrics(scores.where("subset = 'test' and label in (0, 1)"), by="subset"))
-    return scores
+    return store
+
+
+def train_corpus_classifier(spark: SparkSession, data_dir: str, n_trees: int = 20, depth: int = 5) -> DataFrame:
+    """Malware probability of every record, by a boosted model fitted on the labelled training subset.
+
+    Accuracy, precision, recall and F1 on the labelled test subset are written next to the saved model.
+    """
+    return corpus_classifier(spark, data_dir, n_trees, depth).read(spark, "scores").select(
+        "sha256", "subset", "label", "probability", "prediction")
+
+
+def explain_verdicts(spark: SparkSession, data_dir: str, n_trees: int = 20, depth: int = 5) -> DataFrame:
+    """How far each feature of a condemned record moved the model's score, and in which direction."""
+    store = corpus_classifier(spark, data_dir, n_trees, depth)
+    model = trees.tree_arrays(trees.tree_nodes(spark, store.path("trees")))
+    condemned = store.read(spark, "scores").where("prediction = 1").select("sha256", "probability")
+    rows = store.read(spark, "vectors").join(condemned, "sha256")
+    store.write("condemned", rows.select("sha256", "probability", "features"))
+    rows = store.read(spark, "condemned")
+    strongest = Window.partitionBy("sha256").orderBy(F.desc(F.abs("contribution")), "global_idx")
+    names = F.broadcast(layout.catalog(spark).select("global_idx", "grp", "local_idx"))  # one row per column
+    return (trees.explained(rows, model).join(rows, "sha256").join(names, "global_idx").select(
+        "sha256", "probability", F.lit(2 * float(model.value[model.first].sum())).alias("base"),
+        F.row_number().over(strongest).alias("rank"), "grp", "local_idx", "global_idx",
+        F.get("features", F.col("global_idx")).alias("value"), "contribution"))
+
+
+def guard_fleet(spark: SparkSession, data_dir: str, n_trees: int = 20, depth: int = 5) -> DataFrame:
+    """Train a classifier on the corpus, judge every executable of the fleet with it, and raise alerts.
+
+    Its scores are written as a new run in the form of ``scan_scores``, and the alerts as a table.
+    """
+    store = corpus_classifier(spark, data_dir, n_trees, depth)
+    judged = store.read(spark, "scores").groupBy(F.lower("sha256").alias("sha256")).agg(F.max("probability").alias("probability"))
+    events = user_events(spark, data_dir)
+    seen = tables.restrict_to(judged, events.select(F.lower("sha256").alias("sha256")))
+    store.write("run", seen.select(F.xxhash64("sha256").alias("score_id"), F.lit(store.root.rsplit("/", 1)[-1]).alias("run_id"), "sha256",
+                                   F.current_timestamp().alias("scored_at"), "probability"))
+    run = store.read(spark, "run")
+    verdicts = run.select("sha256", metrics.prediction().alias("verdict"))
+    alerts = detection.alert_cooldown(detection.rule_candidates(events, verdicts)).select(*detection.alert_columns())
+    known = events.select("event_id", F.lower("sha256").alias("sha256")).join(run.select("sha256", "probability"), "sha256")
+    store.write("alerts", alerts.join(known.drop("sha256"), "event_id", "left"))
+    return store.read(spark, "alerts")
+
+
+def find_suspect_labels(spark: SparkSession, data_dir: str, folds: int = 5, n_trees: int = 5, depth: int = 5) -> DataFrame:
+    """Labelled records by how much a model that never saw them doubts their label, most doubtful first."""
+    store = stores.table_store(new_work_dir(spark, "suspect_labels"))
+    ranked = tables.exact_rank(labelled_vectors(spark, data_dir).withColumn("_h", tables.seeded_hash(42, "sha256")), ["label"],
+                               [F.col("_h"), F.col("sha256")], tables.hash_bucket(F.col("_h")))
+    store.write("rows", ranked.select("sha256", F.col("label").cast("double"), (F.col("rank0") % folds).cast("int").alias("fold"), "features"))
+    rows = store.read(spark, "rows").withColumn("x", _as_vector("features"))
+    for fold in range(folds):
+        model = training.boosted("medium", n_trees, maxDepth=depth).fit(rows.where(F.col("fold") != fold))
+        store.write(f"fold_{fold}", training.scored(model, rows.where(F.col("fold") == fold), keep=("sha256", "fold")))
+    doubt = F.when(F.col("label") == 0, F.col("probability")).otherwise(1 - F.col("probability"))
+    judged = spark.read.parquet(*(store.path(f"fold_{fold}") for fold in range(folds))).withColumn("doubt", doubt)
+    store.write("judged", judged)
+    order = tables.exact_rank(store.read(spark, "judged"), [], [F.desc("doubt"), F.col("sha256")], F.floor((1 - F.col("doubt")) * 4096))
+    return order.select("sha256", "label", "fold", "probability", "doubt", (F.col("prediction") != F.col("label")).alias("suspect"),
+                        (F.col("rank0") + 1).cast("int").alias("rank"))
 
 
 # Parameters that a search tries by default, in every combination.
