@@ -40,6 +40,11 @@ def restrict_to(features: DataFrame, keys: DataFrame, key: str = "sha256") -> Da
     return features.join(keys.select(key), key, "left_semi")
 
 
+def missing_from(rows: DataFrame, keys: DataFrame, key: str = "sha256") -> DataFrame:
+    """Rows whose key doesn't appear in ``keys`` (an anti join)."""
+    return rows.join(keys.select(key), key, "left_anti")
+
+
 def join_groups(tables: Sequence[DataFrame], metadata: DataFrame, key: str = "sha256") -> DataFrame:
     """Put group tables and metadata side by side by key (1:1 inner joins)."""
     out = metadata

@@ -75,13 +75,47 @@ def featurize_record_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+STORED = ("sha256", "subset", "label", "appeared", "avclass", "valid", "features")
+
+
+def _corpus_store(spark: SparkSession, data_dir: str, job: str) -> stores.VectorStore:
+    recs = vectors.distinct_records(read_table(spark, data_dir, "pe_records"))
+    store = stores.vector_store(new_work_dir(spark, job))
+    store.write(_vector_rows(recs).select(*STORED))
+    return store
+
+
 def build_vector_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectorise the corpus into a store partitioned by subset and read it back."""
-    recs = vectors.distinct_records(read_table(spark, data_dir, "pe_records"))
-    rows = _vector_rows(recs).select("sha256", "subset", "label", "appeared", "avclass", "valid", "features")
-    store = stores.vector_store(new_work_dir(spark, "build_vector_store"))
-    store.write(rows)
-    return store.read(spark).select("sha256", "subset", "label", "appeared", "avclass", "valid", "features")
+    return _corpus_store(spark, data_dir, "build_vector_store").read(spark).select(*STORED)
+
+
+def add_shards(spark: SparkSession, store: stores.VectorStore, lines: DataFrame) -> DataFrame:
+    """Vectorise the records of shard ``lines`` that ``store`` lacks, add them to it, and return them.
+
+    A record whose ``sha256`` is stored already is dropped before anything is computed for it,
+    whatever else it says.  Rejected lines are written with their reason.  Adding the same
+    shards again adds nothing.
+    """
+    arrivals = stores.table_store(new_work_dir(spark, "arrivals"))
+    arrivals.write("parsed", sources.parse_lines(lines))
+    parsed = arrivals.read(spark, "parsed")
+    arrivals.write("rejects", sources.rejects(parsed))
+    new = tables.missing_from(sources.accepted_records(parsed), store.read(spark))
+    arrivals.write("added", _vector_rows(new).select(*STORED))
+    added = arrivals.read(spark, "added")
+    store.extend(added)
+    return added
+
+
+def extend_vector_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored corpus after newly arrived shards were added to it; ``added`` marks their records."""
+    store = _corpus_store(spark, data_dir, "extend_vector_store")
+    held = store.read(spark)  # keeps to the files that are there now
+    added = add_shards(spark, store, record_lines(spark, data_dir))
+    columns = (*STORED[:-1], "added", STORED[-1])
+    return (held.withColumn("added", F.lit(False)).select(*columns)
+            .unionByName(added.withColumn("added", F.lit(True)).select(*columns)))
 
 
 def _empty(type_sql: str):

@@ -274,6 +274,39 @@ def find_suspect_labels(spark: SparkSession, data_dir: str, folds: int = 5, n_tr
                         (F.col("rank0") + 1).cast("int").alias("rank"))
 
 
+def model_ageing(spark: SparkSession, data_dir: str, n_trees: int = 5, depth: int = 5) -> DataFrame:
+    """How well a classifier trained on everything known up to a month does in each later month.
+
+    Measures are null where the records up to a month lack a class, as nothing can be learned then.
+    """
+    store = stores.table_store(new_work_dir(spark, "model_ageing"))
+    dated = vectors.distinct_records(read_table(spark, data_dir, "pe_records").where("label in (0, 1) and appeared <> ''"))
+    store.write("rows", vectors.vectorize(dated, keep=("label", "appeared")).select(
+        F.col("label").cast("double"), "appeared", "features"))
+    rows = store.read(spark, "rows").withColumn("x", _as_vector("features"))
+
+    in_order = Window.orderBy("appeared")  # one row a month
+    later = F.collect_list(F.struct(F.col("appeared").alias("tested"), F.col("n").alias("n_test"))).over(
+        in_order.rowsBetween(1, Window.unboundedFollowing))
+    store.write("months", rows.groupBy("appeared").agg(F.count(F.lit(1)).alias("n"), F.collect_set("label").alias("labels")).select(
+        F.col("appeared").alias("trained_to"), F.sum("n").over(in_order).alias("n_train"), later.alias("later"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("labels").over(in_order)))).alias("classes")))
+    months = store.read(spark, "months").where(F.size("later") > 0)
+
+    judged = spark.createDataFrame([], "trained_to string, tested string, accuracy double, precision double, recall double, f1 double")
+    for k, month in enumerate(months.where("classes = 2").select("trained_to").orderBy("trained_to").collect()):
+        until = F.lit(month["trained_to"])
+        model = training.boosted("shallow", n_trees, maxDepth=depth, maxBins=32).fit(rows.where(F.col("appeared") <= until))
+        # All fitted months count as the last of them.
+        scores = training.scored(model, rows.withColumn("tested", F.greatest("appeared", until)), keep=("tested",))
+        store.write(f"measures_{k}", metrics.binary_metrics(scores, by="tested").withColumn("trained_to", until))
+        judged = judged.unionByName(store.read(spark, f"measures_{k}").select(judged.columns))
+    fitted = judged.where("tested = trained_to").select("trained_to", F.col("accuracy").alias("train_accuracy"))
+    return (months.select("trained_to", "n_train", F.inline("later")).join(fitted, "trained_to", "left")
+            .join(judged, ["trained_to", "tested"], "left")
+            .select("trained_to", "tested", "n_train", "n_test", "train_accuracy", "accuracy", "precision", "recall", "f1"))
+
+
 # Parameters that a search tries by default, in every combination.
 SEARCH_GRID = {"n_trees": (5,), "learning_rate": (0.05,), "max_leaves": (4, 16), "feature_share": (0.5,), "row_share": (0.8,)}
 

@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.operators.tables import join_groups, union_subsets
+from featurelake.operators.tables import join_groups, missing_from, union_subsets
 from featurelake.operators.vectors import split_groups
 
 
@@ -56,6 +56,21 @@ class VectorStore:
             tables.write(f"metadata_{subset}", self.read(spark, subset).select("sha256", "label", "appeared", "avclass"), mode)
         tables.write("metadata", union_subsets(*(tables.read(spark, f"metadata_{s}") for s in ("train", "test"))), mode)
 
+    def extend(self, features: DataFrame) -> None:
+        """Append rows to the matrix, and to the metadata tables what the matrix holds beyond them.
+
+        Stored files are left alone.  If a run breaks off between the two steps, the next one
+        completes the metadata.
+        """
+        features.hint("rebalance", "subset").write.mode("append").partitionBy("subset").parquet(self.matrix_path)
+        spark, tables = features.sparkSession, TableStore(self.root)
+
+        for subset in ("train", "test"):
+            rows = self.read(spark, subset).select("sha256", "label", "appeared", "avclass")
+            tables.write(f"metadata_{subset}", missing_from(rows, tables.read(spark, f"metadata_{subset}")), "append")
+        both = union_subsets(*(tables.read(spark, f"metadata_{s}") for s in ("train", "test")))
+        tables.write("metadata", missing_from(both, tables.read(spark, "metadata")), "append")
+
     def read(self, spark: SparkSession, subset: str | None = None) -> DataFrame:
         """All rows, or only ``train`` / ``test`` (a partition filter: other files are not read)."""
         df = spark.read.parquet(self.matrix_path)
