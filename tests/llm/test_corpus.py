@@ -215,6 +215,15 @@ def test_many_pairs_of_equal_texts_stay_together(spark):
     assert len(sizes) == 24 and sizes.max() / sizes.min() < 1.05
 
 
+def test_documents_that_share_lines_meet(spark):
+    # Made-up families of ten different texts with three common lines, among texts without any.
+    rows = [(i, "\n".join([f"family {i // 10} says this in line {k} of everyone" for k in range(3)] + [prose(i, 12)])) for i in range(1000)]
+    rows += [(i, prose(i)) for i in range(1000, 3000)]
+    got = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), 4).toPandas().set_index("doc_id").shard
+    together = [got[k:k + 10].value_counts().iloc[0] for k in range(0, 1000, 10)]
+    assert sum(together) > 900  # at random, about 450 would be with most of their family
+
+
 def test_places_of_phrases_in_a_long_text(spark):
     text = "CC-by x " * 60_000 + "all rights reserved"
     r = licenses.found_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
