@@ -61,7 +61,7 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten documents that match best by BM25 for every twentieth document."""
+    """The ten other documents that match best by BM25 for every twentieth document."""
     docs = read_table(spark, data_dir, "documents")
     return search.best_matches(docs, docs.where("doc_id % 20 = 0"))
 

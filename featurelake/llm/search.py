@@ -5,10 +5,14 @@ posting list by blocks of documents and keeps each part's highest score.  For a
 sums bound what any document of a block can reach.  Blocks are opened from the highest bound
 down, and those below the k-th best score found so far are skipped.  Scores use the word
 counts of the whole corpus, so the shards' best k merge to the exact best k overall.
+
+Every shard gets the queries' words once, with a number each, and the queries as packed lists
+of these numbers.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelake.llm.tables import stored
+from featurelake.llm.tables import running, stored
 
 SHARD_DOCS = 10_000
 BLOCK_DOCS = 64
@@ -27,14 +31,38 @@ K1, B = 1.2, 0.75
 COUNTED_WORDS = 500_000
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+def _words(text: bytes | None) -> list[bytes]:
+    return (text or b"").lower().split()
 
 
 def _distinct(texts: pd.Series) -> pd.Series:
     return pd.Series([list(set(_words(t))) for t in texts])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Ascending numbers as compressed steps."""
+    return zlib.compress(np.diff(numbers, prepend=0).astype("i8").tobytes(), 1)
+
+
+def _unpacked(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(steps), "i8"))
+
+
+def _packed_queries(numbers: pd.Series) -> pd.Series:
+    return numbers.map(lambda n: _packed(np.sort(n)))
+
+
+def _packed_vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``number, word, docs`` become one row a batch; words hold no white space, so line feeds part them."""
+    for batch in batches:
+        if batch.num_rows:
+            rows = batch.sort_by("number")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([zlib.compress(b"\n".join(rows["word"].to_pylist()), 1)], pa.binary()),
+                 pa.array([_packed(rows["number"].to_numpy())], pa.binary()),
+                 pa.array([zlib.compress(rows["docs"].to_numpy().tobytes(), 1)], pa.binary())], ["text", "numbers", "docs"])
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many documents hold each word; the row without a word counts documents and all their words."""
     docs = total = 0
@@ -65,7 +93,7 @@ def _spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 class Index:
     """The inverted index of one shard."""
 
-    def __init__(self, ids: list[int], texts: list[str | None], mean_words: float):
+    def __init__(self, ids: list[int], texts: list[bytes | None], mean_words: float):
         lists = [_words(t) for t in texts]
         # Documents with like words and lengths share blocks, which keeps the blocks' bounds low.
         order = sorted(range(len(ids)), key=lambda k: (_character(lists[k]), len(lists[k])))
@@ -89,12 +117,25 @@ class Index:
         self.part_blocks, self.part_most = block[new], (np.maximum.reduceat(self.weights, new) if len(new) else weight)
         self.word_parts = np.searchsorted(word[new], np.arange(len(self.word_ids) + 1))
 
-    def best(self, words: list[bytes], values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents that share a word with the query."""
-        known = [(self.word_ids[w], n) for n, w in enumerate(words) if w in self.word_ids]
-        if not known:
+        self.known = np.zeros((0, 2), np.int64), np.zeros(0)
+
+    def learn(self, words: list[bytes], numbers: np.ndarray, values: np.ndarray) -> None:
+        """Take in the numbers and values of query words; those that no document holds are passed over."""
+        found = [(n, self.word_ids[w]) for n, w in enumerate(words) if w in self.word_ids]
+        if found:
+            at, own = np.array(found).T
+            pairs = np.concatenate([self.known[0], np.column_stack([numbers[at], own])])
+            order = np.argsort(pairs[:, 0])
+            self.known = pairs[order], np.concatenate([self.known[1], values[at]])[order]
+
+    def best(self, numbers: np.ndarray, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best documents that share a word with the query, but for id ``without``."""
+        pairs, values = self.known
+        place = np.searchsorted(pairs[:, 0], numbers)
+        place = place[np.append(pairs[:, 0], -1)[place] == numbers]
+        if not len(place):
             return np.zeros(0, np.int64), np.zeros(0)
-        at, which = np.array(known).T
+        at, which = pairs[place, 1], place
         first, end = self.word_parts[at], self.word_parts[at + 1]
         parts, value = _spread(first, end), np.repeat(values[which], end - first)
         blocks = self.part_blocks[parts]
@@ -111,6 +152,8 @@ class Index:
             postings = _spread(starts, ends)
             scores += np.bincount(self.docs[postings], self.weights[postings] * np.repeat(value[chosen], ends - starts),
                                   len(scores))
+            if without is not None:
+                scores[self.ids == without] = 0
             least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
         found = np.flatnonzero((scores >= least) & (scores > 0))
         found = found[np.lexsort((self.ids[found], -scores[found]))[:k]]
@@ -124,55 +167,62 @@ def _character(words: list[bytes]) -> bytes:
 
 
 def best_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """``query_id, doc_id, score, rank``: for each query document the ``k`` best of all ``docs``.
+    """``query_id, doc_id, score, rank``: for each query document the ``k`` best of all other ``docs``.
 
     Words are runs without white space, letters A-Z in lower case; each distinct word of a
     query counts once.  Equal scores go by the smaller id.  Null and empty texts match nothing;
-    rows without an id are left out; repeated rows compete each.
+    rows without an id are left out; repeated rows compete each, but none with its own id.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
+    id_and_text = F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").cast("binary").alias("text")
+    texts = docs.where("doc_id is not null").select(*id_and_text)
     counts = stored(texts.select("text").mapInArrow(_word_counts, "word binary, docs long, words long")
                     .groupBy("word").agg(F.sum("docs").alias("docs"), F.sum("words").alias("words")), "word_counts")
     corpus = counts.where("word is null").first()
     n, mean_words = (corpus["docs"], max(1.0, corpus["words"] / max(1, corpus["docs"]))) if corpus else (0, 1.0)
     shards = max(1, -(-n // SHARD_DOCS))
 
-    asked = (queries.where("doc_id is not null").select(F.monotonically_increasing_id().alias("query"),
-                                                        F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")))
-    rarity = F.log1p((n - F.col("docs") + 0.5) / (F.col("docs") + 0.5)).alias("value")
-    weighed = (asked.select("query", "id", F.explode(F.pandas_udf(_distinct, "array<binary>")("text")).alias("word"))
-               .join(counts.where("word is not null").select("word", rarity), "word")
-               .groupBy("query", "id").agg(F.collect_list(F.struct("word", "value")).alias("words"))
-               .select("query", "id", F.col("words.word").alias("words"), F.col("words.value").alias("values")))
-
-    # Each shard gets its documents first and then, as a stream, all queries.
-    filled = texts.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(None).cast("long").alias("query"),
-                          "id", "text", F.lit(None).cast("array<binary>").alias("words"),
-                          F.lit(None).cast("array<double>").alias("values"))
-    sent = weighed.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "query", "id",
-                          F.lit(None).cast("string").alias("text"), "words", "values")
+    asked = stored(queries.where("doc_id is not null").select(F.monotonically_increasing_id().alias("query"), *id_and_text)
+                   .select("query", "id", F.explode(F.pandas_udf(_distinct, "array<binary>")("text")).alias("word")), "query_words")
+    vocabulary = stored(counts.join(asked.select("word").distinct(), "word").select(F.lit(0).alias("all"), "word", "docs"), "vocabulary")
+    numbered = stored(running(vocabulary, ["all"], F.lit(1), ["word"], "number").select("number", "word", "docs"), "numbered_words")
+    packed = stored(asked.join(numbered.select("number", "word"), "word").groupBy("query", "id").agg(F.collect_list("number").alias("numbers"))
+                    .select("query", "id", F.pandas_udf(_packed_queries, "binary")("numbers").alias("numbers")), "packed_queries")
+
+    # Each shard gets its documents first, then the vocabulary, and then, as a stream, all queries.
+    filled = texts.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("kind"), "id", "text")
+    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
+    known = (numbered.mapInArrow(_packed_vocabulary, "text binary, numbers binary, docs binary")
+             .select(every, F.lit(1).alias("kind"), "text", "numbers", "docs"))
+    sent = packed.select(every, F.lit(2).alias("kind"), "id", "query", "numbers")
+    columns = ("shard", "kind", "id", "query", "text", "numbers", "docs")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, index, ids, held = None, None, [], []
         for batch in batches:
             found = []
-            for at, query, id_, text, words, values in zip(*(batch.column(c) for c in range(6))):
-                if at.as_py() != shard:
-                    shard, index, ids, held = at.as_py(), None, [], []
-                if not query.is_valid:
-                    ids.append(id_.as_py())
-                    held.append(text.as_py())
+            for row in zip(*(batch.column(c) for c in columns)):
+                at, kind, id_, query, text, numbers, counted = (v.as_py() for v in row)
+                if at != shard:
+                    shard, index, ids, held = at, None, [], []
+                if kind == 0:
+                    ids.append(id_)
+                    held.append(text)
                     continue
                 if index is None:
                     index = Index(ids, held, mean_words)
                     ids, held = [], []
-                best, scores = index.best(words.as_py(), values.values.to_numpy(), k)
-                found.append((np.full(len(best), query.as_py()), np.full(len(best), id_.as_py()), best, scores))
+                if kind == 1:
+                    holders = np.frombuffer(zlib.decompress(counted), "i8")
+                    index.learn(zlib.decompress(text).split(b"\n"), _unpacked(numbers), np.log1p((n - holders + 0.5) / (holders + 0.5)))
+                    continue
+                best, scores = index.best(_unpacked(numbers), k, without=id_)
+                found.append((np.full(len(best), query), np.full(len(best), id_), best, scores))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
                                                  ["query", "query_id", "doc_id", "score"])
 
-    best = (filled.unionByName(sent).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", F.asc_nulls_first("query"))
+    rows = filled.unionByName(known, allowMissingColumns=True).unionByName(sent, allowMissingColumns=True).select(*columns)
+    best = (rows.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "kind")
             .mapInArrow(search, "query long, query_id long, doc_id long, score double"))
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
     return stored(best, "shard_matches").withColumn("rank", place).where(F.col("rank") <= k).drop("query")

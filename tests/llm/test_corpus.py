@@ -203,8 +203,8 @@ def test_search_matches_full_scores(docs, monkeypatch):
     assert len(found) == 5
     for q, got in found.items():
         scores = [sum(np.log1p((n - df[w] + 0.5) / (df[w] + 0.5)) * c[w] * 2.2
-                      / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in texts[q] if w in c) for c in texts.values()]
-        assert got == pytest.approx(sorted(scores, reverse=True)[:5], rel=1e-5)
+                      / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in texts[q] if w in c) for d, c in texts.items() if d != q]
+        assert got == pytest.approx(sorted(scores, reverse=True)[:5], rel=1e-12)
 
 
 def test_many_pairs_of_equal_texts_stay_together(spark):
@@ -284,7 +284,7 @@ OPERATORS = {
     "mixed sizes": (mixing.mixed_sizes, 12), "packing": (lambda d: packing.pack_documents(d, TOKENIZERS).where("piece = 0"), 12),
     "near copies": (simhash.near_copies, 12), "lines": (lines.without_repeated_chunks, 12), "languages": (language.identified, 12),
     "secrets": (secrets.found_secrets, 12), "shards": (sharding.balanced_shards, 12), "licences": (licenses.found_licenses, 12),
-    "search": (lambda d: search.best_matches(d, d).where("rank = 1"), 7),
+    "search": (lambda d: search.best_matches(d, d).where("rank = 1"), 5),
     "known languages": (language.with_known_language, 7), "one of near copies": (simhash.without_near_copies, 8),
     "unique lines": (lines.with_unique_lines, None), "mixed documents": (mixing.mixed_documents, None),
 }
