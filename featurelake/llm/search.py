@@ -91,22 +91,28 @@ def _spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class Index:
-    """The inverted index of one shard."""
+    """The inverted index of one shard; it empties the list ``texts``."""
 
     def __init__(self, ids: list[int], texts: list[bytes | None], mean_words: float):
-        lists = [_words(t) for t in texts]
+        self.word_ids: dict[bytes, int] = {}
+        marks, found = [], []
+        for k, text in enumerate(texts):
+            texts[k] = None  # a text and its words are let go once their numbers are known
+            listed = _words(text)
+            counted = Counter(listed)
+            marks.append((_character(counted), len(listed)))
+            found.append((np.fromiter((self.word_ids.setdefault(w, len(self.word_ids)) for w in counted), np.int32, len(counted)),
+                          np.fromiter(counted.values(), np.int32, len(counted))))
         # Documents with like words and lengths share blocks, which keeps the blocks' bounds low.
-        order = sorted(range(len(ids)), key=lambda k: (_character(lists[k]), len(lists[k])))
+        order = sorted(range(len(ids)), key=marks.__getitem__)
         self.ids = np.array([ids[k] for k in order], np.int64)
-        self.word_ids: dict[bytes, int] = {}
         words, docs, weights = [], [], []
         for place, k in enumerate(order):
-            found = Counter(lists[k])
-            lists[k] = len(lists[k])
-            words.append(np.array([self.word_ids.setdefault(w, len(self.word_ids)) for w in found], np.int32))
-            n = np.fromiter(found.values(), np.float64, len(found))
-            weights.append(n * (K1 + 1) / (n + K1 * (1 - B + B * lists[k] / mean_words)))
-            docs.append(np.full(len(found), place, np.int32))
+            own, n = found[k]
+            words.append(own)
+            weights.append(n * (K1 + 1) / (n + K1 * (1 - B + B * marks[k][1] / mean_words)))
+            docs.append(np.full(len(own), place, np.int32))
+        del found
         word, self.docs, weight = (np.concatenate(x) if x else np.zeros(0, np.int32) for x in (words, docs, weights))
         del words, docs, weights
         by_word = np.argsort(word, kind="stable")
@@ -160,10 +166,9 @@ class Index:
         return self.ids[found], scores[found]
 
 
-def _character(words: list[bytes]) -> bytes:
+def _character(words: Counter) -> bytes:
     """The word of up to three letters that a document uses most: a cheap mark of its language and style."""
-    short = Counter(w for w in words if len(w) <= 3)
-    return max(short, key=lambda w: (short[w], w), default=b"")
+    return max((w for w in words if len(w) <= 3), key=lambda w: (words[w], w), default=b"")
 
 
 def best_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
