@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurelake.functions.batches import in_slices
 from featurelake.operators import cleaning, tables
 
 MAX_COMPONENTS = 50
@@ -75,7 +76,7 @@ def project(prepared: DataFrame, pca: PcaFit, keep: list[str], col: str = "featu
                            T.StructField("pcs", T.ArrayType(T.DoubleType()))])
 
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             arr = batch.column(col)
             flat = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
             x = np.nan_to_num(flat.reshape(len(arr), width))

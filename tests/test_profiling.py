@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from featurelake.functions import hashing
 from featurelake.operators import cleaning, profiling
 
 
@@ -55,3 +58,23 @@ def test_constant_column_is_only_centred(spark):
     rows = spark.range(3000).selectExpr("array(0.1D, cast(id as double)) as features")
     scaler = cleaning.fit_standardizer(rows)
     assert scaler.getOrDefault(scaler.stds) == pytest.approx([1.0, np.arange(3000).std()])
+
+
+def test_wide_rows_take_little_memory():
+    """Statistics of 4,000 made-up vectors handed over at once: their own 38 MB aside, only a few rows are held."""
+    values = pa.array(np.random.default_rng(1).random(4000 * 2381, dtype=np.float32))
+    batch = pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(values, 2381).cast(pa.list_(pa.float32()))], ["features"])
+    tracemalloc.start()
+    [found] = profiling._partition_moments([batch])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["n"].to_pylist() == [4000] * 2381 and peak < 40e6
+
+
+def test_tokens_are_hashed_a_few_rows_at_a_time(spark):
+    """Made-up tokens: 1,000 rows in one partition become dense with the values that single rows have."""
+    tokens = spark.range(1000, numPartitions=1).selectExpr(
+        "id", "transform(sequence(0, id % 4), k -> named_struct('t', concat('é', id * k), 'w', 1D + k, 'n', 50, 'o', 3)) as tokens")
+    dense = hashing.densify(tokens, {"tokens": ("dense", 53)}, hashed=True)
+    alone = hashing.densify(tokens.repartition(500), {"tokens": ("dense", 53)}, hashed=True)
+    assert sorted(map(tuple, dense.collect())) == sorted(map(tuple, alone.collect()))
