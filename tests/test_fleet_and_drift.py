@@ -67,6 +67,15 @@ def test_drift(spark):
         assert (got[column].n_train, got[column].n_test) == (len(a), len(b)) and got[column].ks == pytest.approx(ks)
 
 
+def test_equal_values_are_counted_before_they_are_shuffled(spark):
+    """Made-up columns: one constant, one of three values with gaps, one without values; other subsets are left out."""
+    rows = [(("train", "test", "other")[k % 3], [5.0, (None, float("nan"), 1.0, 2.0, -3.0)[k % 5], None]) for k in range(300)]
+    counts = profiling.value_counts(spark.createDataFrame(rows, "subset string, features array<float>").coalesce(1))
+    want = {(0, 5.0): (100, 100), **{(1, v): (20, 20) for v in (1.0, 2.0, -3.0)}}
+    assert {(r.global_idx, r.value): (r.train, r.test) for r in counts.collect()} == want
+    assert counts.count() == len(want) and "Generate" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_contributions_add_up_to_the_score(spark):
     rows = training.explain_verdicts(spark, FOLDER, n_trees=3, depth=3).toPandas()
     assert len(rows) and (rows.contribution != 0).all()
