@@ -80,6 +80,16 @@ def test_growth_stops_and_keeps_the_best_epoch(spark, rows, tmp_path):
     assert fits[0] == 6 and all(b == min(18, 2 * a) for a, b in zip(fits, fits[1:]))
 
 
+def test_history_is_that_of_the_model_returned(spark, rows, tmp_path):
+    """Each fit draws other rows here, so the first trees of a longer fit differ from those of the one before."""
+    model, history = training.grow_boosted(lambda n: training.boosted("medium", n, seed=n, maxDepth=2), rows, 1, 8,
+                                           lambda f: str(tmp_path / f), patience=3)
+    test, best = rows.where("split = 'test'"), next(r for r in history if r["is_best"])
+    hit = np.array(probabilities(model, test)) > 0.5
+    assert len(list(tmp_path.iterdir())) > 1
+    assert best["test_accuracy"] == pytest.approx((hit == test.orderBy("sha256").toPandas().label).mean())
+
+
 def test_stages_keep_the_most_accurate_size(spark, rows, tmp_path):
     model, history = training.stage_boosted(learner, rows, 12, lambda f: str(tmp_path / f), patience=4)
     accuracy = [r["test_accuracy"] for r in history]
