@@ -207,6 +207,26 @@ def test_search_matches_full_scores(docs, monkeypatch):
         assert got == pytest.approx(sorted(scores, reverse=True)[:5], rel=1e-12)
 
 
+def test_search_keeps_one_copy_of_queries_and_matches(spark, monkeypatch):
+    # Made-up texts; the first 40 are equal and so tie for every query, whatever part of the index holds them.
+    rows = [(i, prose(1 if i < 40 else i)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    written, write = {}, search.stored
+
+    def stored(df, name):
+        written[name] = write(df, name)
+        return written[name]
+
+    monkeypatch.setattr(search, "SHARD_DOCS", 50)
+    monkeypatch.setattr(search, "stored", stored)
+    found = defaultdict(list)
+    for r in search.best_matches(docs, docs.where("doc_id % 20 = 0"), 5).orderBy("rank").collect():
+        found[r.query_id].append(r.doc_id)
+    assert len(found) == 20 and found[0] == [1, 2, 3, 4, 5] and found[20] == [0, 1, 2, 3, 4]
+    assert written["index_parts"].count() >= 8
+    assert written["packed_queries"].count() == 1 and written["shard_matches"].count() == 20 * 5
+
+
 def test_many_pairs_of_equal_texts_stay_together(spark):
     rows = [(i, f"pair {i // 2} " + "x" * (i // 2 % 50)) for i in range(3000)]
     got = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
