@@ -25,7 +25,6 @@ END_ID = 0
 CACHED_WORDS = 400_000
 ROWS_AT_ONCE = 2000
 END_WORD = b"\x01"
-END_WORD_INSIDE = "\u0101".encode()  # how the byte-level vocabulary writes END_WORD
 MARKERS = (b"<|startoftext|>", b"<|endoftext|>")  # one token each, if spelled exactly so
 MARKS = b"!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -39,7 +38,8 @@ def _encoder(path: str):
 
     The tokenizer treats words between blanks independently and ignores case.  It also treats
     the marks after a letter or digit apart, so most new words need only their stem encoded.
-    Words of small letters a-z are in the vocabulary's own form already and skip all preparation.
+    Words of small letters a-z are in the vocabulary's own form already and skip all preparation;
+    the vocabulary marks the tokens that end them.
     Words with one of ``MARKERS`` keep their case and are encoded whole.
     Both tables start anew when they are full, and go with the function.
     """
@@ -50,30 +50,45 @@ def _encoder(path: str):
         tokenizer.encode_special_tokens = True
         letters = Tokenizer(tokenizer.model)
         letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-        _tokenizers[path] = tokenizer, letters
-    (tokenizer, letters), known, parts = _tokenizers[path], {}, {}
+        vocabulary = tokenizer.get_vocab()
+        last = np.zeros(max(vocabulary.values()) + 1, bool)
+        last[[k for token, k in vocabulary.items() if token.endswith(tokenizer.model.end_of_word_suffix)]] = True
+        _tokenizers[path] = tokenizer, letters, last
+    (tokenizer, letters, last), known, parts = _tokenizers[path], {}, {}
     marked: dict[bytes, bytes] = {}
     end_word = tokenizer.encode(END_WORD.decode(), add_special_tokens=False).ids[0]
 
     def learn(words: set[bytes]) -> None:
-        split = {}
+        whole, split = [], []
         for word in words:
             stem = word.rstrip(MARKS)
-            split[word] = (stem, word[len(stem):]) if len(stem) < len(word) and stem[-1:].isalnum() else (word,)
-        new = {p for pair in split.values() for p in pair}.difference(parts)
-        simple = {p for p in new if p.isalpha() and p.islower()}
-        other = new - simple
+            if len(stem) < len(word) and stem[-1:].isalnum():
+                split.append((word, stem, word[len(stem):]))
+            else:
+                whole.append(word)
+        new = {*whole, *(stem for _, stem, _ in split), *(marks for _, _, marks in split)}.difference(parts)
+        simple = [p for p in new if p.isalpha() and p.islower()]
+        if simple:
+            ids = np.array(letters.encode_batch_fast([b" ".join(simple).decode()], add_special_tokens=False)[0].ids, "<u4")
+            keep(simple, ids, np.flatnonzero(last[ids]) + 1, 0)
+        other = new.difference(simple)
         # One call for many: a control character ends each word, and its id tells them apart.
-        for use, mark, group in ((letters, END_WORD_INSIDE, simple), (tokenizer, END_WORD, {p for p in other if END_WORD not in p}),
-                                 *((tokenizer, END_WORD, {p}) for p in other if END_WORD in p)):
-            text = b"".join(p + b" " + mark + b" " for p in group).decode("utf-8")
-            ids = np.array(use.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(ids == end_word)[-1:] if len(group) == 1 else np.flatnonzero(ids == end_word)
-            raw, start = ids.tobytes(), 0
-            for part, end in zip(group, (4 * ends).tolist()):
-                parts[part] = raw[start:end]
-                start = end + 4
-        known.update((word, b"".join(parts[p] for p in pair)) for word, pair in split.items())
+        for group in ([p for p in other if END_WORD not in p], *([p] for p in other if END_WORD in p)):
+            text = b"".join([p + b" " + END_WORD + b" " for p in group]).decode("utf-8")
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(ids == end_word)
+            keep(group, ids, ends[-1:] if len(group) == 1 else ends, 4)
+        for word in whole:
+            known[word] = parts[word]
+        for word, stem, marks in split:
+            known[word] = parts[stem] + parts[marks]
+
+    def keep(group: list[bytes], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        """Note the ids of each word of ``group``, which end before ``ends``; ``gap`` bytes follow each."""
+        raw, start = ids.tobytes(), 0
+        for part, end in zip(group, (4 * ends).tolist()):
+            parts[part] = raw[start:end]
+            start = end + gap
 
     def with_markers(word: bytes) -> bytes:
         if word not in marked:
@@ -100,9 +115,11 @@ def _encoder(path: str):
             known.clear()
         if len(parts) > CACHED_WORDS:
             parts.clear()
-        if new := set(words).difference(known):
-            learn(new)
-        return b"".join(map(known.__getitem__, words))
+        found = list(map(known.get, words))
+        if None in found:
+            learn({word for word, ids in zip(words, found) if ids is None})
+            found = map(known.__getitem__, words)
+        return b"".join(found)
 
     return encode
 

@@ -126,6 +126,14 @@ def test_marker_texts_are_single_tokens(spark):
         k: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for k, t in enumerate(texts)}
 
 
+def test_words_known_and_new_give_the_tokenizer_s_ids():
+    from tokenizers import Tokenizer
+    path = os.path.join(TOKENIZERS, packing.TOKENIZER)
+    tokenizer, encode = Tokenizer.from_file(path), packing._encoder(path)
+    for text in ("stone light", "Stone, light; glasshouse glasshouse! x1 don't", "\u00e9t\u00e9 stone\x01 ... a\x01b glasshouse, 12:30", "", "light"):
+        assert encode(text).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_ID]
+
+
 def test_near_copies_match_all_pairs(docs):
     rows = {r.doc_id: (int(r.fingerprint, 16), r.component_id) for r in simhash.near_copies(docs).collect()}
     root = {i: i for i in rows}
